@@ -31,7 +31,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status. A job that completes prints how long it took."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(build_parser().parse_args(arguments))
     job = options.pop("job")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("kithmark").setLevel(logging.INFO)
@@ -92,7 +92,8 @@ _ARGUMENTS = {
 }
 
 
-def _parser() -> argparse.ArgumentParser:
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands. Each names its function as the default of ``job``."""
     parser = argparse.ArgumentParser(prog="kithmark", description="Friend recommendations, word counts and run analytics.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 

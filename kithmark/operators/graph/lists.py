@@ -12,9 +12,9 @@ def clean_lists(table: DataFrame) -> DataFrame:
     return table.select("user_id", F.coalesce(F.array_compact("friends"), F.array()).alias("friends"))
 
 
-def owner_and_friends() -> Column:
+def owner_and_friends(owner: str = "user_id") -> Column:
     """A list's owner followed by its items."""
-    return F.concat(F.array("user_id"), "friends")
+    return F.concat(F.array(owner), "friends")
 
 
 def pair_count(length: Column) -> Column:

@@ -1,9 +1,9 @@
 """Scoring each user's partners in short lists, with one shuffle.
 
-Instead of shuffling a row for every pair, each list is sent whole to every user who is in it. All
-evidence about a user then lies in one partition, where the partners are counted, the friends are
-dropped and the best are kept without any further exchange. Users who would overload a task are
-set apart, and their partners are spread over all tasks.
+Instead of shuffling a row for every pair, each list is sent as an array to every user who is in
+it. All evidence about a user then lies in one partition, where the partners are counted, the
+friends are dropped and the best are kept without any further exchange. Users who would overload a
+task are set apart, and their partners are spread over all tasks.
 """
 
 from dataclasses import dataclass
@@ -47,49 +47,102 @@ def chunked(lists: DataFrame, size: Column) -> DataFrame:
     )
 
 
-def score_partners(lists: DataFrame, users: DataFrame | None, limits: Limits) -> PartnerScores:
-    """Sum the ``weight`` of the short lists that two non-friends share, for all or some users."""
-    spark = lists.sparkSession
+def score_partners(
+    lists: DataFrame, users: DataFrame | None, limits: Limits, top_by_count: int | None = None
+) -> PartnerScores:
+    """Sum the ``weight`` of the short lists that two non-friends share, for all or some users.
+
+    If all weights are 1 and only each user's ``top_by_count`` best are of interest, most other
+    partners are left out early.
+    """
     is_long = F.size("friends") > limits.long_list
     # A list of one item scores nothing but still says who is friends with whom.
-    pieces = chunked(
-        lists.withColumn("is_long", is_long), F.when(is_long, 1).otherwise(limits.long_list)
-    ).select(owner_and_friends().alias("circle"), "weight", "is_long")
-
-    load = F.sum(F.size("circle"))
-    total, met_long_list = _deliver(pieces, users).agg(load, F.bool_or("is_long")).first()
-    total, met_long_list = total or 0, bool(met_long_list)
-    tasks = task_count(spark, total, limits.rows_per_task)
-    fair_share = max(limits.rows_per_task, total // tasks)
-    if total <= fair_share:
-        return PartnerScores(_count(_deliver(pieces, users).repartition(tasks, "user_id")), met_long_list)
-
-    # No more users than there are tasks can exceed a task's share, which bounds the broadcast.
-    loads = _deliver(pieces, users).groupBy("user_id").agg(load.alias("load"))
-    overloaded = save(loads.filter(F.col("load") > fair_share).select("user_id"))
-    spread = pieces.repartition(tasks)
-    if not overloaded.count:
-        return PartnerScores(_count(_deliver(spread, users).repartition(tasks, "user_id")), met_long_list)
-    popular = F.broadcast(overloaded.rows)
-    ordinary = _deliver(spread, users).join(popular, "user_id", "left_anti").repartition(tasks, "user_id")
-    return PartnerScores(_count(ordinary).union(_count(_deliver(spread, popular))), met_long_list)
-
-
-def _deliver(circles: DataFrame, users: DataFrame | None) -> DataFrame:
-    """A copy of each circle for each of its places that holds one of the users."""
-    copies = circles.select("*", F.posexplode("circle").alias("own_place", "user_id"))
-    return copies if users is None else copies.join(users, "user_id", "left_semi")
-
-
-def _count(copies: DataFrame) -> DataFrame:
-    """Score what the delivered circles say. A circle's place 0 is the friend of all its others."""
-    own_place, place = F.col("own_place"), F.col("place")
+    pieces = chunked(lists.withColumn("is_long", is_long), F.when(is_long, 1).otherwise(limits.long_list))
+
+    loads = _deliver(pieces, users).groupBy("user_id").agg(F.sum("load").alias("load"), F.max("is_long").alias("long"))
+    is_overloaded = F.col("load") > limits.rows_per_task
+    total, any_overloaded, any_long = loads.agg(F.sum("load"), F.max(is_overloaded), F.max("long")).first()
+    tasks = task_count(lists.sparkSession, total or 0, limits.rows_per_task)
+    if (total or 0) > limits.rows_per_task:
+        pieces = pieces.repartition(tasks)
+
+    copies = _deliver(pieces, users)
+    if any_overloaded:
+        overloaded = save(loads.filter(is_overloaded).select("user_id")).for_join()
+        copies = copies.join(overloaded, "user_id", "left_anti")
+    by_user = copies.repartition(tasks, "user_id")
+    scores = _count_contenders(by_user, top_by_count) if top_by_count else _sum_weights(by_user)
+    if any_overloaded:
+        scores = scores.union(_sum_weights(_deliver(pieces, overloaded)))
+    return PartnerScores(scores, bool(any_long))
+
+
+def _deliver(lists: DataFrame, users: DataFrame | None) -> DataFrame:
+    """What each list tells each of its users: their ``partners``, and who is ``known`` already."""
+    copies = lists.withColumnRenamed("user_id", "owner").select(
+        "*", F.posexplode(owner_and_friends("owner")).alias("place", "user_id")
+    )
+    if users is not None:
+        copies = copies.join(users, "user_id", "left_semi")
+    place, length = F.col("place"), F.size("friends")
+    # Two places that hold the same user are one pair, so only the earlier place counts it.
+    before = F.array_remove(F.slice("friends", 1, place - 1), F.col("user_id"))
+    others = F.concat(before, F.slice("friends", place + 1, length))
+    return copies.select(
+        "user_id",
+        F.when(place == 0, F.array()).otherwise(others).alias("partners"),
+        F.when(place == 0, F.col("friends")).otherwise(F.array("owner")).alias("known"),
+        length.alias("load"),
+        "weight",
+        "is_long",
+    )
+
+
+def _sum_weights(copies: DataFrame) -> DataFrame:
+    """The score of every partner who is not known."""
+    sightings = copies.select(
+        "user_id",
+        "weight",
+        F.size("known").alias("known"),
+        F.posexplode(F.concat("known", "partners")).alias("place", "candidate_id"),
+    )
+    return _unless_known(sightings, F.sum("weight"))
+
+
+def _count_contenders(copies: DataFrame, k: int) -> DataFrame:
+    """The counts of the partners who appear more than once, and of the ``k`` smallest ids.
+
+    Most partners appear once, and ties go to the smaller id, so no other can be among the best.
+    Finding the repeats in a sorted array is about twice as fast as aggregating every partner.
+    """
+    gathered = copies.groupBy("user_id").agg(
+        F.sort_array(F.flatten(F.collect_list("partners"))).alias("partners"),
+        F.flatten(F.collect_list("known")).alias("known"),
+    )
+    smallest = F.slice(F.array_except("partners", "known"), 1, k)
+    lined_up = gathered.select(
+        "user_id",
+        "partners",
+        F.size("known").alias("known"),
+        F.concat("known", smallest).alias("front"),
+    )
+    sightings = lined_up.select(
+        "user_id",
+        "partners",
+        "known",
+        F.size("front").alias("front"),
+        F.posexplode(F.concat("front", "partners")).alias("place", "candidate_id"),
+    )
+    in_front = F.col("place") < F.col("front")
+    is_repeat = F.col("candidate_id") == F.get("partners", F.col("place") - F.col("front") - 1)
+    return _unless_known(sightings.filter(in_front | is_repeat), F.count_if(~in_front) + 1)
+
+
+def _unless_known(sightings: DataFrame, score: Column) -> DataFrame:
+    """Score each pair that was not seen in one of the first ``known`` places."""
     return (
-        copies.select("user_id", "own_place", "weight", F.posexplode("circle").alias("place", "candidate_id"))
-        # Two places that hold the same user are one pair, not one for each of them.
-        .filter((F.col("candidate_id") != F.col("user_id")) | (place > own_place))
-        .groupBy("user_id", "candidate_id")
-        .agg(F.sum("weight").alias("score"), F.bool_or((own_place == 0) | (place == 0)).alias("friends"))
-        .filter(~F.col("friends"))
-        .drop("friends")
+        sightings.groupBy("user_id", "candidate_id")
+        .agg(score.alias("score"), F.max(F.col("place") < F.col("known")).alias("is_known"))
+        .filter(~F.col("is_known"))
+        .drop("is_known")
     )

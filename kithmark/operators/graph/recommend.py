@@ -5,7 +5,7 @@ Every function here is exact on lists of any length, unless its name says otherw
 counts. Inputs are read several times, so pass scans or materialized results.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithmark.operators.graph.lists import all_users
@@ -20,7 +20,7 @@ def top_candidates(
     lists: DataFrame, k: int = DEFAULT_LENGTH, users: DataFrame | None = None, limits: Limits = Limits()
 ) -> DataFrame:
     """``user_id``, ``slot``, ``candidate_id`` and ``mutual_count``; ties go to the smaller id."""
-    best = _best_partners(lists.withColumn("weight", F.lit(1)), k, users, limits)
+    best = _best_partners(lists, None, k, users, limits)
     return best.withColumnRenamed("score", "mutual_count")
 
 
@@ -40,7 +40,7 @@ def weighted_candidates(lists: DataFrame, k: int = DEFAULT_LENGTH, limits: Limit
     reduced = lists.withColumn("friends", F.array_except("friends", F.array("user_id")))
     weight = 1 / F.ln(F.greatest(F.size("friends"), F.lit(2)))
     # Multiples of 2^-46 add up without error below 128, so both users of a pair get the same sum.
-    return _best_partners(reduced.withColumn("weight", F.rint(weight * 2.0**46) / 2.0**46), k, None, limits)
+    return _best_partners(reduced, F.rint(weight * 2.0**46) / 2.0**46, k, None, limits)
 
 
 def approximate_candidates(
@@ -56,8 +56,11 @@ def approximate_candidates(
     return best.withColumnRenamed("mutual_count", "estimate")
 
 
-def _best_partners(lists: DataFrame, k: int, users: DataFrame | None, limits: Limits) -> DataFrame:
-    short = score_partners(lists, users, limits)
+def _best_partners(
+    lists: DataFrame, weight: Column | None, k: int, users: DataFrame | None, limits: Limits
+) -> DataFrame:
+    lists = lists.select("user_id", "friends", (F.lit(1) if weight is None else weight).alias("weight"))
+    short = score_partners(lists, users, limits, top_by_count=k if weight is None else None)
     best = rank_candidates(short.rows, k, "score")
     if not short.met_long_list:
         return best

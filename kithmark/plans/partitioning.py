@@ -1,24 +1,45 @@
 """Spreading out work that multiplies rows, and cutting hot groups into blocks."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithmark.plans.scratch import materialize, save
+from kithmark.sources import filesystem
 
 ROWS_PER_TASK = 4_000_000
 MAX_TASKS = 100_000
 
+_LEAST_BYTES_PER_TASK = 64 * 1024
+_SPLITTABLE_BYTES_PER_CORE = 8 * 1024 * 1024
+
 
 def task_count(spark: SparkSession, rows: float, rows_per_task: int = ROWS_PER_TASK) -> int:
-    """How many tasks should share a step that generates the given number of rows.
+    """How many tasks should share a step that generates the given number of rows, in whole waves.
 
     Adaptive execution sizes tasks by the bytes they read, which says little about a step that
     turns one list into all of its pairs.
     """
-    wanted = max(spark.sparkContext.defaultParallelism, int(rows // rows_per_task) + 1)
-    return min(wanted, MAX_TASKS)
+    cores = spark.sparkContext.defaultParallelism
+    waves = max(1, math.ceil(rows / rows_per_task / cores))
+    return min(waves * cores, MAX_TASKS)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a few small files among all cores, ahead of work that is costly per byte.
+
+    Spark reads such an input in one or two tasks. Larger inputs split by themselves and are not
+    shuffled.
+    """
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return scan
+    size = sum(filesystem.size_bytes(spark, filesystem.from_uri(uri)) for uri in files)
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    return scan.repartition(tasks) if len(files) < tasks and size < cores * _SPLITTABLE_BYTES_PER_CORE else scan
 
 
 def large_groups(
@@ -31,7 +52,7 @@ def large_groups(
     sizes = rows.groupBy(*key).agg((F.count("*") if weight is None else F.sum(weight)).alias("size"))
     blocks = F.pow(2, F.ceil(F.log2(F.col("size") / block_size))).cast("int")
     found = save(sizes.filter(F.col("size") > block_size).select(*key, blocks.alias("blocks")))
-    return found.rows if found.count else None
+    return found.for_join() if found.count else None
 
 
 def with_block_count(rows: DataFrame, key: Sequence[str], large: DataFrame | None) -> DataFrame:

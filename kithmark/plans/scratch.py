@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from kithmark.sources import filesystem
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 _application_folders: dict[str, str] = {}
 
 
@@ -51,6 +53,10 @@ class Saved:
     count: int
     _path: str
 
+    def for_join(self) -> DataFrame:
+        """Narrow rows, marked for broadcast if they were counted and found few."""
+        return F.broadcast(self.rows) if self.count <= MAX_BROADCAST_ROWS else self.rows
+
     def discard(self) -> None:
         """Free the space. Nothing may read ``rows`` afterwards."""
         filesystem.remove(self.rows.sparkSession, self._path)

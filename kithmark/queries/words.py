@@ -6,8 +6,10 @@ from kithmark.jobs.upkeep import load_corpus, merge_word_totals
 from kithmark.jobs.word_counts import count_words, count_words_by_dataset
 from kithmark.operators.text import counts, profiles, sketches
 from kithmark.plans.ordering import number_rows
+from kithmark.plans.partitioning import spread
 from kithmark.plans.scratch import scratch_path
 from kithmark.sources.tables import load_table, table_path
+from kithmark.sources.text_files import read_corpus
 
 
 def corpus_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +45,7 @@ def word_count_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per source in a table of whole documents."""
-    return counts.document_word_counts(load_table(spark, data_dir, "documents"))
+    return counts.document_word_counts(spread(load_table(spark, data_dir, "documents")))
 
 
 def tokenizer_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,4 +84,4 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "corpus_lines")
+    return read_corpus(spark, table_path(data_dir, "corpus_lines"))

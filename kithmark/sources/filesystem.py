@@ -39,7 +39,12 @@ def files_below(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths of the data files that a file, folder or glob pattern stands for, by name."""
     found = matches(spark, pattern)
     listed = spark.read.text([escape_glob(path) for path in found]).inputFiles() if found else []
-    return sorted(_from_uri(uri) for uri in listed)
+    return sorted(from_uri(uri) for uri in listed)
+
+
+def from_uri(uri: str) -> str:
+    """The full path that one of Spark's percent-escaped file URIs stands for."""
+    return unquote(uri).replace(":///", ":/", 1)
 
 
 def escape_glob(path: str) -> str:
@@ -50,7 +55,7 @@ def escape_glob(path: str) -> str:
 def unreadable_file(error: Exception) -> str | None:
     """The full path of the file that Spark blames for a failed read, if that is what happened."""
     blamed = re.search(r"\[FAILED_READ_FILE[\w.]*\] Encountered error while reading file (\S+)\. ", str(error))
-    return _from_uri(blamed[1]) if blamed else None
+    return from_uri(blamed[1]) if blamed else None
 
 
 def size_bytes(spark: SparkSession, path: str) -> int:
@@ -108,10 +113,6 @@ def remove(spark: SparkSession, path: str) -> None:
     system.delete(location, True)
 
 
-def _from_uri(uri: str) -> str:
-    return unquote(uri).replace(":///", ":/", 1)
-
-
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

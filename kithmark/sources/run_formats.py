@@ -5,6 +5,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithmark.plans.partitioning import spread
 from kithmark.sources import filesystem
 from kithmark.sources.filesystem import Paths
 from kithmark.sources.tables import are_tables, read_table
@@ -29,17 +30,13 @@ def read_run_files(spark: SparkSession, paths: Paths) -> DataFrame:
     A raw file's id is a hash of its path, so it does not depend on what else is read with it.
     """
     if are_tables(paths):
-        return read_table(spark, paths, "run_files").withColumn("file_name", F.lit(None).cast("string"))
-    files = spark.read.text(filesystem.as_list(paths), wholetext=True)
-    bodies = files.select(F.col("_metadata.file_path").alias("uri"), F.col("value").alias("body"))
-    # A scan has no row for a file of zero bytes.
-    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
-    name = F.regexp_replace(unescaped(F.col("uri")), "^([a-z0-9]+):///", "$1:/").alias("file_name")
-    return (
-        listed.select(name)
-        .join(bodies.select(name, "body"), "file_name", "left")
-        .select(F.xxhash64("file_name").alias("file_id"), "body", "file_name")
-    )
+        return spread(read_table(spark, paths, "run_files")).withColumn("file_name", F.lit(None).cast("string"))
+    scan = spark.read.text(filesystem.as_list(paths), wholetext=True)
+    files = scan.select(unescaped(F.col("_metadata.file_path")).alias("file_name"), F.col("value").alias("body"))
+    # A scan has no row for a file of zero bytes, so those are taken from its list of files.
+    listed = spark.createDataFrame([(filesystem.from_uri(uri),) for uri in scan.inputFiles()], "file_name string")
+    empty = listed.join(files, "file_name", "left_anti").withColumn("body", F.lit(""))
+    return files.union(empty).select(F.xxhash64("file_name").alias("file_id"), "body", "file_name")
 
 
 def parse_run_files(files: DataFrame) -> DataFrame:
@@ -49,17 +46,13 @@ def parse_run_files(files: DataFrame) -> DataFrame:
     files get null records and keep their body.
     """
     fields = ", ".join(f"{name}: variant" for name in RECORD_FIELDS)
-    # The parser ignores whatever follows the first value. So the body is parsed as part of a larger
-    # object, whose last field arrives intact only if the body ends where its array does.
-    seal = F.xxhash64("body")
-    sealed = F.concat(F.lit('{"objects":'), "body", F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    parsed = F.from_json(sealed, f"objects array<struct<{fields}>>, seal bigint", _STRICT_JSON)
-    objects = F.col("parsed.objects")
-    is_sound = (
-        (F.col("parsed.seal") == seal)
-        & F.col("body").rlike(r"\A[ \t\r\n]*\[")
-        & F.forall(objects, lambda item: item.isNotNull())
-    )
+    # The parser ignores whatever follows the first value. So the body is parsed as the first of two
+    # items, and the second arrives in its place only if the body ends where its array does.
+    seal = F.xxhash64("body").cast("string")
+    sealed = F.concat(F.lit("["), "body", F.lit(',[{"dataset":'), seal, F.lit("}]]"))
+    parsed = F.from_json(sealed, f"array<array<struct<{fields}>>>", _STRICT_JSON)
+    objects, second = F.get("parsed", 0), F.get(F.get("parsed", 1), 0)
+    is_sound = (second["dataset"].try_cast("string") == seal) & F.forall(objects, lambda item: item.isNotNull())
     # As a generator, the parser runs once per file whatever the optimizer makes of later steps.
     once = files.withColumn("parsed", F.explode_outer(F.array(parsed)))
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithmark.plans.ordering import running_total
+from kithmark.plans.partitioning import spread
 from kithmark.plans.scratch import materialize
 from kithmark.sources.filesystem import Paths, as_list
 from kithmark.sources.tables import are_tables, read_table
@@ -18,15 +19,9 @@ from kithmark.sources.tables import are_tables, read_table
 def read_corpus(spark: SparkSession, paths: Paths) -> DataFrame:
     """``dataset`` and ``text`` for every line; the dataset is the name of the line's file."""
     if are_tables(paths):
-        return read_table(spark, paths, "corpus_lines").select("dataset", "text")
-    return corpus_lines(_scan(spark, paths))
-
-
-def corpus_lines(scan: DataFrame) -> DataFrame:
-    """The ``dataset`` and ``text`` columns of a batch or streaming scan of text files."""
-    return scan.select(
-        unescaped(F.col("_metadata.file_name")).alias("dataset"), F.col("value").alias("text")
-    )
+        return spread(read_table(spark, paths, "corpus_lines").select("dataset", "text"))
+    dataset = unescaped(F.col("_metadata.file_name"))
+    return spread(_scan(spark, paths).select(dataset.alias("dataset"), F.col("value").alias("text")))
 
 
 def unescaped(uri: Column) -> Column:
@@ -37,8 +32,8 @@ def unescaped(uri: Column) -> Column:
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Every ``line`` of the files, in no particular order."""
     if are_tables(paths):
-        return read_table(spark, paths, "adjacency_lines").select("line")
-    return _scan(spark, paths).select(F.col("value").alias("line"))
+        return spread(read_table(spark, paths, "adjacency_lines").select("line"))
+    return spread(_scan(spark, paths).toDF("line"))
 
 
 def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -48,7 +43,7 @@ def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     sorted for this: each file split is counted, and its lines are shifted past the earlier splits.
     """
     if are_tables(paths):
-        return read_table(spark, paths, "pair_count_lines")
+        return spread(read_table(spark, paths, "pair_count_lines"))
     scans = [
         _scan(spark, path).select(
             F.lit(place).alias("input"),
