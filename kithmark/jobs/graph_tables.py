@@ -11,6 +11,7 @@ from kithmark.operators.graph.quality import repair
 from kithmark.plans.scratch import materialize
 from kithmark.sources import filesystem, graph_formats
 from kithmark.sources.filesystem import Paths
+from kithmark.sources.outputs import write_table
 from kithmark.sources.tables import read_table
 from kithmark.sources.text_files import read_numbered_lines, write_lines
 
@@ -23,9 +24,8 @@ def ingest_adjacency(spark: SparkSession, source: Paths, output: str) -> DataFra
     filesystem.check_job_paths(spark, source, output)
     lines = read_numbered_lines(spark, source)
     lists = graph_formats.parse_adjacency(lines).select("line_id", "user_id", "friends", "dropped_items")
-    lists.write.mode("overwrite").parquet(f"{output}/friend_lists.parquet")
-    graph_formats.skipped_adjacency(lines).write.mode("overwrite").parquet(f"{output}/quarantine.parquet")
-    return spark.read.schema(lists.schema).parquet(f"{output}/friend_lists.parquet")
+    write_table(graph_formats.skipped_adjacency(lines), f"{output}/quarantine.parquet")
+    return write_table(lists, f"{output}/friend_lists.parquet")
 
 
 def validate_lines(spark: SparkSession, sources: Mapping[str, Paths], output: str) -> DataFrame:
@@ -42,9 +42,10 @@ def validate_lines(spark: SparkSession, sources: Mapping[str, Paths], output: st
         filesystem.check_job_paths(spark, paths, output)
         lines = graph_formats.classify_lines(read_numbered_lines(spark, paths), line_format)
         faulty = (F.when(is_faulty, F.col(name)).alias(name) for name in ("file_name", "line"))
-        judged.append(lines.select(F.lit(SOURCE_NAMES[line_format]).alias("source_table"), "line_id", "status", *faulty))
+        source = F.lit(SOURCE_NAMES[line_format]).alias("source_table")
+        judged.append(lines.select(source, "line_id", "status", *faulty))
     verdicts = materialize(reduce(DataFrame.union, judged))
-    verdicts.filter(is_faulty).write.mode("overwrite").parquet(output)
+    write_table(verdicts.filter(is_faulty), output)
     return verdicts.groupBy("source_table", "status").agg(
         F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id")
     )

@@ -1,6 +1,7 @@
 """Exporting pair evidence and pair counts, and turning pair counts into candidate lists."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kithmark.functions.ids import DEFAULT_SHARDS
 from kithmark.jobs.recommendations import read_lists
@@ -10,6 +11,7 @@ from kithmark.plans.scratch import materialize
 from kithmark.sources import filesystem
 from kithmark.sources.filesystem import Paths
 from kithmark.sources.graph_formats import parse_pair_counts, tab_separated
+from kithmark.sources.outputs import replacing
 from kithmark.sources.text_files import read_numbered_lines, write_lines
 
 
@@ -17,23 +19,29 @@ def export_pair_evidence(spark: SparkSession, source: Paths, output: str) -> Dat
     """Write ``pair<TAB>-1`` for every list entry and ``pair<TAB>owner`` for every two in a list."""
     filesystem.check_job_paths(spark, source, output)
     write_lines(pairs.pair_evidence(read_lists(spark, source)), tab_separated("pair_key", "marker"), output)
-    return spark.read.schema("pair_key string, marker bigint").csv(output, sep="\t")
+    return spark.read.text(output, lineSep="\n").select(*_pair_and_number("marker"))
 
 
 def export_pair_shards(spark: SparkSession, source: Paths, output: str, shards: int = DEFAULT_SHARDS) -> DataFrame:
     """Write ``pair<TAB>count`` for all non-friends with a mutual friend, in ``shard=N`` folders."""
     filesystem.check_job_paths(spark, source, output)
     write_shards(pairs.candidate_pairs(read_lists(spark, source)), output, shards)
-    written = spark.read.schema("pair_key string, mutual_count bigint, shard int").csv(output, sep="\t")
-    return written.select("pair_key", "shard", "mutual_count")
+    return read_shards(spark, output)
 
 
 def write_shards(counts: DataFrame, output: str, shards: int) -> None:
     """Write pair counts by shard. Every task writes to every shard, so few shards cost no speed."""
     lines = pairs.sharded(counts, shards).select(tab_separated("pair_key", "mutual_count"), "shard")
-    # A dynamic overwrite would keep the shards of an earlier run that this one has no rows for.
-    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("shard").text(output, lineSep="\n")
+    replacing(lines, output).partitionBy("shard").text(output, lineSep="\n")
+
+
+def read_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """``pair_key``, ``shard`` and ``mutual_count`` of what :func:`write_shards` wrote."""
+    key, count = _pair_and_number("mutual_count")
+    lines = spark.read.text(folder, lineSep="\n")
+    # Without any pair there is no shard folder, and so no such column.
+    shard = F.col("shard") if "shard" in lines.columns else F.lit(None)
+    return lines.select(key, shard.cast("int").alias("shard"), count)
 
 
 def export_candidate_lists(spark: SparkSession, source: Paths, output: str) -> DataFrame:
@@ -43,3 +51,9 @@ def export_candidate_lists(spark: SparkSession, source: Paths, output: str) -> D
     lists = materialize(candidate_lists(pairs.both_directions(latest)))
     write_lines(lists, tab_separated("user_id", "candidates"), output, order_by="user_id")
     return lists
+
+
+def _pair_and_number(name: str) -> tuple[Column, Column]:
+    """The two fields of lines that this module wrote, which need neither checks nor a CSV parser."""
+    key, number = (F.substring_index("value", "\t", side) for side in (1, -1))
+    return key.alias("pair_key"), number.cast("bigint").alias(name)

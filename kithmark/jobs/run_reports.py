@@ -9,6 +9,7 @@ from kithmark.operators.runs.logs import failure_excerpts, records_from_logs
 from kithmark.plans.scratch import materialize
 from kithmark.sources import filesystem, run_formats
 from kithmark.sources.filesystem import Paths
+from kithmark.sources.outputs import write_table
 from kithmark.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -27,10 +28,8 @@ def ingest_run_files(spark: SparkSession, source: Paths, output: str) -> DataFra
     """Write the records of JSON result files to ``records.parquet``, and broken files to ``quarantine.parquet``."""
     filesystem.check_job_paths(spark, source, output)
     parsed = materialize(run_formats.parse_run_files(run_formats.read_run_files(spark, source)))
-    records = run_formats.accepted_records(parsed)
-    records.write.mode("overwrite").parquet(f"{output}/records.parquet")
-    run_formats.rejected_files(parsed).write.mode("overwrite").parquet(f"{output}/quarantine.parquet")
-    return spark.read.schema(records.schema).parquet(f"{output}/records.parquet")
+    write_table(run_formats.rejected_files(parsed), f"{output}/quarantine.parquet")
+    return write_table(run_formats.accepted_records(parsed), f"{output}/records.parquet")
 
 
 def export_run_summary(spark: SparkSession, source: Paths, output: str) -> DataFrame:
@@ -54,11 +53,12 @@ def export_benchmark_report(spark: SparkSession, logs: Paths, folder: str) -> Da
     timing = statistics.summarize(records)
     methods = materialize(statistics.tally(records, ["method"]).join(timing, "method", "left"))
     run_formats.write_summary(methods.filter("successful > 0"), f"{folder}/summary.json")
+    excerpts = failure_excerpts(read_table(spark, logs, "run_logs"))
     tables = {
         "methods": methods.orderBy("method"),
         "dataset_means": comparisons.dataset_matrix(records).orderBy("slot"),
         "distribution": statistics.distribution(records).orderBy("method"),
-        "failure_excerpts": failure_excerpts(read_table(spark, logs, "run_logs")).sortWithinPartitions("run_id", "line_no"),
+        "failure_excerpts": excerpts.sortWithinPartitions("run_id", "line_no"),
     }
     for name, table in tables.items():
         run_formats.write_records(table, f"{folder}/{name}")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithmark.functions.ids import DEFAULT_SHARDS
-from kithmark.jobs.pair_files import write_shards
+from kithmark.jobs.pair_files import read_shards, write_shards
 from kithmark.jobs.recommendations import write_report
 from kithmark.operators.graph import pairs, ranking, reports
 from kithmark.operators.graph.lists import all_users
@@ -30,6 +30,7 @@ from kithmark.plans.partitioning import block_of, large_groups, with_block_count
 from kithmark.sources import filesystem
 from kithmark.sources.filesystem import Paths
 from kithmark.sources.graph_formats import list_line, parse_adjacency, parse_scored, tab_separated
+from kithmark.sources.outputs import write_table
 from kithmark.sources.text_files import read_lines, write_lines
 
 logger = logging.getLogger(__name__)
@@ -90,7 +91,7 @@ class Stages:
     def parse_lists(self, output: str) -> None:
         """Parse the adjacency files."""
         lists = parse_adjacency(read_lines(self.spark, self.source)).select("user_id", "friends")
-        lists.write.mode("overwrite").parquet(output)
+        write_table(lists, output)
 
     def count_pairs(self, output: str) -> None:
         """Count the mutual friends of all non-friends."""
@@ -98,17 +99,17 @@ class Stages:
 
     def list_candidates(self, output: str) -> None:
         """Gather each user's candidates. A user with very many gets several lines."""
-        columns = self.spark.read.schema("pair string, mutual_count bigint").option("recursiveFileLookup", True)
-        ids = F.split("pair", ",").cast("array<bigint>")
-        counts = columns.csv(self._path("pair_counts"), sep="\t").select(
-            ids[0].alias("user_a"), ids[1].alias("user_b"), "mutual_count"
+        counts = read_shards(self.spark, self._path("pair_counts")).select(
+            F.substring_index("pair_key", ",", 1).cast("bigint").alias("user_a"),
+            F.substring_index("pair_key", ",", -1).cast("bigint").alias("user_b"),
+            "mutual_count",
         )
         # The lengths of the lists that a user is in bound their candidates, and are cheap to add up.
         reach = self._lists().select(F.explode("friends").alias("user_id"), F.size("friends").alias("length"))
         popular = large_groups(reach, ["user_id"], CANDIDATES_PER_LINE, weight=F.col("length"))
         scored = with_block_count(pairs.both_directions(counts), ["user_id"], popular)
-        lines = ranking.candidate_lists(scored.withColumn("line", F.struct("user_id", block_of("candidate_id"))), "line")
-        write_lines(lines, tab_separated("line.user_id", "candidates"), output)
+        lines = ranking.candidate_lists(scored.withColumn("block", block_of("candidate_id")), ["user_id", "block"])
+        write_lines(lines, tab_separated("user_id", "candidates"), output)
 
     def choose_best(self, output: str) -> None:
         """Count each user's candidates and keep the best, reading only the front of each line."""
@@ -116,12 +117,12 @@ class Stages:
         lines = read_lines(self.spark, self._path("candidates")).select(
             fields[0].cast("bigint").alias("user_id"), fields[1].alias("items")
         )
-        commas = F.length("items") - F.length(F.replace("items", F.lit(",")))
+        commas = F.octet_length("items") - F.octet_length(F.replace("items", F.lit(",")))
         totals = lines.groupBy("user_id").agg(F.sum(commas + 1).alias("candidate_count"))
         fronts = lines.select(tab_separated("user_id", F.substring_index("items", ",", self.k)).alias("line"))
         best = ranking.collect_ranked(ranking.rank_candidates(parse_scored(fronts), self.k))
         users = all_users(self._lists()).join(totals, "user_id", "left").fillna(0)
-        ranking.cover_users(users, best).write.mode("overwrite").parquet(output)
+        write_table(ranking.cover_users(users, best), output)
 
     def write_recommendations(self, output: str) -> None:
         """Write the final file."""

@@ -10,6 +10,7 @@ from kithmark.models import link_prediction, run_failure, run_time
 from kithmark.operators.graph.lists import clean_lists
 from kithmark.plans.scratch import materialize
 from kithmark.sources import filesystem
+from kithmark.sources.outputs import write_table
 from kithmark.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -35,9 +36,7 @@ def score_links(spark: SparkSession, lists: str, folder: str, output: str) -> Da
     """Write the recommendations of any graph with their ``probability`` under a saved link model."""
     filesystem.check_job_paths(spark, [lists, f"{folder}/model"], output)
     candidates = link_prediction.candidate_features(clean_lists(read_table(spark, lists, "friend_lists")))
-    scored = link_prediction.score(PipelineModel.load(f"{folder}/model"), candidates)
-    scored.write.mode("overwrite").parquet(output)
-    return spark.read.schema(scored.schema).parquet(output)
+    return write_table(link_prediction.score(PipelineModel.load(f"{folder}/model"), candidates), output)
 
 
 def train_failure_model(spark: SparkSession, runs: str, catalog: str, folder: str) -> DataFrame:
@@ -59,8 +58,7 @@ def train_time_model(spark: SparkSession, runs: str, catalog: str, output: str)
     """Write each method's overhead and cost per MiB as a Parquet table."""
     filesystem.check_job_paths(spark, [runs, catalog], output)
     lines = run_time.fit(read_table(spark, runs, "run_records"), read_table(spark, catalog, "dataset_catalog"))
-    lines.write.mode("overwrite").parquet(output)
-    return spark.read.schema(lines.schema).parquet(output)
+    return write_table(lines, output)
 
 
 def _report(quality: DataFrame, folder: str) -> None:

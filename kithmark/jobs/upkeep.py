@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kithmark.operators.graph.ranking import DEFAULT_LENGTH
 from kithmark.sources import filesystem
 from kithmark.sources.filesystem import Paths
+from kithmark.sources.outputs import write_table
 from kithmark.sources.tables import read_table
 from kithmark.sources.text_files import read_corpus
 from kithmark.stores.graph import FriendListStore, RecommendationStore
@@ -91,7 +92,7 @@ def upsert_runs(spark: SparkSession, runs: Paths, store: str) -> DataFrame:
 def export_store(spark: SparkSession, kind: str, store: str, output: str) -> None:
     """Write the current content of a store as a plain Parquet table."""
     filesystem.check_job_paths(spark, store, output)
-    STORES[kind](spark, store).read().write.mode("overwrite").parquet(output)
+    write_table(STORES[kind](spark, store).read(), output)
 
 
 def _apply_updates(

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from kithmark.operators.text.counts import word_counts
 from kithmark.plans.scratch import materialize
 from kithmark.sources import filesystem
 from kithmark.sources.filesystem import Paths
+from kithmark.sources.outputs import write_table
 from kithmark.sources.text_files import read_corpus, write_lines
 
 
@@ -24,10 +26,14 @@ class Style:
     replaces_output: bool
 
 
+def _as_tuple(word: Column, count: Column) -> Column:
+    return F.concat(F.lit("("), quoted(word), F.lit(", "), count, F.lit(")"))
+
+
 STYLES = {
-    "tuples": Style("unicode", lambda word, n: F.concat(F.lit("("), quoted(word), F.lit(", "), n, F.lit(")")), False, False),
-    "tabs": Style("ascii", lambda word, n: F.concat_ws("\t", word, n), True, True),
-    "spaces": Style("space", lambda word, n: F.concat_ws(" ", word, n), True, True),
+    "tuples": Style("unicode", _as_tuple, sorted=False, replaces_output=False),
+    "tabs": Style("ascii", partial(F.concat_ws, "\t"), sorted=True, replaces_output=True),
+    "spaces": Style("space", partial(F.concat_ws, " "), sorted=True, replaces_output=True),
 }
 
 
@@ -46,8 +52,7 @@ def count_words(spark: SparkSession, source: Paths, output: str, style: str = "t
         raise FileExistsError(f"the output {output} exists already")
     counts = materialize(word_counts(read_corpus(spark, source), chosen.tokenizer))
     lines = counts.withColumn("line", chosen.line(F.col("word"), F.col("occurrences").cast("string")))
-    mode = "overwrite" if chosen.replaces_output else "errorifexists"
-    write_lines(lines, F.col("line"), output, order_by="word" if chosen.sorted else None, mode=mode)
+    write_lines(lines, F.col("line"), output, order_by="word" if chosen.sorted else None)
     return lines
 
 
@@ -59,5 +64,4 @@ def count_words_by_dataset(spark: SparkSession, source: Paths, output: str, toke
     """
     filesystem.check_job_paths(spark, source, output)
     counts = word_counts(read_corpus(spark, source), tokenizer, by=["dataset"])
-    counts.orderBy("dataset", "word").write.mode("overwrite").parquet(output)
-    return spark.read.schema(counts.schema).parquet(output)
+    return write_table(counts.orderBy("dataset", "word"), output)

@@ -38,6 +38,20 @@ def exposure(ranked: DataFrame) -> DataFrame:
     )
 
 
+def tie_cuts(ranked: DataFrame, k: int = DEFAULT_LENGTH) -> DataFrame:
+    """The users whose first unshown candidate scores as much as their last shown one.
+
+    ``ranked`` must hold ``k + 1`` places. ``tied_slots`` counts the shown candidates with that
+    ``mutual_count``, who owe their place to nothing but a smaller id.
+    """
+    return (
+        ranked.groupBy("user_id", "mutual_count")
+        .agg(F.count_if(F.col("slot") <= k).alias("tied_slots"), F.max("slot").alias("last_slot"))
+        .filter((F.col("tied_slots") > 0) & (F.col("last_slot") > k))
+        .drop("last_slot")
+    )
+
+
 def hit_rate(ranked: DataFrame, lists: DataFrame, later: DataFrame, k: int = DEFAULT_LENGTH) -> DataFrame:
     """Precision and recall of the first 1 to ``k`` places against the links that came ``later``."""
     sightings = (

@@ -9,6 +9,9 @@ from kithmark.plans.ordering import running_total
 
 def clean_lists(table: DataFrame) -> DataFrame:
     """``user_id`` and ``friends``, with null lists made empty and null items dropped."""
+    field = table.schema["friends"]
+    if not field.nullable and not field.dataType.containsNull:
+        return table.select("user_id", "friends")
     return table.select("user_id", F.coalesce(F.array_compact("friends"), F.array()).alias("friends"))
 
 

@@ -10,52 +10,74 @@ one ranked shortlist. A pair can reach a user's top ``k`` in only three ways:
 3. It shares long lists only. Then it must be among the first ``k`` non-friends of the shortlist,
    for everyone before it there scores at least as much.
 
-This module finds the pairs of the last two kinds. The work is quadratic in the cohorts of a list,
-not in its users, and is spread evenly even where every user is a cohort of their own.
+The work is quadratic in the cohorts of a list, not in its users, and is spread evenly even where
+every user is a cohort of their own.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithmark.operators.graph.lists import links, pair_count
-from kithmark.operators.graph.partners import Limits, score_partners
-from kithmark.operators.graph.ranking import best_first
+from kithmark.operators.graph.ranking import best_first, rank_candidates
 from kithmark.plans.ordering import number_rows
 from kithmark.plans.partitioning import tiled_join
-from kithmark.plans.scratch import materialize
+from kithmark.plans.scratch import Saved, materialize, save
 
 _PAIR = ["user_id", "candidate_id"]
 
 
-def long_list_scores(lists: DataFrame, k: int, users: DataFrame | None, limits: Limits) -> DataFrame:
-    """``user_id``, ``candidate_id`` and ``score`` of the non-friends that long lists can lift.
-
-    A pair may appear twice; its greater score is the exact one.
-    """
-    memberships = materialize(_memberships(lists, limits.long_list))
-    members = materialize(_members(memberships))
-    wanted = members if users is None else materialize(members.join(users, "user_id", "left_semi"))
-    candidates = members.select(F.col("user_id").alias("candidate_id"), F.col("cohort").alias("other"))
-    shared = materialize(_cohort_scores(memberships, members, wanted))
-    friends = materialize(
-        links(lists)
-        .toDF(*_PAIR)
-        .join(wanted, "user_id", "left_semi")
-        .join(candidates, "candidate_id", "left_semi")
-        .distinct()
-    )
-
-    short_scores = score_partners(lists, wanted.select("user_id"), limits).rows
-    is_self = F.col("user_id") == F.col("candidate_id")
-    in_both = (
-        short_scores.join(wanted, "user_id")
-        .join(candidates, "candidate_id")
-        .join(shared, ["cohort", "other"])
-        .select(*_PAIR, F.col("score") + F.when(is_self, F.col("own")).otherwise(F.col("shared")))
-    )
-    themselves = wanted.filter(F.col("own") > 0).select("user_id", "user_id", "own")
-    long_only = _shortlisted(wanted, members, friends, shared, k).filter(~is_self).union(themselves)
-    return long_only.join(friends, _PAIR, "left_anti").union(in_both)
+@dataclass(frozen=True)
+class Cohorts:
+    """The users of the long lists, grouped by the lists that they are in."""
+
+    lists: DataFrame
+    memberships: DataFrame
+    members: Saved
+    wanted: Saved
+    """Those members whose candidates are asked for."""
+
+    @classmethod
+    def find(cls, lists: DataFrame, users: DataFrame | None, long_list: int) -> "Cohorts":
+        """The cohorts of the weighted lists with more than ``long_list`` items."""
+        memberships = materialize(_memberships(lists, long_list))
+        members = save(_members(memberships))
+        wanted = members if users is None else save(members.rows.join(users, "user_id", "left_semi"))
+        return cls(lists, memberships, members, wanted)
+
+    @property
+    def users(self) -> DataFrame:
+        """The ``user_id`` of every wanted member."""
+        return self.wanted.for_join().select("user_id")
+
+    def contenders(self, short_scores: DataFrame, k: int) -> DataFrame:
+        """Scored candidates of the wanted members, given all their scores from the short lists.
+
+        Each user's ``k`` best are among them and have their exact ``score``.
+        """
+        members, wanted = self.members.rows, self.wanted.rows
+        candidates = self.members.for_join().selectExpr("user_id AS candidate_id", "cohort AS other")
+        shared = materialize(_cohort_scores(self.memberships, members, wanted))
+        friends = materialize(
+            links(self.lists)
+            .toDF(*_PAIR)
+            .join(self.users, "user_id", "left_semi")
+            .join(candidates, "candidate_id", "left_semi")
+            .distinct()
+        )
+        is_self = F.col("user_id") == F.col("candidate_id")
+        lift = F.coalesce(F.when(is_self, F.col("own")), "shared", F.lit(0))
+        named = (
+            short_scores.join(self.wanted.for_join(), "user_id")
+            .join(candidates, "candidate_id", "left")
+            .join(shared, ["cohort", "other"], "left")
+            .select(*_PAIR, (F.col("score") + lift).alias("score"))
+        )
+        themselves = wanted.filter(F.col("own") > 0).select("user_id", "user_id", "own")
+        long_only = _shortlisted(wanted, members, friends, shared, k).filter(~is_self).union(themselves)
+        found = rank_candidates(named, k, "score").drop("slot").union(long_only.join(friends, _PAIR, "left_anti"))
+        return found.groupBy(*_PAIR).agg(F.max("score").alias("score"))
 
 
 def _memberships(lists: DataFrame, long_list: int) -> DataFrame:

@@ -8,40 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithmark.functions.ids import DEFAULT_SHARDS, pair_key, shard_of, unordered_pair
-from kithmark.operators.graph.lists import all_users, entries, pair_count
-from kithmark.plans.partitioning import task_count
+from kithmark.operators.graph.lists import all_users, clean_lists, entries, owner_and_friends, pair_count
+from kithmark.plans.partitioning import large_groups, task_count
 
 TILE = 512
+GATHER_LIMIT = 1_000_000
+
+# A user's load is their partners, plus this much per friend: every partner is looked up among them.
+_FRIEND_LOAD = 256
 
 # In evidence files, this stands where the mutual friend would when the two are friends themselves.
 FRIENDSHIP_MARKER = -1
 
 
 def wedges(lists: DataFrame, tile: int = TILE) -> DataFrame:
-    """``user_a`` and ``user_b`` for every two positions in a list, and the list's owner ``via``.
-
-    A list is cut into blocks of ``tile`` items and the pairs of blocks are shuffled, so that no
-    task expands more of one list than any other does.
-    """
-    length = F.size("friends")
-    total = lists.agg(F.sum(pair_count(length).cast("double"))).first()[0] or 0
-    first, second = F.col("first"), F.col("second")
-    tiles = (
-        lists.filter(length > 1)
-        .select(F.col("user_id").alias("via"), F.sort_array("friends").alias("friends"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), length, F.lit(tile))))
-        .withColumn("second", F.explode(F.sequence(first, length, F.lit(tile))))
-        .select(
-            "via",
-            F.slice("friends", first, tile).alias("heads"),
-            F.when(second > first, F.slice("friends", second, tile)).alias("tails"),
-        )
-        .repartition(task_count(lists.sparkSession, total))
-    )
-    partners = F.coalesce("tails", F.slice("heads", F.col("place") + 2, tile))
-    return tiles.select("*", F.posexplode("heads").alias("place", "user_a")).select(
-        "user_a", F.explode(partners).alias("user_b"), "via"
-    )
+    """``user_a`` and ``user_b`` for every two positions in a list, and the list's owner ``via``."""
+    return _fans(lists, _pair_tasks(lists), tile).select("user_a", F.explode("partners").alias("user_b"), "via")
 
 
 def pair_evidence(lists: DataFrame) -> DataFrame:
@@ -50,19 +32,22 @@ def pair_evidence(lists: DataFrame) -> DataFrame:
     return direct.union(wedges(lists).select(pair_key(), "via")).toDF("pair_key", "marker")
 
 
-def pair_tallies(lists: DataFrame) -> DataFrame:
-    """``mutual_count`` and ``entries`` of every pair that has either.
+def pair_tallies(lists: DataFrame, gather_limit: int = GATHER_LIMIT) -> DataFrame:
+    """``mutual_count`` and ``entries`` of every pair that has either. Tallies of different lists add up.
 
-    Counting both in one aggregate spares the join of all pairs with all friendships. Tallies of
-    different lists add up.
+    Counting both together spares the join of all pairs with all friendships. The pairs are not
+    shuffled one by one: each user gets their greater partners as arrays, and counts them by sorting.
+    A user whose load is above ``gather_limit`` is instead counted pair by pair, over all tasks.
     """
-    mutual = wedges(lists).select("user_a", "user_b", F.lit(True).alias("mutual"))
-    direct = entries(lists).select(*unordered_pair("user_id", "friend_id"), F.lit(False))
-    return (
-        mutual.union(direct)
-        .groupBy("user_a", "user_b")
-        .agg(F.count_if("mutual").alias("mutual_count"), F.count_if(~F.col("mutual")).alias("entries"))
-    )
+    lists, tasks = clean_lists(lists), _pair_tasks(lists)
+    mutual = _fans(lists, tasks, TILE).select("user_a", "partners", F.array().alias("known"))
+    direct = entries(lists).select(*unordered_pair("user_id", "friend_id"))
+    fans = mutual.union(direct.select("user_a", F.array(), F.array("user_b")))
+    popular = large_groups(_loads(lists), ["user_a"], gather_limit, weight=F.col("load"))
+    if popular is None:
+        return _tally_by_sorting(fans, tasks)
+    usual = _tally_by_sorting(fans.join(popular, "user_a", "left_anti"), tasks)
+    return usual.union(_tally_by_pair(fans.join(popular, "user_a", "left_semi")))
 
 
 def mutual_counts(lists: DataFrame) -> DataFrame:
@@ -128,3 +113,69 @@ def workload_profile(lists: DataFrame) -> DataFrame:
     )
     figures = rows.unionByName(users, True).unionByName(candidates, True)
     return figures.agg(*(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in figures.columns))
+
+
+def _pair_tasks(lists: DataFrame) -> int:
+    total = lists.agg(F.sum(pair_count(F.size("friends")).cast("double"))).first()[0]
+    return task_count(lists.sparkSession, total or 0)
+
+
+def _fans(lists: DataFrame, tasks: int, tile: int) -> DataFrame:
+    """For each item ``user_a`` of the sorted list of ``via``, the ``partners`` that come after it.
+
+    A list is cut into blocks of ``tile`` items and the pairs of blocks are shuffled, so that no
+    task expands more of one list than any other does.
+    """
+    length, first, second = F.size("friends"), F.col("first"), F.col("second")
+    tiles = (
+        lists.filter(length > 1)
+        .select(F.col("user_id").alias("via"), F.sort_array("friends").alias("friends"))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), length, F.lit(tile))))
+        .withColumn("second", F.explode(F.sequence(first, length, F.lit(tile))))
+        .select(
+            "via",
+            F.slice("friends", first, tile).alias("heads"),
+            F.when(second > first, F.slice("friends", second, tile)).alias("tails"),
+        )
+        .repartition(tasks)
+    )
+    partners = F.coalesce("tails", F.slice("heads", F.col("place") + 2, tile))
+    heads = tiles.select("*", F.posexplode("heads").alias("place", "user_a"))
+    return heads.select("user_a", partners.alias("partners"), "via")
+
+
+def _loads(lists: DataFrame) -> DataFrame:
+    """An upper bound on the ``load`` that each list puts on each of its users."""
+    length = F.col("length")
+    mentions = lists.select(
+        F.size("friends").cast("bigint").alias("length"), F.posexplode(owner_and_friends()).alias("place", "user_a")
+    )
+    load = F.when(F.col("place") == 0, length * _FRIEND_LOAD).otherwise(length + _FRIEND_LOAD)
+    return mentions.select("user_a", load.alias("load"))
+
+
+def _tally_by_sorting(fans: DataFrame, tasks: int) -> DataFrame:
+    """Sort each user's partners and friends into one array, in which a pair is a run of equal ids."""
+    partners, known = (F.flatten(F.collect_list(name)) for name in ("partners", "known"))
+    by_user = fans.repartition(tasks, "user_a").groupBy("user_a")
+    gathered = by_user.agg(F.sort_array(F.concat(partners, known)).alias("ids"), known.alias("known"))
+    places = F.sequence(F.lit(0), F.size("ids"))
+    bounds = F.filter(places, lambda place: ~F.get("ids", place).eqNullSafe(F.get("ids", place - 1)))
+    # An inner explode would make Spark compute the bounds once more, to check that there are any.
+    runs = gathered.withColumn("bounds", bounds).select("*", F.posexplode_outer("bounds").alias("run", "start"))
+    user_b, length = F.get("ids", "start"), F.get("bounds", F.col("run") + 1) - F.col("start")
+    times_known = F.size("known") - F.size(F.array_remove("known", user_b))
+    listed = F.when(F.array_contains("known", user_b), times_known).otherwise(0).cast("bigint")
+    tally = F.struct(user_b.alias("user_b"), (length - listed).alias("mutual_count"), listed.alias("entries"))
+    # Behind a generator, no later expression can make Spark copy the arrays into every row.
+    return runs.filter(F.col("start") < F.size("ids")).select("user_a", F.inline(F.array(tally)))
+
+
+def _tally_by_pair(fans: DataFrame) -> DataFrame:
+    is_entry = F.col("place") < F.col("known")
+    others = F.posexplode(F.concat("known", "partners")).alias("place", "user_b")
+    return (
+        fans.select("user_a", F.size("known").alias("known"), others)
+        .groupBy("user_a", "user_b")
+        .agg(F.count_if(~is_entry).alias("mutual_count"), F.count_if(is_entry).alias("entries"))
+    )

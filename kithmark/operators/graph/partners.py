@@ -6,7 +6,7 @@ friends are dropped and the best are kept without any further exchange. Users wh
 task are set apart, and their partners are spread over all tasks.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,27 +15,20 @@ from kithmark.operators.graph.lists import owner_and_friends
 from kithmark.plans.partitioning import ROWS_PER_TASK, task_count
 from kithmark.plans.scratch import save
 
+# Setting up cohorts takes about as long as expanding this many of the longest short lists.
+_COHORT_SETUP_COST = 16
+
 
 @dataclass(frozen=True)
 class Limits:
     """Where the plan changes to cope with popular users. No result depends on these values."""
 
     long_list: int = 2048
-    """Lists with more items are never expanded into their pairs."""
+    """Lists with more items are not expanded into their pairs, unless there are only a few such."""
     rows_per_task: int = ROWS_PER_TASK
     """The partners that one task should count; a user with more is spread over all tasks."""
 
 
-@dataclass(frozen=True)
-class PartnerScores:
-    """The result of :func:`score_partners`."""
-
-    rows: DataFrame
-    """``user_id``, ``candidate_id`` and ``score``, from the short lists alone."""
-    met_long_list: bool
-    """Whether a scored user is in a long list, whose share of the scores is then missing."""
-
-
 def chunked(lists: DataFrame, size: Column) -> DataFrame:
     """Each non-empty list as several rows of at most ``size`` items."""
     length = F.size("friends")
@@ -47,34 +40,59 @@ def chunked(lists: DataFrame, size: Column) -> DataFrame:
     )
 
 
-def score_partners(
-    lists: DataFrame, users: DataFrame | None, limits: Limits, top_by_count: int | None = None
-) -> PartnerScores:
-    """Sum the ``weight`` of the short lists that two non-friends share, for all or some users.
-
-    If all weights are 1 and only each user's ``top_by_count`` best are of interest, most other
-    partners are left out early.
-    """
-    is_long = F.size("friends") > limits.long_list
-    # A list of one item scores nothing but still says who is friends with whom.
-    pieces = chunked(lists.withColumn("is_long", is_long), F.when(is_long, 1).otherwise(limits.long_list))
-
-    loads = _deliver(pieces, users).groupBy("user_id").agg(F.sum("load").alias("load"), F.max("is_long").alias("long"))
-    is_overloaded = F.col("load") > limits.rows_per_task
-    total, any_overloaded, any_long = loads.agg(F.sum("load"), F.max(is_overloaded), F.max("long")).first()
-    tasks = task_count(lists.sparkSession, total or 0, limits.rows_per_task)
-    if (total or 0) > limits.rows_per_task:
-        pieces = pieces.repartition(tasks)
-
-    copies = _deliver(pieces, users)
-    if any_overloaded:
-        overloaded = save(loads.filter(is_overloaded).select("user_id")).for_join()
-        copies = copies.join(overloaded, "user_id", "left_anti")
-    by_user = copies.repartition(tasks, "user_id")
-    scores = _count_contenders(by_user, top_by_count) if top_by_count else _sum_weights(by_user)
-    if any_overloaded:
-        scores = scores.union(_sum_weights(_deliver(pieces, overloaded)))
-    return PartnerScores(scores, bool(any_long))
+@dataclass(frozen=True)
+class Deliveries:
+    """The lists on their way to their users, with the work that this takes measured beforehand."""
+
+    pieces: DataFrame
+    users: DataFrame | None
+    overloaded: DataFrame | None
+    tasks: int
+    reach_long_list: bool
+    """Whether one of the users is in a long list, whose share their scores then lack."""
+
+    @classmethod
+    def measure(cls, lists: DataFrame, users: DataFrame | None, limits: Limits) -> "Deliveries":
+        """Prepare lists that have a ``weight`` for all users, or for the given ones."""
+        is_long = F.size("friends") > limits.long_list
+        # A list of one item scores nothing but still says who is friends with whom.
+        pieces = chunked(lists.withColumn("is_long", is_long), F.when(is_long, 1).otherwise(limits.long_list))
+        by_user = _deliver(pieces, users).groupBy("user_id")
+        loads = by_user.agg(F.sum("load").alias("load"), F.max("is_long").alias("is_long"))
+        is_overloaded = F.col("load") > limits.rows_per_task
+        total, any_overloaded, any_long = loads.agg(F.sum("load"), F.max(is_overloaded), F.max("is_long")).first()
+        if any_long and (longest := _longest_if_cheap(lists.filter(is_long), limits)):
+            return cls.measure(lists, users, replace(limits, long_list=longest))
+        tasks = task_count(lists.sparkSession, total or 0, limits.rows_per_task)
+        if (total or 0) > limits.rows_per_task:
+            pieces = pieces.repartition(tasks)
+        overloaded = save(loads.filter(is_overloaded).select("user_id")).for_join() if any_overloaded else None
+        return cls(pieces, users, overloaded, tasks, bool(any_long))
+
+    def scores(
+        self, top_by_count: int | None = None, only: DataFrame | None = None, without: DataFrame | None = None
+    ) -> DataFrame:
+        """``user_id``, ``candidate_id`` and ``score``: the weight of the short lists that non-friends share.
+
+        If all weights are 1 and only each user's ``top_by_count`` best are of interest, most other
+        partners are left out early. ``only`` and ``without`` are tables that narrow the users.
+        """
+        copies = _deliver(self.pieces, self.users if only is None else only)
+        if without is not None:
+            copies = copies.join(without, "user_id", "left_anti")
+        usual = copies if self.overloaded is None else copies.join(self.overloaded, "user_id", "left_anti")
+        by_user = usual.repartition(self.tasks, "user_id")
+        scores = _count_contenders(by_user, top_by_count) if top_by_count else _sum_weights(by_user)
+        if self.overloaded is None:
+            return scores
+        return scores.union(_sum_weights(copies.join(self.overloaded, "user_id", "left_semi")))
+
+
+def _longest_if_cheap(long_lists: DataFrame, limits: Limits) -> int | None:
+    """The greatest length, if expanding all long lists is quicker than treating them apart."""
+    length = F.size("friends")
+    longest, work = long_lists.agg(F.max(length), F.sum(F.pow(length, 2))).first()
+    return longest if work <= _COHORT_SETUP_COST * limits.long_list**2 else None
 
 
 def _deliver(lists: DataFrame, users: DataFrame | None) -> DataFrame:
@@ -119,7 +137,9 @@ def _count_contenders(copies: DataFrame, k: int) -> DataFrame:
         F.sort_array(F.flatten(F.collect_list("partners"))).alias("partners"),
         F.flatten(F.collect_list("known")).alias("known"),
     )
-    smallest = F.slice(F.array_except("partners", "known"), 1, k)
+    # The smallest ids nearly always lie in a short front of the array, which spares hashing the rest.
+    leading = F.array_except(F.slice("partners", 1, 2 * (F.size("known") + k)), "known")
+    smallest = F.slice(F.when(F.size(leading) >= k, leading).otherwise(F.array_except("partners", "known")), 1, k)
     lined_up = gathered.select(
         "user_id",
         "partners",

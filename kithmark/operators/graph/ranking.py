@@ -1,9 +1,12 @@
 """From scored candidates to ranked lists."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from kithmark.functions.ids import comma_joined
 from kithmark.plans.ordering import top_per_group
 
 DEFAULT_LENGTH = 10
@@ -45,12 +48,16 @@ def cover_users(users: DataFrame, recommendations: DataFrame) -> DataFrame:
     return covered.withColumn("recommendations", F.coalesce("recommendations", F.array()))
 
 
-def candidate_lists(scored: DataFrame, by: str = "user_id") -> DataFrame:
+def candidate_lists(scored: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
     """Each group's ``candidates`` as ``id:count,...``, best first and never cut.
 
     The whole list is one value, so a group is as large as its output row. Where the format allows
-    several lines per user, group by a block as well.
+    several lines per user, group by a block as well. Candidates with equal counts are sorted and
+    written out together, as plain numbers, which is several times faster than sorting pairs.
     """
-    items = F.sort_array(F.collect_list(F.struct((-F.col("mutual_count")).alias("rank"), "candidate_id")))
-    texts = F.transform(items, lambda item: F.concat_ws(":", item["candidate_id"], -item["rank"]))
-    return scored.groupBy(by).agg(F.array_join(texts, ",").alias("candidates"))
+    suffix = F.concat(F.lit(":"), F.col("mutual_count").cast("string"))
+    tied = comma_joined(F.sort_array(F.collect_list("candidate_id")))
+    items = F.concat(F.replace(tied, F.lit(","), F.concat(suffix, F.lit(","))), suffix)
+    levels = scored.repartition(*by).groupBy(*by, "mutual_count").agg(items.alias("items"))
+    in_order = F.sort_array(F.collect_list(F.struct("mutual_count", "items")), asc=False)
+    return levels.groupBy(*by).agg(F.array_join(in_order["items"], ",").alias("candidates"))

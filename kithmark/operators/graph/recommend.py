@@ -8,9 +8,9 @@ counts. Inputs are read several times, so pass scans or materialized results.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithmark.operators.graph.lists import all_users
-from kithmark.operators.graph.long_lists import long_list_scores
-from kithmark.operators.graph.partners import Limits, chunked, score_partners
+from kithmark.operators.graph.lists import all_users, clean_lists
+from kithmark.operators.graph.long_lists import Cohorts
+from kithmark.operators.graph.partners import Deliveries, Limits, chunked
 from kithmark.operators.graph.ranking import DEFAULT_LENGTH, collect_ranked, cover_users, rank_candidates
 
 APPROXIMATE_CHUNK = 200
@@ -59,11 +59,12 @@ def approximate_candidates(
 def _best_partners(
     lists: DataFrame, weight: Column | None, k: int, users: DataFrame | None, limits: Limits
 ) -> DataFrame:
-    lists = lists.select("user_id", "friends", (F.lit(1) if weight is None else weight).alias("weight"))
-    short = score_partners(lists, users, limits, top_by_count=k if weight is None else None)
-    best = rank_candidates(short.rows, k, "score")
-    if not short.met_long_list:
-        return best
-    contenders = best.drop("slot").union(long_list_scores(lists, k, users, limits))
-    exact = contenders.groupBy("user_id", "candidate_id").agg(F.max("score").alias("score"))
-    return rank_candidates(exact, k, "score")
+    # A saved table forgets that its lists hold no nulls. Knowing it, Spark sorts ids without boxing them.
+    weighted = clean_lists(lists).withColumn("weight", F.lit(1) if weight is None else weight)
+    deliveries, top_by_count = Deliveries.measure(weighted, users, limits), k if weight is None else None
+    if not deliveries.reach_long_list:
+        return rank_candidates(deliveries.scores(top_by_count), k, "score")
+    cohorts = Cohorts.find(weighted, users, limits.long_list)
+    outside = deliveries.scores(top_by_count, without=cohorts.users)
+    inside = cohorts.contenders(deliveries.scores(only=cohorts.users), k)
+    return rank_candidates(outside, k, "score").union(rank_candidates(inside, k, "score"))

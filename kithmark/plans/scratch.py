@@ -6,6 +6,9 @@ a later join broadcasts it only when it is small, and can split a hot key when i
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +19,7 @@ from kithmark.sources import filesystem
 MAX_BROADCAST_ROWS = 1_000_000
 
 _application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,13 +35,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str = "step") -> str:
-    """A path that nothing uses yet. What is written there lasts until the application ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        folder = f"{shared_folder(spark).rstrip('/')}/kithmark-{uuid.uuid4().hex}"
-        filesystem.make_temporary_folder(spark, folder)
-        _application_folders[application] = folder
-    return f"{_application_folders[application]}/{label}-{uuid.uuid4().hex}"
+    """A path that nothing uses yet. It lasts until the application or its :func:`scratch_scope` ends."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free everything that this thread saves within the block, so that an endless job stays small."""
+    folder = scratch_path(spark, "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        filesystem.remove(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -77,6 +88,15 @@ def scan_together(results: list[Saved]) -> DataFrame:
     return first.sparkSession.read.schema(first.schema).parquet(*(r._path for r in results))
 
 
+def _application_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        folder = f"{shared_folder(spark).rstrip('/')}/kithmark-{uuid.uuid4().hex}"
+        filesystem.make_temporary_folder(spark, folder)
+        _application_folders[application] = folder
+    return _application_folders[application]
+
+
 def _write_and_scan(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kithmark.plans.partitioning import spread
 from kithmark.sources import filesystem
 from kithmark.sources.filesystem import Paths
+from kithmark.sources.outputs import replacing
 from kithmark.sources.tables import are_tables, read_table
 from kithmark.sources.text_files import unescaped
 
@@ -75,7 +76,7 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
 
 def write_records(records: DataFrame, path: str) -> None:
     """Write rows as JSON Lines, which can be written and read in parallel."""
-    records.write.mode("overwrite").json(path, ignoreNullFields=False)
+    replacing(records, path).json(path, ignoreNullFields=False)
 
 
 def read_records(spark: SparkSession, paths: Paths) -> DataFrame:

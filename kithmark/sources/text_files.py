@@ -13,6 +13,7 @@ from kithmark.plans.ordering import running_total
 from kithmark.plans.partitioning import spread
 from kithmark.plans.scratch import materialize
 from kithmark.sources.filesystem import Paths, as_list
+from kithmark.sources.outputs import replacing
 from kithmark.sources.tables import are_tables, read_table
 
 
@@ -66,16 +67,14 @@ def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     )
 
 
-def write_lines(
-    rows: DataFrame, line: Column, path: str, order_by: str | None = None, mode: str = "overwrite"
-) -> None:
+def write_lines(rows: DataFrame, line: Column, path: str, order_by: str | None = None) -> None:
     """Write one line per row to a folder. With an order, the parts continue each other by name.
 
     A sort reads its input twice, so rows that are costly to compute should be materialized.
     """
     if order_by:
         rows = rows.orderBy(order_by)
-    rows.select(line).write.mode(mode).text(path, lineSep="\n")
+    replacing(rows.select(line), path).text(path, lineSep="\n")
 
 
 def _scan(spark: SparkSession, paths: Paths) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from kithmark.plans.scratch import scratch_scope
 from kithmark.sources import filesystem
 from kithmark.sources.tables import SCHEMAS
 
@@ -41,11 +42,13 @@ def start(
 
     The checkpoint lies inside the store, because the two are only valid together.
     """
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store}/checkpoint")
-        .foreachBatch(lambda batch, number: commit(batch, first_version + number))
-    )
+
+    def process(batch: DataFrame, number: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            commit(batch, first_version + number)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(process)
+    writer = writer.option("checkpointLocation", f"{store}/checkpoint")
     if pace.interval_seconds is None:
         return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime=f"{round(pace.interval_seconds * 1000)} milliseconds").start()
