@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+import kithmark
 from kithmark.functions.ids import DEFAULT_SHARDS
 from kithmark.functions.runs import TIME_MARKER
 from kithmark.functions.text import TOKENIZERS
@@ -21,6 +22,7 @@ from kithmark.queries import recommendations as recommendation_queries
 from kithmark.session import build_session
 from kithmark.sources import filesystem
 from kithmark.sources.graph_formats import ID_TYPES
+from kithmark.sources.outputs import write_table
 from kithmark.streaming import graph as graph_streams
 from kithmark.streaming import runs as run_streams
 from kithmark.streaming import words as word_streams
@@ -35,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job = options.pop("job")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("kithmark").setLevel(logging.INFO)
-    spark = build_session(f"kithmark {options.pop('command')}")
+    spark = build_session(f"kithmark {options.pop('command')}", dict(options.pop("conf") or ()))
     started = time.perf_counter()
     try:
         job(spark, **options)
@@ -63,6 +65,13 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("must have the form NAME=VALUE")
+    return name, value
+
+
 # Every argument, under the name of the parameter that it is passed to.
 _ARGUMENTS = {
     "source": dict(nargs="+", help="input files, folders or patterns"),
@@ -86,6 +95,7 @@ _ARGUMENTS = {
     "--adjacency": dict(nargs="+", help="adjacency files"),
     "--pair-counts": dict(nargs="+", help="pair-count files"),
     "--scored": dict(nargs="+", help="scored files"),
+    "--kind": dict(choices=upkeep.STORES, help="what the store holds"),
     "--initial": dict(help="a Parquet table of friend lists that a new store starts from"),
     "--interval-seconds": dict(type=float, help="keep running and look for new files this often"),
     "--files-per-batch": dict(type=_positive, help="the most files to take into one batch"),
@@ -94,7 +104,8 @@ _ARGUMENTS = {
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Each names its function as the default of ``job``."""
-    parser = argparse.ArgumentParser(prog="kithmark", description="Friend recommendations, word counts and run analytics.")
+    parser = argparse.ArgumentParser(prog="kithmark", description=kithmark.__doc__)
+    parser.add_argument("--conf", action="append", type=_setting, metavar="NAME=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def add(name: str, job: Callable, arguments: str, required: str = "") -> argparse.ArgumentParser:
@@ -134,13 +145,13 @@ def build_parser() -> argparse.ArgumentParser:
     add("merge-friend-lists", upkeep.merge_friend_lists, "updates store --initial")
     add("refresh-recommendations", upkeep.refresh_recommendations, "updates store --initial -k")
     add("upsert-runs", upkeep.upsert_runs, "runs store")
-    add("export-store", upkeep.export_store, "store output").add_argument("--kind", required=True, choices=upkeep.STORES)
+    add("export-store", upkeep.export_store, "store output", required="--kind")
 
     paced = "feed store --interval-seconds --files-per-batch"
     add("stream-word-counts", _until_done(word_streams.stream_word_counts), paced)
     add("stream-friend-lists", _until_done(graph_streams.stream_friend_lists), paced)
     add("stream-mutual-counts", _until_done(graph_streams.stream_mutual_counts), paced)
-    add("stream-recommendations", _until_done(graph_streams.stream_recommendations), f"{paced} -k", required="--initial")
+    add("stream-recommendations", _until_done(graph_streams.stream_recommendations), f"{paced} -k", "--initial")
     add("stream-campaign-progress", _until_done(run_streams.stream_campaign_progress), paced)
     add("stream-daily-statistics", _until_done(run_streams.stream_daily_statistics), paced)
     add("stream-failure-alerts", _until_done(run_streams.stream_failure_alerts), paced)
@@ -169,4 +180,4 @@ def _validate(spark: SparkSession, output: str, **files: list[str] | None) -> No
 def _write_query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
     """Run any analysis on a folder of tables and write its result as Parquet."""
     filesystem.check_job_paths(spark, f"{data_dir}/*.parquet", output)
-    named_queries()[name](spark, data_dir).write.mode("overwrite").parquet(output)
+    write_table(named_queries()[name](spark, data_dir), output)

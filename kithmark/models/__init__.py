@@ -1 +1,8 @@
 """Learned models: fitting them, scoring with them, and measuring them on held-out data."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few NumPy helpers travel with their tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

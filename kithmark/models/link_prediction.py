@@ -2,7 +2,7 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithmark.models import logistic
@@ -16,11 +16,15 @@ _PAIR = ["user_id", "candidate_id"]
 
 
 def candidate_features(lists: DataFrame) -> DataFrame:
-    """Each recommendation with its ``mutual_count`` and :data:`FEATURES`, from the graph alone."""
-    sizes = materialize(user_appearances(lists).select("user_id", "entries_in"))
-    mutual = F.col("mutual_count")
+    """Each recommendation with its ``mutual_count`` and :data:`FEATURES`, from the graph alone.
+
+    Counts are rounded on a logarithmic scale. That leaves few different examples in a graph of any
+    size, so that training passes over their counts rather than over all recommendations.
+    """
+    sizes = materialize(user_appearances(lists).select("user_id", _rounded(F.col("entries_in"), steps_per_doubling=2)))
+    mutual = _rounded(F.col("mutual_count"), steps_per_doubling=4)
     return (
-        materialize(top_candidates(lists))
+        top_candidates(lists)
         .join(sizes.toDF("user_id", "user_size"), "user_id")
         .join(sizes.toDF("candidate_id", "candidate_size"), "candidate_id")
         .select(
@@ -52,7 +56,7 @@ def labelled_examples(lists: DataFrame, later: DataFrame) -> DataFrame:
 
 def train(examples: DataFrame, path: str) -> PipelineModel:
     """Fit the examples that are not held out, and save the model."""
-    training = examples.filter(~F.col("held_out")).withColumns({"label": F.col("accepted"), "weight": F.lit(1.0)})
+    training = examples.filter(~F.col("held_out")).withColumn("label", F.col("accepted"))
     encoder = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     return logistic.fit(training, encoder, dict.fromkeys(FEATURES, F.lit(0.0)), prior_variance=4.0, path=path)
 
@@ -65,3 +69,7 @@ def score(model: PipelineModel, candidates: DataFrame) -> DataFrame:
 def held_out_quality(scored: DataFrame) -> DataFrame:
     """The held-out ``auc`` of the model and of the plain mutual count."""
     return logistic.roc_auc(scored.filter("held_out"), "accepted", ["probability", "mutual_count"])
+
+
+def _rounded(count: Column, steps_per_doubling: int) -> Column:
+    return F.pow(2, F.rint(F.log2(count) * steps_per_doubling) / steps_per_doubling)

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithmark.plans.ordering import running_total
+from kithmark.plans.scratch import materialize
+from kithmark.sources.outputs import check_model_path
 
 _LEAST_PROBABILITY = 1e-9
 
@@ -19,17 +21,18 @@ def is_held_out(key: Column) -> Column:
 def fit(
     examples: DataFrame, encoder: Transformer, neutral: dict[str, Column], prior_variance: float, path: str
 ) -> PipelineModel:
-    """Fit rows with a boolean ``label`` and a ``weight`` under a Gaussian prior, and save the model.
+    """Fit rows with a boolean ``label`` under a Gaussian prior, and save the model.
 
+    Equal examples are counted first, so the optimizer's many passes read only the different ones.
     One example of each outcome with the ``neutral`` feature values is added. They keep the model
     defined when the data has one outcome only, or no rows.
     """
+    check_model_path(examples.sparkSession, path)
     both_outcomes = examples.sparkSession.range(2, numPartitions=1).select(
-        *(value.alias(name) for name, value in neutral.items()),
-        (F.col("id") == 1).alias("label"),
-        F.lit(1.0).alias("weight"),
+        *(value.alias(name) for name, value in neutral.items()), (F.col("id") == 1).alias("label")
     )
-    rows = examples.select(*both_outcomes.columns).union(both_outcomes)
+    kinds = examples.select(*both_outcomes.columns).union(both_outcomes).groupBy(*both_outcomes.columns)
+    rows = materialize(kinds.agg(F.count("*").cast("double").alias("weight")))
     regression = LogisticRegression(
         weightCol="weight",
         probabilityCol="probabilities",
@@ -57,7 +60,8 @@ def log_loss(label: Column, probability: Column) -> Column:
 
 def roc_auc(rows: DataFrame, label: str, scores: list[str]) -> DataFrame:
     """The exact ``auc`` of each ``predictor`` column, ties counting half; null without both labels."""
-    long = rows.select(label, *(F.col(name).cast("double") for name in scores)).unpivot(label, scores, "predictor", "score")
+    wide = rows.select(label, *(F.col(name).cast("double") for name in scores))
+    long = wide.unpivot(label, scores, "predictor", "score")
     levels = long.groupBy("predictor", "score").agg(
         F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives")
     )

@@ -32,12 +32,12 @@ def labelled_examples(runs: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame, path: str) -> PipelineModel:
-    """Fit the examples that are not held out, equal ones counted first, and save the model."""
-    cells = examples.filter(~F.col("held_out")).groupBy(*FEATURES, F.col("failed").alias("label"))
+    """Fit the examples that are not held out, and save the model."""
+    training = examples.filter(~F.col("held_out")).withColumn("label", F.col("failed"))
     # Hashing needs no list of the methods, and scores unseen ones by their size class.
     encoder = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=2**14)
-    counted = materialize(cells.agg(F.count("*").cast("double").alias("weight")))
-    return logistic.fit(counted, encoder, dict.fromkeys(FEATURES, F.lit(None).cast("string")), prior_variance=1.0, path=path)
+    unknown = dict.fromkeys(FEATURES, F.lit(None).cast("string"))
+    return logistic.fit(training, encoder, unknown, prior_variance=1.0, path=path)
 
 
 def score(model: PipelineModel, runs: DataFrame) -> DataFrame:
@@ -49,7 +49,8 @@ def score(model: PipelineModel, runs: DataFrame) -> DataFrame:
 def held_out_quality(scored: DataFrame) -> DataFrame:
     """The held-out ``model_loss``, and the ``baseline_loss`` of smoothed rates per kind of run."""
     kind = ["method", "size_class"]
-    rates = scored.filter(~F.col("held_out")).groupBy(*kind).agg(((F.count_if("failed") + 1) / (F.count("*") + 2)).alias("rate"))
+    smoothed = (F.count_if("failed") + 1) / (F.count("*") + 2)
+    rates = scored.filter(~F.col("held_out")).groupBy(*kind).agg(smoothed.alias("rate"))
     return (
         scored.filter("held_out")
         .join(materialize(rates), kind, "left")

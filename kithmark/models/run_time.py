@@ -31,3 +31,36 @@ def predict(coefficients: DataFrame, planned: DataFrame) -> DataFrame:
     seconds = F.col("overhead_seconds") + F.col("seconds_per_mib") * F.col("size_bytes") / BYTES_PER_MIB
     lines = coefficients.select("method", "overhead_seconds", "seconds_per_mib")
     return planned.join(lines, "method", "left").select(*planned.columns, seconds.alias("predicted_seconds"))
+
+
+def break_even(coefficients: DataFrame) -> DataFrame:
+    """The input size from which each method beats the ``baseline``, the one with the least overhead.
+
+    ``break_even_mib`` is null for a method whose cost per MiB is no lower, so that it never catches up.
+    """
+    line = F.struct("overhead_seconds", "seconds_per_mib", "method")
+    compared = coefficients.withColumn("quickest", coefficients.agg(F.min(line)).scalar())
+    head_start = F.col("overhead_seconds") - F.col("quickest.overhead_seconds")
+    gain_per_mib = F.col("quickest.seconds_per_mib") - F.col("seconds_per_mib")
+    return compared.filter("method != quickest.method").select(
+        "method",
+        F.col("quickest.method").alias("baseline"),
+        F.when(gain_per_mib > 0, head_start / gain_per_mib).alias("break_even_mib"),
+    )
+
+
+def time_remaining(coefficients: DataFrame, missing: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per campaign: its ``missing_runs``, the ``unpredicted_runs`` among them, and the others' time.
+
+    A run of unknown size or method has no prediction, and one below zero counts as zero.
+    """
+    predicted = F.col("predicted_seconds")
+    return (
+        predict(coefficients, missing.join(catalog, "dataset", "left"))
+        .groupBy("campaign_id")
+        .agg(
+            F.count("*").alias("missing_runs"),
+            F.count_if(predicted.isNull()).alias("unpredicted_runs"),
+            F.sum(F.greatest(predicted, F.lit(0.0))).alias("remaining_seconds"),
+        )
+    )

@@ -43,7 +43,8 @@ def random_walk_candidates(
         raise ValueError("at least one source is needed")
     walks = {f"walk_{place}": source for place, source in enumerate(dict.fromkeys(sources))}
     present = network.users.filter(F.col("user_id").isin(*walks.values())).select("user_id")
-    starts = present.selectExpr("user_id", *(f"double(user_id = {int(source)}) AS {walk}" for walk, source in walks.items()))
+    at_source = [f"double(user_id = {int(source)}) AS {walk}" for walk, source in walks.items()]
+    starts = present.selectExpr("user_id", *at_source)
     restarts = starts.selectExpr("user_id", *(f"{1 - damping}D * {walk}" for walk in walks))
     shares = [F.expr(f"try_divide({damping}D * {walk}, friend_count) AS {walk}") for walk in walks]
     sums = [F.sum(walk).alias(walk) for walk in walks]

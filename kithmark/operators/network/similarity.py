@@ -35,16 +35,21 @@ def similar_users(network: Network, threshold: float = 0.5, min_friends: int = 5
         raise ValueError("the threshold must be above 0 and at most 1")
     candidates = materialize(_prefix_candidates(network, threshold, min_friends))
     first = network.with_friends(candidates.withColumnRenamed("user_a", "user_id")).selectExpr(
-        "user_id AS user_a", "user_b AS user_id", "friends AS friends_a", "friend_count AS count_a",
-        "block AS block_a", "blocks AS blocks_a",
+        "user_id AS user_a",
+        "user_b AS user_id",
+        "friends AS friends_a",
+        "friend_count AS count_a",
+        "block AS block_a",
+        "blocks AS blocks_a",
     )
     nesting = F.least("blocks", "blocks_a")
     mutual = F.sum(F.size(F.array_intersect("friends", "friends_a")))
+    of_either = F.max(F.col("count_a") + F.col("friend_count")) - mutual
     return (
         network.with_friends(first)
         .filter(F.col("block") % nesting == F.col("block_a") % nesting)
         .groupBy("user_a", F.col("user_id").alias("user_b"))
-        .agg(mutual.alias("mutual_friends"), (mutual / (F.max(F.expr("count_a + friend_count")) - mutual)).alias("similarity"))
+        .agg(mutual.alias("mutual_friends"), (mutual / of_either).alias("similarity"))
         .filter(F.col("similarity") >= threshold)
     )
 

@@ -57,11 +57,12 @@ def _closed_edges(network: Network) -> DataFrame:
     heard = network.send(
         network.users.select("user_id"), F.col("user_id").alias("first"), F.col("friend_count").alias("degree")
     )
+    edge = F.struct(F.col("user_id").alias("second"), (F.col("degree") + F.col("friend_count")).alias("degrees"))
     upward = materialize(
         heard.join(network.users, "user_id")
-        .filter(F.struct("degree", "first") < F.struct(F.col("friend_count").alias("degree"), F.col("user_id").alias("first")))
+        .filter("degree < friend_count OR (degree = friend_count AND first < user_id)")
         .groupBy("first")
-        .agg(F.collect_list(F.struct(F.col("user_id").alias("second"), (F.col("degree") + F.col("friend_count")).alias("degrees"))).alias("edges"))
+        .agg(F.collect_list(edge).alias("edges"))
     )
     above = F.col("edges.second")
     work = upward.agg(F.sum(F.pow(F.size("edges"), 2))).first()[0] or 0

@@ -62,6 +62,25 @@ def campaign_progress(records: DataFrame) -> DataFrame:
     )
 
 
+def warm_up_effect(runs: DataFrame) -> DataFrame:
+    """Per method, how its first iteration on a dataset compares with the later ones of that campaign.
+
+    Only the ``series`` with both kinds of run count, each weighing the same, so that the mix of
+    datasets cannot pass for a cold start. ``slower_first`` counts those whose first mean is above
+    the later one by more than a nanosecond.
+    """
+    time, iteration = F.col(SECONDS), F.col("iteration")
+    series = timed(runs).groupBy("campaign_id", *BY_DATASET_AND_METHOD).agg(
+        F.avg(F.when(iteration == 1, time)).alias("first"), F.avg(F.when(iteration > 1, time)).alias("later")
+    )
+    return series.dropna(subset=["first", "later"]).groupBy("method").agg(
+        F.count("*").alias("series"),
+        F.avg("first").alias("first_seconds"),
+        F.avg("later").alias("later_seconds"),
+        F.count_if(F.col("first") - F.col("later") > 1e-9).alias("slower_first"),
+    )
+
+
 def daily_statistics(runs: DataFrame) -> DataFrame:
     """Per ``run_date`` and method: runs, failures and timing. Works on a stream too."""
     time = F.when(is_timed(), F.col(SECONDS))

@@ -24,6 +24,11 @@ def mutual_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.mutual_counts(load_lists(spark, data_dir))
 
 
+def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair who share a friend but are not friends yet."""
+    return pairs.candidate_pairs(load_lists(spark, data_dir))
+
+
 def shard_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs and bytes that each export shard would hold."""
     return pairs.shard_sizes(pairs.candidate_pairs(load_lists(spark, data_dir)))

@@ -20,6 +20,8 @@ MUTUAL_COUNTS = f"""{_SCORED}
 SELECT user_a, user_b, mutual_count, linked.user_a IS NOT NULL AS already_friends
 FROM counted LEFT JOIN linked USING (user_a, user_b)"""
 
+CANDIDATE_PAIRS = f"{_SCORED} SELECT * FROM pairs"
+
 SHARD_SIZES = f"""{_SCORED},
 lines AS (SELECT {PAIR_KEY} AS pair_key, {SHARD} AS shard, pair_key || chr(9) || mutual_count || chr(10) AS line
           FROM pairs)

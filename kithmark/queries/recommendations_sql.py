@@ -45,6 +45,13 @@ SELECT x.candidate_id, count(*) AS shown_to, count(*) FILTER (x.slot = 1) AS sho
 FROM ranked x LEFT JOIN ranked y ON x.user_id = y.candidate_id AND x.candidate_id = y.user_id
 WHERE x.user_id <> x.candidate_id GROUP BY x.candidate_id"""
 
+TIE_CUTS = f"""{_SCORED},
+unshown AS (
+    SELECT user_id, max(mutual_count) AS mutual_count FROM scored ANTI JOIN ranked USING (user_id, candidate_id)
+    GROUP BY user_id)
+SELECT user_id, mutual_count, count(*) AS tied_slots
+FROM ranked JOIN unshown USING (user_id, mutual_count) GROUP BY ALL"""
+
 HIT_RATE = f"""{_SCORED},
 later AS (SELECT user_id, unnest(friends) AS candidate_id FROM friend_list_updates),
 fresh AS (

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kithmark.jobs import run_reports, training, upkeep
+from kithmark.models import run_time
 from kithmark.operators.runs import bootstrap, campaigns, comparisons, logs, statistics
 from kithmark.plans.scratch import scratch_path
 from kithmark.sources.tables import load_table, table_path
@@ -53,6 +54,11 @@ def method_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.averages(_runs(spark, data_dir))
 
 
+def method_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each method's mean, median, deviation and extremes over the stored records."""
+    return statistics.summarize(_runs(spark, data_dir))
+
+
 def run_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each method's quartiles, whiskers and outlier count."""
     return statistics.distribution(_runs(spark, data_dir))
@@ -103,12 +109,28 @@ def run_slowdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.slowdowns(_runs(spark, data_dir))
 
 
+def warm_up_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each method's first iteration on a dataset is slower than its later ones."""
+    return campaigns.warm_up_effect(_runs(spark, data_dir))
+
+
 def run_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each method's start-up overhead and cost per MiB."""
     runs, catalog = table_path(data_dir, "run_records"), table_path(data_dir, "dataset_catalog")
     return training.train_time_model(spark, runs, catalog, scratch_path(spark))
 
 
+def method_break_even(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The input size from which each method overtakes the one that starts fastest."""
+    return run_time.break_even(run_time_model(spark, data_dir))
+
+
+def campaign_time_remaining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the missing runs of each unfinished campaign should take."""
+    catalog = load_table(spark, data_dir, "dataset_catalog")
+    return run_time.time_remaining(run_time_model(spark, data_dir), missing_runs(spark, data_dir), catalog)
+
+
 def run_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run with its learned chance of failing."""
     runs, catalog = table_path(data_dir, "run_records"), table_path(data_dir, "dataset_catalog")

@@ -70,6 +70,8 @@ SELECT count(*) AS total, count(*) FILTER (success) AS successful, total - succe
 METHOD_AVERAGES = f"""WITH {TIMED_RUNS}
 SELECT method, count(*) AS runs, avg(seconds) AS mean_seconds FROM timed GROUP BY method"""
 
+STORED_RUN_SUMMARY = f"WITH {TIMED_RUNS} SELECT method, {_TIMING} FROM timed GROUP BY method"
+
 DISTRIBUTION = f"""WITH {TIMED_RUNS},
 boxes AS (
     SELECT method, quantile_cont(seconds, 0.25) AS q1, median(seconds) AS median, quantile_cont(seconds, 0.75) AS q3,
@@ -130,9 +132,32 @@ compared AS (
 SELECT run_id, dataset, method, baseline_seconds, seconds / baseline_seconds AS slowdown
 FROM compared WHERE history = 10 AND baseline_seconds > 0 AND round(slowdown, 6) > 1.5"""
 
+WARM_UP_EFFECT = f"""WITH {TIMED_RUNS},
+firsts AS (SELECT campaign_id, dataset, method, avg(seconds) AS cold FROM timed WHERE iteration = 1 GROUP BY ALL),
+laters AS (SELECT campaign_id, dataset, method, avg(seconds) AS warm FROM timed WHERE iteration > 1 GROUP BY ALL)
+SELECT method, count(*) AS series, avg(cold) AS first_seconds, avg(warm) AS later_seconds,
+       count(*) FILTER (cold - warm > 1e-9) AS slower_first
+FROM firsts JOIN laters USING (campaign_id, dataset, method) GROUP BY method"""
+
 TIME_LINES = f"""WITH {TIMED_RUNS}
 SELECT method, count(*) AS runs, regr_intercept(seconds, mib) AS overhead_seconds,
        regr_slope(seconds, mib) AS seconds_per_mib,
        CASE WHEN count(DISTINCT seconds) > 1 THEN regr_r2(seconds, mib) END AS r_squared
 FROM timed JOIN (SELECT dataset, size_bytes / 1048576 AS mib FROM dataset_catalog) USING (dataset)
 WHERE mib IS NOT NULL GROUP BY method HAVING count(DISTINCT mib) > 1"""
+
+BREAK_EVEN_SIZES = f"""WITH lines AS MATERIALIZED ({TIME_LINES}),
+quickest AS (SELECT * FROM lines ORDER BY overhead_seconds, seconds_per_mib, method LIMIT 1)
+SELECT l.method, q.method AS baseline,
+       CASE WHEN l.seconds_per_mib < q.seconds_per_mib
+            THEN (l.overhead_seconds - q.overhead_seconds) / (q.seconds_per_mib - l.seconds_per_mib)
+       END AS break_even_mib
+FROM lines l JOIN quickest q ON l.method <> q.method"""
+
+TIME_REMAINING = f"""WITH lines AS ({TIME_LINES}), missing AS ({MISSING_RUNS}),
+predicted AS (
+    SELECT campaign_id, overhead_seconds + seconds_per_mib * size_bytes / 1048576 AS seconds
+    FROM missing LEFT JOIN dataset_catalog USING (dataset) LEFT JOIN lines USING (method))
+SELECT campaign_id, count(*) AS missing_runs, count(*) - count(seconds) AS unpredicted_runs,
+       coalesce(sum(seconds) FILTER (seconds > 0), 0) AS remaining_seconds
+FROM predicted GROUP BY campaign_id"""

@@ -1,6 +1,7 @@
 """A Spark session for the command line."""
 
-from pyspark import SparkConf
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 # Applied only where spark-submit or spark-defaults.conf has not set them.
@@ -10,11 +11,17 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# Fixed once Spark has started: no web server, and no call-site capture for every column expression.
+AT_START = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
+
+def build_session(app_name: str = "kithmark", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The active session, or a new one on the cluster that the Spark configuration names.
 
-def build_session(app_name: str = "kithmark") -> SparkSession:
-    """The active session, or a new one on the cluster that the Spark configuration names."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
-    configured: SparkConf = spark.sparkContext.getConf()
+    ``settings`` take precedence over everything else.
+    """
+    spark = SparkSession.builder.appName(app_name).config(map={**AT_START, **(settings or {})}).getOrCreate()
+    configured = spark.sparkContext.getConf()
     for name, value in DEFAULTS.items():
         if not configured.contains(name):
             spark.conf.set(name, value)

@@ -39,7 +39,8 @@ class LatestCountStore:
         return self.table.read()
 
     def _with_lasting_ids(self, lines: DataFrame) -> DataFrame:
-        given = materialize(lines.groupBy("file_name").agg(F.min("line_id").alias("start"), F.count("*").alias("lines")))
+        by_file = lines.groupBy("file_name")
+        given = materialize(by_file.agg(F.min("line_id").alias("start"), F.count("*").alias("lines")))
         known = self.files.read()
         used = F.coalesce(known.agg(F.sum("lines")).scalar(), F.lit(0))
         new = running_total(given.join(known, "file_name", "left_anti"), F.col("lines"), ["start"])

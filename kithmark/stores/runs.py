@@ -24,7 +24,8 @@ class RunLedger:
             records = materialize(records)
             # Ids rise over time, so their range lets the scan skip most of the stored files.
             first, last = records.agg(F.min("run_id"), F.max("run_id")).first()
-            records = records.join(self.table.read().filter(F.col("run_id").between(first, last)), "run_id", "left_anti")
+            stored = self.table.read().filter(F.col("run_id").between(first, last))
+            records = records.join(stored, "run_id", "left_anti")
         self.table.commit(records, version)
 
 
@@ -39,7 +40,7 @@ class CurrentResultStore:
     def upsert(self, records: DataFrame) -> None:
         """Apply records in any order. Applying some of them again changes nothing."""
         self.ledger.append(records)
-        self.table.follow(self.ledger.table, lambda new: campaigns.current_attempts(new.withColumn("attempts", F.lit(1))))
+        self.table.follow(self.ledger.table, self._attempts)
 
     def read(self) -> DataFrame:
         """The current attempts. An unknown outcome is a failure, and a time that is not finite is null."""
@@ -48,6 +49,10 @@ class CurrentResultStore:
             *campaigns.PLANNED_RUN, "run_id", time.alias(SECONDS), succeeded().alias("success"), "attempts"
         )
 
+    @staticmethod
+    def _attempts(records: DataFrame) -> DataFrame:
+        return campaigns.current_attempts(records.withColumn("attempts", F.lit(1)))
+
 
 class CampaignProgressStore:
     """Each campaign's runs by outcome, and its time spent."""

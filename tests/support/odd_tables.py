@@ -115,7 +115,14 @@ _TEXTS = {
 }
 CORPUS_LINES = [(n, *row) for n, row in enumerate((name, text) for name, texts in _TEXTS.items() for text in texts)]
 
-DOCUMENTS = [(1, "a b\na\n", "web"), (2, "a b\na\n", "web"), (3, "a", None), (4, "a\xa0c", ""), (5, None, "x"), (6, "b", "Web")]
+DOCUMENTS = [
+    (1, "a b\na\n", "web"),
+    (2, "a b\na\n", "web"),
+    (3, "a", None),
+    (4, "a\xa0c", ""),
+    (5, None, "x"),
+    (6, "b", "Web"),
+]
 
 _OUTPUTS = [
     (0, "x\nEXECUTION_TIME: 1.5\ndone"),
@@ -169,7 +176,8 @@ _BODIES = [
     *[json.dumps([_RECORD, {**_RECORD, "execution_time_seconds": 3}], indent=2)] * 2,
     json.dumps([{**_RECORD, "method": 5, "iteration": 1.0}, {**_RECORD, "dataset": {"a": 1}, "iteration": 2**31}]),
     json.dumps([{**_RECORD, "execution_time_seconds": "2", "success": "true"}, {}, {"Method": "x", "note": [1]}]),
-    ' [{"method": "a", "method": "b", "success": true, "execution_time_seconds": 2e0, "dataset": "x", "dataset": null}]\n',
+    ' [{"method": "a", "method": "b", "success": true, "execution_time_seconds": 2e0,'
+    ' "dataset": "x", "dataset": null}]\n',
     json.dumps([{**_RECORD, "method": "\xe9\"q", "success": False}, {**_RECORD, "method": "\xe9\"q", "iteration": -3}]),
     *("[]", "", None, "null", "5", json.dumps(_RECORD), json.dumps([_RECORD])[:-9], json.dumps([_RECORD]) + " junk"),
     *(json.dumps([_RECORD, item]) for item in (None, 1, "", [_RECORD])),

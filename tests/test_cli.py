@@ -13,7 +13,7 @@ from tests.support.tables import read_parts, write_text
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
 
 
 def commands() -> dict[str, argparse.ArgumentParser]:
@@ -48,6 +48,13 @@ def test_wrong_arguments_are_an_error(arguments):
     assert stop.value.code == 2
 
 
+def test_settings_reach_the_session(spark, monkeypatch, tmp_path):
+    given = {}
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: given.update(settings) or spark)
+    cli.main(["--conf", "spark.checkpoint.dir=/shared/a=b", "recommend", str(tmp_path / "in"), str(tmp_path / "out")])
+    assert given == {"spark.checkpoint.dir": "/shared/a=b"}
+
+
 def test_a_missing_input_is_an_error(capsys, tmp_path):
     assert cli.main(["recommend", str(tmp_path / "missing"), str(tmp_path / "out")]) == 1
     printed = capsys.readouterr()

@@ -37,13 +37,15 @@ def test_recommendations_are_in_id_order_and_replace_earlier_ones(spark, as_on_a
 
 
 def test_irregular_lines(spark, tmp_path, out):
-    source = write_text(tmp_path / "odd.txt", "1\t2, 3,,3\r\n\n4\t5\t6\n7\t\n11\t11,12\n20\t21,22\n21\t22\n30\t31\n30\t32")
+    text = "1\t2, 3,,3\r\n\n4\t5\t6\n7\t\n11\t11,12\n20\t21,22\n21\t22\n30\t31\n30\t32"
+    source = write_text(tmp_path / "odd.txt", text)
     found = dict(recommendations.recommend_friends(spark, source, out).collect())
     assert found == dict.fromkeys([1, 4, 7, 11, 12, 20, 21, 22, 30, 31, 32], []) | {2: [3], 3: [2, 3]}
 
 
 def test_ids_may_be_any_text(spark, tmp_path, out):
-    recommendations.recommend_friends(spark, write_text(tmp_path / "names.txt", "A\tB, C c ,D\n"), out, id_type="string")
+    source = write_text(tmp_path / "names.txt", "A\tB, C c ,D\n")
+    recommendations.recommend_friends(spark, source, out, id_type="string")
     assert read_parts(out) == "A\t\nB\tC c,D\nC c\tB,D\nD\tB,C c\n"
 
 
@@ -117,7 +119,8 @@ def test_ingest_and_validation_set_faulty_lines_aside(spark, tmp_path, out):
     assert_same_rows(spark.read.parquet(f"{out}/quarantine.parquet"), [(1, f"file:{source}", "user\tfriends")])
     graph_tables.validate_lines(spark, {"adjacency": source}, f"{out}-faults")
     faults = spark.read.parquet(f"{out}-faults").select("source_table", "line_id", "status", "line")
-    assert_same_rows(faults, [("adjacency_lines", 1, "bad_key", "user\tfriends"), ("adjacency_lines", 3, "bad_item", "01\t2,x,2")])
+    expected = [("adjacency_lines", 1, "bad_key", "user\tfriends"), ("adjacency_lines", 3, "bad_item", "01\t2,x,2")]
+    assert_same_rows(faults, expected)
 
 
 def test_repaired_files_read_back_and_need_no_further_repair(spark, tmp_path, out):

@@ -39,7 +39,8 @@ def test_the_link_model_ranks_held_out_pairs_at_least_as_well_as_the_count(spark
     labels = [row.accepted for row in held_out]
     expected = {name: auc([row[name] for row in held_out], labels) for name in ("probability", "mutual_count")}
     assert expected["probability"] >= expected["mutual_count"] - 0.01
-    assert np.mean([row.probability for row in held_out]) == pytest.approx(np.mean([row.accepted for row in trained]), rel=0.3)
+    acceptance = np.mean([row.accepted for row in trained])
+    assert np.mean([row.probability for row in held_out]) == pytest.approx(acceptance, rel=0.3)
     quality = json.loads((tmp_path / "links" / "quality.json").read_text())
     assert {row["predictor"]: row["auc"] for row in quality} == pytest.approx(expected)
 
@@ -68,19 +69,22 @@ def test_the_failure_model_is_no_worse_than_smoothed_rates(spark, tmp_path, medi
 
     planned = spark.createDataFrame([("unlisted", "legacy"), ("unlisted", "unseen")], "dataset string, method string")
     features = run_failure.with_features(planned, load_table(spark, medium_dir, "dataset_catalog"))
-    chances = dict(run_failure.score(PipelineModel.load(str(tmp_path / "model")), features).select("method", "probability").collect())
+    scored = run_failure.score(PipelineModel.load(str(tmp_path / "model")), features)
+    chances = dict(scored.select("method", "probability").collect())
     assert 0 < chances["unseen"] < chances["legacy"] < 1
 
 
 def test_held_out_outcomes_do_not_influence_the_failure_model(spark, tmp_path, odd_dir):
-    examples = run_failure.labelled_examples(load_table(spark, odd_dir, "run_records"), load_table(spark, odd_dir, "dataset_catalog"))
+    runs, catalog = load_table(spark, odd_dir, "run_records"), load_table(spark, odd_dir, "dataset_catalog")
+    examples = run_failure.labelled_examples(runs, catalog)
     flipped = examples.withColumn("failed", examples.failed != examples.held_out)
     first, second = (run_failure.train(rows, str(tmp_path / "model")).stages[-1] for rows in (examples, flipped))
     assert first.coefficients.toArray() == pytest.approx(second.coefficients.toArray(), abs=1e-6)
 
 
 def test_the_time_model_recovers_a_line(spark):
-    runs = spark.createDataFrame([("a", "m", 12.0, True), ("b", "m", 16.0, True)], "dataset string, method string, execution_time_seconds double, success boolean")
+    schema = "dataset string, method string, execution_time_seconds double, success boolean"
+    runs = spark.createDataFrame([("a", "m", 12.0, True), ("b", "m", 16.0, True)], schema)
     catalog = spark.createDataFrame([("a", 2**20), ("b", 3 * 2**20)], "dataset string, size_bytes bigint")
     planned = spark.createDataFrame([("m", 10 * 2**20), ("other", 1)], "method string, size_bytes bigint")
     predicted = run_time.predict(run_time.fit(runs, catalog), planned)
@@ -89,12 +93,14 @@ def test_the_time_model_recovers_a_line(spark):
 
 def test_vectors_find_hidden_friendships(spark):
     draw = random.Random(6)
-    pairs = [pair for start in range(0, 480, 12) for pair in combinations(range(start, start + 12), 2) if draw.random() < 0.6]
+    circles = [range(start, start + 12) for start in range(0, 480, 12)]
+    pairs = [pair for circle in circles for pair in combinations(circle, 2) if draw.random() < 0.6]
     hidden = set(draw.sample(pairs, 150))
     rows = [(a, [b]) for a, b in [*(set(pairs) - hidden), *(draw.sample(range(480), 2) for _ in range(200))]]
     lists, graph = lists_frame(spark, rows), brute_force.friends_of(rows)
     vectors = embeddings.user_vectors(Network.from_lists(lists))
-    found = {(row.user_id, row.candidate_id) for row in embeddings.closest_strangers(vectors, lists, bucket_size=32).collect()}
+    strangers = embeddings.closest_strangers(vectors, lists, bucket_size=32)
+    found = {(row.user_id, row.candidate_id) for row in strangers.collect()}
     assert len(found & hidden) >= 0.85 * len(hidden)
     assert any(not graph[user] & graph[candidate] for user, candidate in found)
 
@@ -109,5 +115,6 @@ def test_vectors_find_hidden_friendships(spark):
 
 def test_latent_recommendations_are_ten_strangers_for_every_connected_user(spark, odd_dir):
     graph, rows = brute_force.friends_of(FRIEND_LISTS), queries.latent_recommendations(spark, odd_dir).collect()
-    assert_same_rows([row[:2] for row in rows], [(user, slot) for user in graph if graph[user] for slot in range(1, 11)])
+    slots = [(user, slot) for user in graph if graph[user] for slot in range(1, 11)]
+    assert_same_rows([row[:2] for row in rows], slots)
     assert all(row.candidate_id not in graph[row.user_id] | {row.user_id} for row in rows)

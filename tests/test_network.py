@@ -14,7 +14,8 @@ from tests.support.comparing import assert_matches_sql, assert_same_rows
 from tests.support.odd_tables import FRIEND_LISTS
 from tests.support.tables import lists_frame, read_rows, write_tables
 
-ROWS = [*FRIEND_LISTS, *((owner + 1000, [f + 1000 for f in friends or []]) for owner, friends in brute_force.random_lists(3))]
+ROWS = list(FRIEND_LISTS)
+ROWS += [(owner + 1000, [f + 1000 for f in friends or []]) for owner, friends in brute_force.random_lists(3)]
 ROWS += [(owner, [owner + 500, *range(1010, 1040)]) for owner in (2000, 2001)] + [(2002, [2003] * 40)]
 GRAPH = brute_force.friends_of(ROWS)
 
@@ -33,7 +34,8 @@ def data_dir(tmp_path_factory):
 
 def test_blocks_hold_every_friend_once(network):
     assert_same_rows(network.users, [(user, len(friends)) for user, friends in GRAPH.items()])
-    assert_same_rows(network.adjacency.selectExpr("user_id", "explode(friends)"), [(u, f) for u in GRAPH for f in GRAPH[u]])
+    edges = [(user, friend) for user in GRAPH for friend in GRAPH[user]]
+    assert_same_rows(network.adjacency.selectExpr("user_id", "explode(friends)"), edges)
 
 
 ANALYSES = {
@@ -42,7 +44,10 @@ ANALYSES = {
     "pagerank": (influence.pagerank, network_sql.PAGERANK),
     "walks": (lambda net: influence.random_walk_candidates(net, [924, 9019, 9020]), network_sql.RANDOM_WALK_CANDIDATES),
     "communities": (cohesion.communities, network_sql.COMMUNITIES),
-    "separation": (lambda net: distances.distances_from(net, distances.best_connected_user(net)), network_sql.SEPARATION),
+    "separation": (
+        lambda net: distances.distances_from(net, distances.best_connected_user(net)),
+        network_sql.SEPARATION,
+    ),
     "similar users": (similarity.similar_users, network_sql.SIMILAR_USERS),
 }
 
@@ -78,7 +83,10 @@ def test_other_similarity_thresholds_miss_no_pair(network):
 
 def test_reach_is_close_to_the_true_number(spark, network, medium_dir):
     generated = brute_force.friends_of(read_rows(medium_dir, "friend_lists"))
-    cases = [(GRAPH, similarity.second_degree_reach(network)), (generated, queries.approx_second_degree_reach(spark, medium_dir))]
+    cases = [
+        (GRAPH, similarity.second_degree_reach(network)),
+        (generated, queries.approx_second_degree_reach(spark, medium_dir)),
+    ]
     for graph, result in cases:
         rows = result.collect()
         assert len(rows) == len(graph)

@@ -78,9 +78,10 @@ def test_any_graph_gives_the_brute_force_lists(spark, rows):
 
 
 def test_a_list_of_a_hundred_thousand_is_not_expanded(spark):
-    everyone = spark.range(1).select(F.lit(0).cast("bigint").alias("user_id"), F.expr("sequence(1L, 100000L) AS friends"))
+    everyone = spark.range(1).selectExpr("0L AS user_id", "sequence(1L, 100000L) AS friends")
     result = top_candidates(everyone.union(lists_frame(spark, [(-1, [70_000, 99_999]), (2, [70_000])])), k=3)
-    found = result.agg(F.count("*"), F.collect_list(F.when(F.col("user_id") == 70_000, F.struct(*result.columns)))).first()
+    one_user = F.collect_list(F.when(F.col("user_id") == 70_000, F.struct(*result.columns)))
+    found = result.agg(F.count("*"), one_user).first()
     assert found[0] == 300_000
     assert_same_rows(found[1], [(70_000, 1, 99_999, 2), (70_000, 2, 1, 1), (70_000, 3, 3, 1)])
 

@@ -19,7 +19,7 @@ from tests.support.tables import read_parts, read_rows, write_text
 
 TIMES = {("d1", "m1"): [1, 2, 3], ("d2", "m1"): [4, 5, 45], ("d1", "m2"): [2, 2, None], ("d3", "m1"): [None]}
 RECORDS = [
-    {"dataset": dataset, "method": method, "iteration": n, "execution_time_seconds": float(time or 0), "success": bool(time)}
+    dict(dataset=dataset, method=method, iteration=n, execution_time_seconds=float(time or 0), success=bool(time))
     for (dataset, method), times in TIMES.items()
     for n, time in enumerate(times, start=1)
 ]
@@ -80,9 +80,11 @@ def test_the_benchmark_report_writes_every_part(spark, tmp_path, odd_dir):
     assert len(json_lines(tmp_path / "records")) == 16
     assert list(json.loads((tmp_path / "summary.json").read_text())) == ["Spark", "linux", "spark"]
     assert [row["method"] for row in json_lines(tmp_path / "methods")] == ["Spark", "legacy", "linux", "spark"]
-    assert [list(row.values()) for row in json_lines(tmp_path / "dataset_means")] == [["d0", 1, 0, 3.75, 2], ["d1", 2, 0, 0, -5]]
+    means = [list(row.values()) for row in json_lines(tmp_path / "dataset_means")]
+    assert means == [["d0", 1, 0, 3.75, 2], ["d1", 2, 0, 0, -5]]
     assert [row["outliers"] for row in json_lines(tmp_path / "distribution")] == [0, 0, 0]
-    assert [row["line_no"] for row in json_lines(tmp_path / "failure_excerpts") if row["run_id"] == 9] == [*range(1, 11)]
+    excerpts = json_lines(tmp_path / "failure_excerpts")
+    assert [row["line_no"] for row in excerpts if row["run_id"] == 9] == [*range(1, 11)]
 
 
 def test_slowdowns_look_back_across_blocks(spark, as_on_a_cluster, odd_dir):
@@ -117,7 +119,9 @@ def test_intervals_agree_with_plain_resampling(spark, request, tables):
 
 
 def test_the_interval_of_a_large_group_is_the_normal_one(spark):
-    runs = spark.range(200_000).selectExpr("'m' AS method", "true AS success", "double(id % 1000) AS execution_time_seconds")
+    columns = ["'m' AS method", "true AS success", "double(id % 1000) AS execution_time_seconds"]
+    runs = spark.range(200_000).selectExpr(*columns)
     row = bootstrap.mean_intervals(runs, by=["method"]).first()
     error = np.arange(1000).std() / 200_000**0.5
-    assert [row.low_seconds, row.high_seconds] == pytest.approx([499.5 - 1.96 * error, 499.5 + 1.96 * error], abs=error / 10)
+    expected = [499.5 - 1.96 * error, 499.5 + 1.96 * error]
+    assert [row.low_seconds, row.high_seconds] == pytest.approx(expected, abs=error / 10)

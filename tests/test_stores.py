@@ -82,7 +82,8 @@ def test_refreshing_equals_a_full_computation_even_after_a_stop(spark, monkeypat
     resumed = RecommendationStore(spark, store)
     for updates in (FRIEND_LIST_UPDATES[6:], FRIEND_LIST_UPDATES):
         resumed.apply(frame(spark, "friend_list_updates", updates))
-    assert_same_rows(resumed.read(), brute_force.recommendations(brute_force.updated(FRIEND_LISTS, FRIEND_LIST_UPDATES)))
+    updated = brute_force.updated(FRIEND_LISTS, FRIEND_LIST_UPDATES)
+    assert_same_rows(resumed.read(), brute_force.recommendations(updated))
     assert resumed.table.changes(resumed.table.version()).count() == 0
 
 
