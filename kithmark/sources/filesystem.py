@@ -35,15 +35,10 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the files and folders directly inside a folder; none if it is missing."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    # One call for all paths: a call for each would take minutes on a folder of many parts.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
-    joined = spark._jvm.org.apache.hadoop.util.StringUtils.join("\0", spark._jvm.java.util.Arrays.asList(paths))
-    return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many paths a glob pattern stands for, without fetching each of them."""
+    system, location = _locate(spark, pattern)
+    return len(system.globStatus(location) or [])
 
 
 def files_below(spark: SparkSession, pattern: str) -> list[str]:

@@ -1,14 +1,12 @@
 """Writers that replace a job's earlier output, and nothing else."""
 
-import re
-
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from kithmark.sources import filesystem
 
 # What Spark puts into an output folder: parts, partition folders, markers and their checksums.
-_WRITTEN_BY_SPARK = re.compile(r"\.?(part-.*|shard=\d+|_SUCCESS.*|_temporary|spark-staging-.*)")
-_WRITTEN_FOR_MODELS = re.compile("metadata|stages")
+_WRITTEN_BY_SPARK = "{part-*,shard=*,_SUCCESS,_temporary,.*.crc,.spark-staging-*}"
+_WRITTEN_FOR_MODELS = "{metadata,stages}"
 
 
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
@@ -29,9 +27,9 @@ def check_model_path(spark: SparkSession, path: str) -> None:
     _check_holds_only(spark, path, _WRITTEN_FOR_MODELS)
 
 
-def _check_holds_only(spark: SparkSession, path: str, expected: re.Pattern) -> None:
+def _check_holds_only(spark: SparkSession, path: str, expected: str) -> None:
     if filesystem.is_file(spark, path):
         raise FileExistsError(f"refusing to replace {path}: it is a file, not an output folder")
-    for name in filesystem.names_in(spark, path):
-        if not expected.fullmatch(name):
-            raise FileExistsError(f"refusing to replace {path}: it holds {name}, which is no earlier output")
+    folder = filesystem.escape_glob(path)
+    if filesystem.count_matches(spark, f"{folder}/*") > filesystem.count_matches(spark, f"{folder}/{expected}"):
+        raise FileExistsError(f"refusing to replace {path}: it holds files that are no earlier output")

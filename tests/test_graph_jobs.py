@@ -49,6 +49,14 @@ def test_ids_may_be_any_text(spark, tmp_path, out):
     assert read_parts(out) == "A\t\nB\tC c,D\nC c\tB,D\nD\tB,C c\n"
 
 
+def test_a_job_replaces_nothing_but_earlier_output(spark, graph, out):
+    notes = write_text(Path(out, "notes.txt"), "kept")
+    for target in (out, notes):
+        with pytest.raises(FileExistsError, match="refusing to replace"):
+            pair_files.export_pair_evidence(spark, graph, target)
+    assert Path(notes).read_text() == "kept"
+
+
 def test_a_job_refuses_missing_input_and_output_that_would_replace_it(spark, graph, out):
     with pytest.raises(FileNotFoundError):
         recommendations.recommend_friends(spark, f"{graph}.missing", out)

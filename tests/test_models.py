@@ -6,11 +6,12 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 
 from kithmark.jobs import training
-from kithmark.models import embeddings, logistic, run_failure, run_time
+from kithmark.models import embeddings, logistic, packed, run_failure, run_time
 from kithmark.operators.network.graph import Network
 from kithmark.queries import recommendations as queries
 from kithmark.sources.tables import load_table, table_path
@@ -91,15 +92,39 @@ def test_the_time_model_recovers_a_line(spark):
     assert_same_rows(predicted.drop("size_bytes"), [("m", 30.0), ("other", None)])
 
 
+def test_a_slow_starter_breaks_even_only_with_a_lower_cost_per_mib(spark):
+    lines = [("shell", 1.0, 0.5), ("cluster", 31.0, 0.2), ("worse", 2.0, 0.5)]
+    coefficients = spark.createDataFrame(lines, "method string, overhead_seconds double, seconds_per_mib double")
+    assert_same_rows(run_time.break_even(coefficients), [("cluster", "shell", 100.0), ("worse", "shell", None)])
+
+
+def test_packed_points_are_summed_across_batches(spark):
+    points = np.random.default_rng(2).standard_normal((12_000, packed.DIMENSIONS)).astype(np.float32)
+    table = pa.table({"user_id": np.arange(12_000) % 3, "point": packed.pack(points), "weight": np.full(12_000, 0.5)})
+    sums = packed.sum_within_partitions(spark.createDataFrame(table).repartition(1)).toArrow().combine_chunks()
+    assert sums["user_id"].to_pylist() == [0, 1, 2]
+    expected = np.stack([points[user::3].sum(axis=0) / 2 for user in range(3)])
+    assert packed.unpack(sums["point"].chunk(0)) == pytest.approx(expected, abs=1e-3)
+
+
+def test_blocks_do_not_change_the_vectors(spark):
+    lists = lists_frame(spark, brute_force.random_lists(8))
+    whole, blocked = (
+        np.array([row.vector for row in sorted(embeddings.user_vectors(Network.from_lists(lists, size)).collect())])
+        for size in (10_000, 6)
+    )
+    assert blocked == pytest.approx(whole, abs=1e-5)
+
+
 def test_vectors_find_hidden_friendships(spark):
     draw = random.Random(6)
     circles = [range(start, start + 12) for start in range(0, 480, 12)]
     pairs = [pair for circle in circles for pair in combinations(circle, 2) if draw.random() < 0.6]
     hidden = set(draw.sample(pairs, 150))
     rows = [(a, [b]) for a, b in [*(set(pairs) - hidden), *(draw.sample(range(480), 2) for _ in range(200))]]
-    lists, graph = lists_frame(spark, rows), brute_force.friends_of(rows)
-    vectors = embeddings.user_vectors(Network.from_lists(lists))
-    strangers = embeddings.closest_strangers(vectors, lists, bucket_size=32)
+    network, graph = Network.from_lists(lists_frame(spark, rows)), brute_force.friends_of(rows)
+    vectors = embeddings.user_vectors(network)
+    strangers = embeddings.closest_strangers(vectors, network, bucket_size=32)
     found = {(row.user_id, row.candidate_id) for row in strangers.collect()}
     assert len(found & hidden) >= 0.85 * len(hidden)
     assert any(not graph[user] & graph[candidate] for user, candidate in found)

@@ -85,6 +85,14 @@ def test_saved_results_lie_in_the_checkpoint_folder_until_discarded(spark):
     assert not folder.exists()
 
 
+def test_a_scope_frees_only_what_was_saved_in_it(spark):
+    outside = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        inside = Path(urlparse(scratch.materialize(outside).inputFiles()[0]).path)
+        assert inside.exists()
+    assert not inside.exists() and outside.count() == 3
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

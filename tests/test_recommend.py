@@ -8,8 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kithmark.operators.graph.pairs import candidate_pairs, shard_sizes, wedges, workload_profile
-from kithmark.operators.graph.partners import Limits
+from kithmark.operators.graph.pairs import candidate_pairs, pair_tallies, shard_sizes, wedges, workload_profile
+from kithmark.operators.graph.partners import Deliveries, Limits
 from kithmark.operators.graph.recommend import approximate_candidates, recommend, top_candidates, weighted_candidates
 from tests.support import brute_force
 from tests.support.comparing import assert_same_rows
@@ -36,7 +36,7 @@ def test_a_tie_at_the_last_place_is_cut(spark):
     assert (found[0], found[1], found[13]) == ([], list(range(2, 12)), list(range(1, 11)))
 
 
-@pytest.mark.parametrize("seed, path", enumerate(PATHS))
+@pytest.mark.parametrize("seed, path", list(enumerate(PATHS)))
 def test_top_candidates_are_exact(spark, seed, path):
     rows = brute_force.random_lists(seed)
     result = top_candidates(lists_frame(spark, rows), k=4, limits=PATHS[path])
@@ -48,6 +48,19 @@ def test_long_lists_are_exact_when_every_join_shuffles(spark, as_on_a_cluster):
     assert_same_rows(result, brute_force.top_candidates(FRIEND_LISTS))
 
 
+@pytest.mark.parametrize("copies, apart", [(1, False), (20, True)])
+def test_long_lists_are_treated_apart_only_when_that_pays(spark, copies, apart):
+    rows, limits = [*VALID_GRAPH, *[(0, list(range(1, 12)))] * copies], Limits(long_list=8)
+    lists = lists_frame(spark, rows)
+    assert Deliveries.measure(lists.withColumn("weight", F.lit(1)), None, limits).reach_long_list == apart
+    assert_same_rows(top_candidates(lists, limits=limits), brute_force.top_candidates(rows))
+
+
+def test_the_smallest_ids_are_found_behind_many_repeats(spark):
+    rows = [*[(100, [1, 2])] * 40, (1, [2]), *((owner, [1, *[2] * 9]) for owner in range(50, 60)), (101, [1, 7, 8, 9])]
+    assert_same_rows(top_candidates(lists_frame(spark, rows), k=2), brute_force.top_candidates(rows, k=2))
+
+
 def test_friends_at_the_front_of_a_long_list_leave_no_gaps(spark):
     rows = [(0, list(range(1, 40))), (39, list(range(1, 30))), *((user, [20]) for user in range(1, 19))]
     result = top_candidates(lists_frame(spark, rows), k=3, limits=Limits(long_list=5))
@@ -113,6 +126,15 @@ def test_tiles_hold_every_two_positions_once(spark):
     assert Counter(map(tuple, wedges(lists_frame(spark, rows), tile=4).collect())) == expected
 
 
+@pytest.mark.parametrize("gather_limit", [1_500, 10**6], ids=["popular users apart", "all by sorting"])
+def test_pair_tallies_count_wedges_and_entries(spark, as_on_a_cluster, gather_limit):
+    rows = brute_force.cleaned(brute_force.random_lists(15))
+    mutual = Counter(pair for _, friends in rows for pair in combinations(sorted(friends), 2))
+    listed = Counter(tuple(sorted((owner, friend))) for owner, friends in rows for friend in friends)
+    expected = [(*pair, mutual[pair], listed[pair]) for pair in mutual | listed]
+    assert_same_rows(pair_tallies(lists_frame(spark, rows), gather_limit), expected)
+
+
 def test_profiles_of_a_known_graph(spark):
     lists = lists_frame(spark, VALID_GRAPH)
     assert_same_rows(workload_profile(lists), [(7, 27, 7, 6, 6)])
