@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kithmark.models import logistic
 from kithmark.operators.graph.lists import entries, user_appearances
 from kithmark.operators.graph.recommend import top_candidates
-from kithmark.plans.scratch import materialize
+from kithmark.plans.scratch import materialize, save
 
 FEATURES = ("log_mutual", "log_slot", "log_user_size", "log_candidate_size", "overlap", "is_self")
 
@@ -21,7 +21,8 @@ def candidate_features(lists: DataFrame) -> DataFrame:
     Counts are rounded on a logarithmic scale. That leaves few different examples in a graph of any
     size, so that training passes over their counts rather than over all recommendations.
     """
-    sizes = materialize(user_appearances(lists).select("user_id", _rounded(F.col("entries_in"), steps_per_doubling=2)))
+    size = _rounded(F.col("entries_in"), steps_per_doubling=2)
+    sizes = save(user_appearances(lists).select("user_id", size.alias("size"))).for_join()
     mutual = _rounded(F.col("mutual_count"), steps_per_doubling=4)
     return (
         top_candidates(lists)

@@ -29,7 +29,8 @@ def recommend(
 ) -> DataFrame:
     """``user_id`` and the array ``recommendations`` for every user; empty if there are none."""
     found = collect_ranked(top_candidates(lists, k, users, limits))
-    return cover_users(all_users(lists) if users is None else users, found)
+    # Spark would size the result by the far smaller input, and might broadcast it.
+    return cover_users(all_users(lists) if users is None else users, found.hint("merge"))
 
 
 def weighted_candidates(lists: DataFrame, k: int = DEFAULT_LENGTH, limits: Limits = Limits()) -> DataFrame:
