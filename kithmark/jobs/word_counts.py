@@ -57,11 +57,11 @@ def count_words(spark: SparkSession, source: Paths, output: str, style: str = "t
 
 
 def count_words_by_dataset(spark: SparkSession, source: Paths, output: str, tokenizer: str = "unicode") -> DataFrame:
-    """Write each file's word counts to one Parquet table, sorted by ``dataset`` and ``word``.
+    """Write each file's word counts to one Parquet table, sorted by ``dataset``.
 
     A filter on the dataset reads only that dataset's row groups. Unlike a folder per dataset, this
     layout suits millions of small datasets, and spreads a very large one over many files.
     """
     filesystem.check_job_paths(spark, source, output)
     counts = word_counts(read_corpus(spark, source), tokenizer, by=["dataset"])
-    return write_table(counts.orderBy("dataset", "word"), output)
+    return write_table(counts.repartitionByRange("dataset", "word").sortWithinPartitions("dataset"), output)

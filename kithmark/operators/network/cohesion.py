@@ -1,12 +1,18 @@
 """Communities and cores: the dense parts of the network."""
 
-from pyspark.sql import DataFrame, Window
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithmark.operators.network.graph import Network
 from kithmark.plans.iteration import iterate
 from kithmark.plans.scratch import materialize, save
 
+_BOUNDING_STEPS = 3
+# A peeling step reads its input twice, so the plan doubles with each one until it is saved.
+_PEELS_PER_SAVE = 3
+
 
 def communities(network: Network, steps: int = 10) -> DataFrame:
     """Each user's ``community_id`` after label propagation, and the ``community_size``.
@@ -28,31 +34,72 @@ def communities(network: Network, steps: int = 10) -> DataFrame:
 def core_numbers(network: Network) -> DataFrame:
     """Each user's ``core_number``: the largest ``k`` of a group in which all have ``k`` friends.
 
-    A user's estimate starts at their friend count and falls to the largest ``h`` such that ``h``
-    friends have an estimate of at least ``h``. When nothing falls any more, the estimates are the
-    core numbers (Lü, Zhou, Zhang and Stanley, 2016).
+    An upper bound starts at a user's friend count and falls a few times to the largest ``h`` such
+    that ``h`` friends have a bound of at least ``h`` (Lü, Zhou, Zhang and Stanley, 2016). Then all
+    levels up to those bounds are peeled side by side. Only users who leave a level send messages,
+    so the long tail of small changes does not pass over all friendships again.
     """
-    start = network.users.filter("friend_count > 0").select("user_id", F.col("friend_count").alias("core"))
-    estimates, previous = start, None
-    while True:
-        lowered = estimates
-        for _ in range(3):
-            lowered = _h_index(network, lowered)
-        compared = lowered.join(estimates.toDF("user_id", "earlier"), "user_id")
-        saved = save(compared, counting=F.col("core") < F.col("earlier"))
-        if previous:
-            previous.discard()
-        estimates, previous = saved.rows.drop("earlier"), saved
-        if not saved.count:
-            break
-    return network.users.join(estimates, "user_id", "left").select(
-        "user_id", "friend_count", F.coalesce("core", F.lit(0)).cast("int").alias("core_number")
+    start = network.users.filter("friend_count > 0").select("user_id", F.col("friend_count").alias("level"))
+    bounds = iterate(start, partial(_h_index, network), _BOUNDING_STEPS)
+    settled = _peel(network, _memberships(network, bounds))
+    cores = settled.groupBy("user_id").agg(F.max("level").cast("int").alias("core_number"))
+    return network.users.join(cores, "user_id", "left").fillna(0, ["core_number"])
+
+
+def _friends_by_level(network: Network, bounds: DataFrame) -> DataFrame:
+    return network.send(bounds, "level").groupBy("user_id", "level").count()
+
+
+def _friends_from_level_up() -> Column:
+    # Different levels cannot exceed the square root of twice the sum of all friend counts, which
+    # bounds the window.
+    return F.sum("count").over(Window.partitionBy("user_id").orderBy(F.desc("level")))
+
+
+def _h_index(network: Network, bounds: DataFrame) -> DataFrame:
+    reached = _friends_by_level(network, bounds).withColumn("level", F.least("level", _friends_from_level_up()))
+    return reached.groupBy("user_id").agg(F.max("level").alias("level"))
+
+
+def _memberships(network: Network, bounds: DataFrame) -> DataFrame:
+    """For each ``level`` up to a user's bound, how many friends they have to ``spare`` there."""
+    own = bounds.selectExpr("user_id", "explode(sequence(1L, level)) AS level", "0L AS count", "true AS is_member")
+    return (
+        own.unionByName(_friends_by_level(network, bounds), allowMissingColumns=True)
+        .withColumn("spare", _friends_from_level_up() - F.col("level"))
+        .filter("is_member")
+        .select("user_id", "level", "spare")
     )
 
 
-def _h_index(network: Network, estimates: DataFrame) -> DataFrame:
-    # Equal estimates are counted first. Different ones cannot exceed the square root of twice the
-    # sum of all friend counts, which bounds the window.
-    counts = network.send(estimates, "core").groupBy("user_id", "core").count()
-    at_least = F.sum("count").over(Window.partitionBy("user_id").orderBy(F.desc("core")))
-    return counts.withColumn("core", F.least("core", at_least)).groupBy("user_id").agg(F.max("core").alias("core"))
+def _peel(network: Network, members: DataFrame) -> DataFrame:
+    """The members who remain when all who lack friends in a level have left it, in turn."""
+    is_leaving = F.col("spare") < 0
+    left_level = F.when(is_leaving, F.col("level"))
+    save_members = partial(save, counting=is_leaving, lowest=F.min(left_level), highest=F.max(left_level))
+    settled, open_levels, saved = [], None, save_members(members)
+    while saved.count:
+        is_open = F.col("level").between(saved.measures["lowest"], saved.measures["highest"])
+        members = saved.rows.filter(is_open)
+        for _ in range(_PEELS_PER_SAVE):
+            members = _without_leavers(network, members)
+        previous, saved = saved, save_members(members)
+        if previous.measures == open_levels:
+            previous.discard()
+        else:
+            settled.append(previous.rows.filter(~is_open))
+        open_levels = previous.measures
+    return reduce(DataFrame.union, settled, saved.rows)
+
+
+def _without_leavers(network: Network, members: DataFrame) -> DataFrame:
+    losses = network.send(members.filter("spare < 0"), "level", F.lit(-1), F.lit(False))
+    return (
+        members.filter("spare >= 0")
+        .selectExpr("*", "true AS is_member")
+        .union(losses)
+        .groupBy("user_id", "level")
+        .agg(F.sum("spare").alias("spare"), F.max("is_member").alias("is_member"))
+        .filter("is_member")
+        .drop("is_member")
+    )

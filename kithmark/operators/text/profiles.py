@@ -47,7 +47,8 @@ def top_words(corpus: DataFrame, k: int = 10) -> DataFrame:
     leaders = materialize(top_per_group(counts, ["dataset"], [F.desc("occurrences"), "word"], k))
     total = F.sum("occurrences")
     in_dataset = counts.groupBy("dataset").agg(total.alias("dataset_total"))
-    in_corpus = counts.groupBy("word").agg(total.alias("word_total")).join(leaders.select("word"), "word", "left_semi")
+    leading = counts.join(leaders.select("word").distinct(), "word", "left_semi")
+    in_corpus = leading.groupBy("word").agg(total.alias("word_total"))
     return (
         leaders.join(in_dataset, "dataset")
         .join(in_corpus, "word")

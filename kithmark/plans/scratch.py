@@ -62,6 +62,7 @@ class Saved:
 
     rows: DataFrame
     count: int
+    measures: dict
     _path: str
 
     def for_join(self) -> DataFrame:
@@ -73,13 +74,17 @@ class Saved:
         filesystem.remove(self.rows.sparkSession, self._path)
 
 
-def save(rows: DataFrame, counting: Column | None = None) -> Saved:
-    """Materialize the rows and, in the same pass, count all of them or those that match."""
+def save(rows: DataFrame, counting: Column | None = None, **measures: Column) -> Saved:
+    """Materialize the rows and, in the same pass, count all of them or those that match.
+
+    Further aggregates over all rows may be named as ``measures``.
+    """
     observation = Observation()
-    counted = F.count_if(F.lit(True) if counting is None else counting).alias("rows")
+    measures["count"] = F.count_if(F.lit(True) if counting is None else counting)
     path = scratch_path(rows.sparkSession)
-    scan = _write_and_scan(rows.observe(observation, counted), path)
-    return Saved(scan, observation.get["rows"], path)
+    scan = _write_and_scan(rows.observe(observation, *(value.alias(name) for name, value in measures.items())), path)
+    found = dict(observation.get)
+    return Saved(scan, found.pop("count"), found, path)
 
 
 def scan_together(results: list[Saved]) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from kithmark.plans.ordering import top_per_group
 from kithmark.sources import filesystem
+from kithmark.sources.outputs import replacing
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
@@ -73,6 +74,10 @@ class StoredTable:
         """The rows of one commit."""
         return self._scan([self._folder(version, _CHANGES)])
 
+    def changes_after(self, version: int) -> DataFrame:
+        """The rows of all later commits."""
+        return self._scan([self._folder(number, _CHANGES) for number in self.versions_after(version)])
+
     def versions_after(self, version: int) -> list[int]:
         """The numbers of all later commits, in order."""
         return [number for number in self._complete(_CHANGES) if number > version]
@@ -112,8 +117,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self._folder(version, kind))
+        folder = self._folder(version, kind)
+        replacing(typed, folder).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
 
 
 class KeyedTable(StoredTable):

@@ -62,7 +62,9 @@ class RecommendationStore:
     def differences_since(self, version: int) -> DataFrame:
         """``old_recommendations`` and ``new_recommendations`` of the users for whom they differ."""
         sides = ("old_recommendations", "new_recommendations")
-        old, new = self.read(version).toDF("user_id", sides[0]), self.read().toDF("user_id", sides[1])
+        touched = self.table.changes_after(version).select("user_id")
+        old = self.table.read(version, matching=touched).toDF("user_id", sides[0])
+        new = self.table.read(matching=touched).toDF("user_id", sides[1])
         both = old.join(new, "user_id", "full").withColumns({side: F.coalesce(side, F.array()) for side in sides})
         return both.filter(F.col(sides[0]) != F.col(sides[1]))
 

@@ -62,6 +62,13 @@ def test_core_numbers_equal_those_of_peeling(network):
     assert_same_rows(cohesion.core_numbers(network), brute_force.core_numbers(GRAPH))
 
 
+def test_a_chain_is_peeled_off_a_clique_link_by_link(spark):
+    rows = [*((a, [b]) for a, b in combinations(range(6), 2)), *((a, [a + 1]) for a in range(5, 20))]
+    rows += [(a, [a + 1, a + 2]) for a in range(100, 112)]
+    result = cohesion.core_numbers(Network.from_lists(lists_frame(spark, rows)))
+    assert_same_rows(result, brute_force.core_numbers(brute_force.friends_of(rows)))
+
+
 def test_backfill_takes_the_nearest_users_in_id_order(network):
     assert_same_rows(distances.backfill(network), brute_force.backfill(GRAPH))
 
