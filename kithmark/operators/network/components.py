@@ -1,69 +1,21 @@
-"""Connected components by randomised contraction."""
+"""The connected groups of users."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithmark.functions.ids import unordered_pair
 from kithmark.operators.graph.lists import all_users, friendships
-from kithmark.plans.scratch import materialize, save
+from kithmark.plans.components import label_components
 
 
 def connected_components(lists: DataFrame) -> DataFrame:
-    """Per user: the smallest id in their component as ``component_id``, and ``component_size``.
-
-    In each step every node joins the node with the smallest hash among itself and its neighbours,
-    and the graph shrinks to the groups so formed (Bögeholz, Brand and Todor, 2020). It shrinks by a
-    constant factor each time, so a long chain takes a logarithmic number of steps.
-    """
-    edges = save(friendships(lists))
-    steps: list[DataFrame] = []
-    while edges.count:
-        leaders = materialize(_leaders(edges.rows, seed=len(steps)))
-        previous, edges = edges, save(_contract(edges.rows, leaders))
-        previous.discard()
-        steps.append(leaders)
-
-    labels = all_users(lists).select(F.col("user_id").alias("node"), F.col("user_id").alias("leader"))
-    if steps:
-        outcome = steps.pop()
-        while steps:
-            outcome = _follow(steps.pop(), outcome)
-        labels = _follow(labels, outcome)
-    labels = materialize(labels)
-    components = labels.groupBy("leader").agg(
-        F.min("node").alias("component_id"), F.count("*").alias("component_size")
-    )
-    return labels.join(materialize(components), "leader").select(
-        F.col("node").alias("user_id"), "component_id", "component_size"
-    )
-
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """The ``leader`` that each ``node`` joins."""
-    first, second = (F.xxhash64(F.lit(seed), end) for end in ("user_a", "user_b"))
+    """Per user: the smallest id in their component as ``component_id``, and ``component_size``."""
+    labels = label_components(friendships(lists)).withColumnRenamed("node", "user_id")
     return (
-        edges.select(
-            F.explode(F.array("user_a", "user_b")).alias("node"),
-            F.when(first <= second, F.col("user_a")).otherwise(F.col("user_b")).alias("leader"),
-            F.least(first, second).alias("draw"),
+        all_users(lists)
+        .join(labels, "user_id", "left")
+        .select(
+            "user_id",
+            F.coalesce("component_id", "user_id").alias("component_id"),
+            F.coalesce("component_size", F.lit(1)).alias("component_size"),
         )
-        .groupBy("node")
-        .agg(F.min_by("leader", "draw").alias("leader"))
     )
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The distinct edges between different groups."""
-    return (
-        edges.join(leaders.toDF("user_a", "leader_a"), "user_a")
-        .join(leaders.toDF("user_b", "leader_b"), "user_b")
-        .filter("leader_a != leader_b")
-        .select(*unordered_pair("leader_a", "leader_b"))
-        .distinct()
-    )
-
-
-def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Each node's leader after the later steps too. A leader who is missing there was finished."""
-    joined = earlier.join(later.toDF("leader", "final"), "leader", "left")
-    return joined.select("node", F.coalesce("final", "leader").alias("leader"))

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
-from kithmark.plans.scratch import materialize, save
+from kithmark.functions.names import column_named, unused_name
+from kithmark.plans.scratch import Saved, materialize, save
 from kithmark.sources import filesystem
 
 ROWS_PER_TASK = 4_000_000
@@ -72,6 +74,31 @@ def every_block(blocks: str = "blocks") -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
 
+def lookup(
+    rows: DataFrame, table: Saved, key: Sequence[str], how: str = "inner", block_size: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Join rows, of which any share may hold one key, with a saved table that has few rows per key.
+
+    A small table is broadcast. Otherwise the keys of ``rows`` are counted first, the rows of a hot
+    key are hashed into blocks, and every block gets its own copy of the table's rows for that key.
+    ``how`` is an inner or left join of any kind.
+    """
+    large = None if table.is_small() else large_groups(rows, key, block_size)
+    if large is None:
+        return rows.join(table.for_join(), list(key), how)
+
+    block = unused_name("block", rows, table.rows)
+    large = large.toDF(*key, block)
+    values = [column_named(f.name) for f in rows.schema if isinstance(f.dataType, NumericType | StringType)]
+
+    def blocked(side: DataFrame, number: Column) -> DataFrame:
+        counted = side.join(large, list(key), "left").withColumn(block, F.coalesce(block, F.lit(1)))
+        return counted.withColumn(block, number)
+
+    salted = blocked(rows, block_of(*key, *values, blocks=block))
+    return salted.join(blocked(table.rows, every_block(block)), [*key, block], how).drop(block)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile: int = 1024) -> DataFrame:
     """An inner equi-join for keys that may have very many rows on both sides.
 

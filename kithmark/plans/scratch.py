@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kithmark.sources import filesystem
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _application_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -65,9 +66,14 @@ class Saved:
     measures: dict
     _path: str
 
+    def is_small(self) -> bool:
+        """Whether the result may be broadcast, by its counted rows and its size on disk."""
+        spark = self.rows.sparkSession
+        return self.count <= MAX_BROADCAST_ROWS and filesystem.size_bytes(spark, self._path) <= MAX_BROADCAST_BYTES
+
     def for_join(self) -> DataFrame:
-        """Narrow rows, marked for broadcast if they were counted and found few."""
-        return F.broadcast(self.rows) if self.count <= MAX_BROADCAST_ROWS else self.rows
+        """The rows, marked for broadcast if they are small."""
+        return F.broadcast(self.rows) if self.is_small() else self.rows
 
     def discard(self) -> None:
         """Free the space. Nothing may read ``rows`` afterwards."""

@@ -29,6 +29,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from its root, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that a path or glob pattern stands for, in name order."""
     system, location = _locate(spark, pattern)
