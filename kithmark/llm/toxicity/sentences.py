@@ -1,7 +1,7 @@
 """The sentences of a batch of texts, and the cues in them.
 
-A cue is a lower-case word, or the start of one followed by ``*``. Starts let the model recognise inflected forms
-and compounds that it has never seen.
+A cue is a lower-case word, its first letters followed by ``*``, or the word without a short ending followed by
+``-``. The last two let the model recognise compounds and inflected forms that it has never seen.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,9 @@ import pyarrow.compute as pc
 
 from kithmark.llm.words import Words, distinct_pairs, split_at_punctuation
 
-STEM_LENGTHS = (3, 4, 5, 6, 7)
+START_LENGTHS = (4, 5, 6)
+ENDING_LENGTHS = (1, 2, 3, 4)
+SHORTEST_STEM = 3
 
 
 @dataclass(frozen=True)
@@ -63,8 +65,9 @@ class Sentences:
         words = self.words.vocabulary
         lengths = pc.utf8_length(words)
 
-        def stems(length: int) -> pa.Array:
-            marked = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
-            return pc.if_else(pc.greater_equal(lengths, length), marked, None)
+        def cut(stop: int, mark: str, shortest: int) -> pa.Array:
+            marked = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, stop), mark, "")
+            return pc.if_else(pc.greater_equal(lengths, shortest), marked, None)
 
-        return [words, *map(stems, STEM_LENGTHS)]
+        starts = (cut(length, "*", length) for length in START_LENGTHS)
+        return [words, *starts, *(cut(-length, "-", SHORTEST_STEM + length) for length in ENDING_LENGTHS)]

@@ -33,8 +33,8 @@ class Training:
     """Occurrences of those cues. If the examples hold more, a share of the examples is used."""
     min_odds_ratio: float = 4.0
     """How much likelier a cue must be in a toxic document than in a clean one."""
-    penalty: float = 0.5
-    """The cost of a unit of weight, in log-likelihood. It removes cues that merely accompany better ones."""
+    penalty: float = 1.0
+    """A unit of weight costs this, divided by the cue's evidence. It removes cues that accompany better ones."""
     steps: int = 400
     step_size: float = 0.2
 
@@ -52,17 +52,18 @@ def train_toxicity(
     if not toxic:
         return ToxicityModel(_LOWEST_BIAS, {})
     cues = _telling_cues(examples.rows, toxic, examples.count - toxic, training)
-    bags = save(_as_bags(examples.rows, cues), hits=F.sum(F.size("cues")))
+    penalties = training.penalty / np.array(list(cues.values()))
+    bags = save(_as_bags(examples.rows, list(cues)), hits=F.sum(F.size("cues")))
     share = min(1.0, training.max_hits / (bags.measures["hits"] or 1))
     used = bags.rows.filter(F.pmod(F.hash("doc_id"), F.lit(2**30)) < share * 2**30)
-    bias, weights = _fit(used.orderBy("doc_id").limit(training.max_examples).toArrow(), len(cues), training)
+    bias, weights = _fit(used.orderBy("doc_id").limit(training.max_examples).toArrow(), penalties, training)
     examples.discard()
     bags.discard()
     return ToxicityModel(bias, {cue: weight for cue, weight in zip(cues, weights.tolist(), strict=True) if weight > 0})
 
 
-def _telling_cues(examples: DataFrame, toxic: int, clean: int, training: Training) -> list[str]:
-    """The cues of at least two toxic documents whose counts depart most from chance, by the G statistic."""
+def _telling_cues(examples: DataFrame, toxic: int, clean: int, training: Training) -> dict[str, float]:
+    """The cues of at least two toxic documents with the most evidence: the log-likelihood ratio against chance."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,9 +88,10 @@ def _telling_cues(examples: DataFrame, toxic: int, clean: int, training: Trainin
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .filter("toxic >= 2")
         .filter(odds(F.col("toxic"), toxic) >= training.min_odds_ratio * odds(F.col("clean"), clean))
-        .orderBy((surprise(F.col("toxic"), toxic) + surprise(F.col("clean"), clean)).desc(), "cue")
+        .select("cue", (surprise(F.col("toxic"), toxic) + surprise(F.col("clean"), clean)).alias("evidence"))
+        .filter("evidence > 0")
     )
-    return [row.cue for row in telling.limit(training.max_cues).collect()]
+    return dict(telling.orderBy(F.desc("evidence"), "cue").limit(training.max_cues).collect())
 
 
 def _as_bags(examples: DataFrame, cues: list[str]) -> DataFrame:
@@ -106,9 +108,9 @@ def _as_bags(examples: DataFrame, cues: list[str]) -> DataFrame:
     return with_fields(examples, bag).drop("text").filter("length > 0")
 
 
-def _fit(bags: pa.Table, cue_count: int, training: Training) -> tuple[float, np.ndarray]:
+def _fit(bags: pa.Table, penalties: np.ndarray, training: Training) -> tuple[float, np.ndarray]:
     """The bias and non-negative weights that make the labels likeliest under the noisy-or, by projected Adam."""
-    labels = bags["label"].to_numpy()
+    labels, cue_count = bags["label"].to_numpy(), len(penalties)
     hit_bag = np.repeat(np.arange(len(labels)), pc.list_value_length(bags["cues"]).to_numpy())
     hit_cue = pc.list_flatten(bags["cues"]).to_numpy()
     firsts, lengths = runs(hit_bag << 32 | pc.list_flatten(bags["sentences"]).to_numpy())
@@ -122,7 +124,7 @@ def _fit(bags: pa.Table, cue_count: int, training: Training) -> tuple[float, np.
         by_hazard = np.where(labels, np.exp(-hazards) / np.expm1(-hazards), 1.0)
         by_sentence = by_hazard[sentence_bag] * -np.expm1(-cued)
         by_bias = by_sentence.sum() + (by_hazard * without_cues).sum() * -np.expm1(-plain)
-        return np.append(by_bias, np.bincount(hit_cue, by_sentence[hit_sentence], cue_count) + training.penalty)
+        return np.append(by_bias, np.bincount(hit_cue, by_sentence[hit_sentence], cue_count) + penalties)
 
     lowest = np.append(_LOWEST_BIAS, np.zeros(cue_count))
     values = np.append(_LOWEST_BIAS / 2, np.zeros(cue_count))
