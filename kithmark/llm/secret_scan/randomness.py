@@ -25,6 +25,9 @@ ALPHABETS = {
 
 _CHARACTER_CLASSES = (digits, ascii_uppercase, ascii_lowercase, "+/-_")
 
+# For uniform characters, the correlation between the number of runs and the serial correlation.
+_RUNS_AND_SERIAL = -0.75
+
 
 def infer_encoding(token: Column) -> Column:
     """The name of the narrowest alphabet that has all characters of the token; null if none has."""
@@ -37,7 +40,7 @@ def battery(token: Column, encoding: Column) -> Column:
 
     ``classes`` and ``symbols`` are the two parts of a chi-squared test of uniformity: between digits, capitals,
     small letters and signs, and within those. ``runs`` counts the changes between the halves of the alphabet, and
-    ``serial`` is the correlation of neighbouring characters.
+    ``serial`` is the correlation of neighbouring characters beyond what those changes explain.
     """
     facts = F.create_map(*(part for name, signs in ALPHABETS.items() for part in (F.lit(name), _facts(signs))))
     length = F.length(token)
@@ -45,8 +48,8 @@ def battery(token: Column, encoding: Column) -> Column:
     def run_tests(alphabet: Column, values: Column) -> Column:
         size = F.length(alphabet["signs"])
 
-        def chi_squared(counts_and_sizes: Column) -> Column:
-            return F.aggregate(counts_and_sizes, F.lit(0.0), lambda total, term: total + term) * size / length - length
+        def chi_squared(squared_counts: Column) -> Column:
+            return F.aggregate(squared_counts, F.lit(0.0), lambda total, term: total + term) * size / length - length
 
         class_counts = F.array(*(F.regexp_count(token, F.lit(f"[{re.escape(c)}]")) for c in _CHARACTER_CLASSES))
         between = chi_squared(
@@ -58,11 +61,13 @@ def battery(token: Column, encoding: Column) -> Column:
         products = F.transform(F.slice(values, 2, length), lambda value, i: value * values[i])
         changes = F.size(F.filter(products, lambda product: product < 0))
         covariance = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+        runs = (2 * changes - (length - 1)) / F.sqrt(length - 1)
+        serial = covariance / ((size * size - 1) / 12) / F.sqrt(length - 1)
         return F.struct(
             _chi_squared_tail(between, alphabet["classes"] - 1).alias("classes"),
             _chi_squared_tail(overall - between, size - alphabet["classes"]).alias("symbols"),
-            _both_tails((2 * changes - (length - 1)) / F.sqrt(length - 1)).alias("runs"),
-            _both_tails(covariance / ((size * size - 1) / 12) / F.sqrt(length - 1)).alias("serial"),
+            _both_tails(runs).alias("runs"),
+            _both_tails((serial - _RUNS_AND_SERIAL * runs) / math.sqrt(1 - _RUNS_AND_SERIAL**2)).alias("serial"),
         )
 
     def with_alphabet(alphabet: Column) -> Column:

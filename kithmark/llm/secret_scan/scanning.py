@@ -66,7 +66,8 @@ def redact_secrets(
     rows: DataFrame, text: str = "text", thresholds: Mapping[str, float] | None = None, marker: str = "[SECRET]"
 ) -> DataFrame:
     """The rows with the marker in place of every span of :func:`find_secrets`. Other texts stay as they are."""
-    return rows.withColumn(text, let(_secrets(rows, text, thresholds), lambda spans: redact(F.col(text), spans, marker)))
+    redacted = let(_secrets(rows, text, thresholds), lambda spans: redact(F.col(text), spans, marker))
+    return rows.withColumn(text, redacted)
 
 
 def _secrets(rows: DataFrame, text: str, thresholds: Mapping[str, float] | None) -> Column:
