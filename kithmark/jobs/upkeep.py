@@ -13,7 +13,7 @@ from kithmark.sources import filesystem
 from kithmark.sources.filesystem import Paths
 from kithmark.sources.outputs import write_table
 from kithmark.sources.tables import read_table
-from kithmark.sources.text_files import read_corpus
+from kithmark.sources.text_files import dataset_names, read_corpus
 from kithmark.stores.graph import FriendListStore, RecommendationStore
 from kithmark.stores.pairs import LatestCountStore, MutualCountStore
 from kithmark.stores.runs import CampaignProgressStore, CurrentResultStore, DailyStatisticsStore, FailureAlertStore
@@ -51,9 +51,10 @@ def merge_word_totals(spark: SparkSession, source: Paths, store: str, batches: i
     With several ``batches``, each commits a part of the datasets, so a stop undoes only that part.
     """
     filesystem.check_job_paths(spark, source, store)
-    totals, corpus = WordTotalsStore(spark, store), read_corpus(spark, source)
+    totals, corpus, datasets = WordTotalsStore(spark, store), read_corpus(spark, source), dataset_names(spark, source)
     for batch in range(batches):
-        totals.merge(corpus.filter(F.pmod(F.xxhash64("dataset"), batches) == batch))
+        in_batch = F.pmod(F.xxhash64("dataset"), batches) == batch
+        totals.merge(corpus.filter(in_batch), datasets.filter(in_batch))
     return totals.read()
 
 
@@ -68,7 +69,8 @@ def upsert_pair_counts(spark: SparkSession, source: Paths, store: str) -> DataFr
 def merge_friend_lists(spark: SparkSession, updates: str, store: str, initial: str | None = None) -> DataFrame:
     """Merge changed friend lists into the stored graph, which may start from an initial table."""
     graph = FriendListStore(spark, store)
-    _apply_updates(spark, graph, store, updates, initial)
+    _open_graph(spark, graph, store, updates, initial)
+    graph.apply(read_table(spark, updates, "friend_list_updates"))
     return graph.read()
 
 
@@ -77,8 +79,10 @@ def refresh_recommendations(
 ) -> DataFrame:
     """Bring stored recommendations up to date with changed lists, and return those that differ."""
     recommendations = RecommendationStore(spark, store, k)
-    _apply_updates(spark, recommendations, store, updates, initial)
-    return recommendations.differences_since(recommendations.table.version() - 1)
+    _open_graph(spark, recommendations, store, updates, initial)
+    before = recommendations.table.version()
+    recommendations.apply(read_table(spark, updates, "friend_list_updates"))
+    return recommendations.differences_since(before)
 
 
 def upsert_runs(spark: SparkSession, runs: Paths, store: str) -> DataFrame:
@@ -95,10 +99,9 @@ def export_store(spark: SparkSession, kind: str, store: str, output: str) -> Non
     write_table(STORES[kind](spark, store).read(), output)
 
 
-def _apply_updates(
+def _open_graph(
     spark: SparkSession, graph: FriendListStore | RecommendationStore, store: str, updates: str, initial: str | None
 ) -> None:
     filesystem.check_job_paths(spark, [updates, initial] if initial else updates, store)
     if initial:
         graph.initialize(read_table(spark, initial, "friend_lists"))
-    graph.apply(read_table(spark, updates, "friend_list_updates"))

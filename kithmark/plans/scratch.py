@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -63,18 +63,25 @@ class Saved:
 
     rows: DataFrame
     count: int
+    """The rows that were asked to be counted."""
+    total: int
+    """All rows."""
     measures: dict
     _path: str
 
     def is_small(self) -> bool:
         """Whether the result may be broadcast, by its counted rows and its size on disk."""
         spark = self.rows.sparkSession
-        return self.count <= MAX_BROADCAST_ROWS and filesystem.size_bytes(spark, self._path) <= MAX_BROADCAST_BYTES
+        return self.total <= MAX_BROADCAST_ROWS and filesystem.size_bytes(spark, self._path) <= MAX_BROADCAST_BYTES
 
     def for_join(self) -> DataFrame:
         """The rows, marked for broadcast if they are small."""
         return F.broadcast(self.rows) if self.is_small() else self.rows
 
+    def renamed(self, *names: str) -> "Saved":
+        """The same result under other column names."""
+        return replace(self, rows=self.rows.toDF(*names))
+
     def discard(self) -> None:
         """Free the space. Nothing may read ``rows`` afterwards."""
         filesystem.remove(self.rows.sparkSession, self._path)
@@ -86,11 +93,11 @@ def save(rows: DataFrame, counting: Column | None = None, **measures: Column) ->
     Further aggregates over all rows may be named as ``measures``.
     """
     observation = Observation()
-    measures["count"] = F.count_if(F.lit(True) if counting is None else counting)
+    measures |= {"count": F.count_if(F.lit(True) if counting is None else counting), "total": F.count("*")}
     path = scratch_path(rows.sparkSession)
     scan = _write_and_scan(rows.observe(observation, *(value.alias(name) for name, value in measures.items())), path)
     found = dict(observation.get)
-    return Saved(scan, found.pop("count"), found, path)
+    return Saved(scan, found.pop("count"), found.pop("total"), found, path)
 
 
 def scan_together(results: list[Saved]) -> DataFrame:

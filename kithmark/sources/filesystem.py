@@ -11,6 +11,8 @@ Paths = str | Sequence[str]
 # Spark writes this file into an output folder once all of its parts are in place.
 SUCCESS_MARKER = "_SUCCESS"
 
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\..*\.crc")
+
 
 def as_list(paths: Paths) -> list[str]:
     """One path or several, as a list."""
@@ -50,8 +52,35 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
 def files_below(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths of the data files that a file, folder or glob pattern stands for, by name."""
     found = matches(spark, pattern)
-    listed = spark.read.text([escape_glob(path) for path in found]).inputFiles() if found else []
-    return sorted(from_uri(uri) for uri in listed)
+    if not found:
+        return []
+    scan = spark.read.text([escape_glob(path) for path in found], recursiveFileLookup=True)
+    return sorted(from_uri(uri) for uri in scan.inputFiles())
+
+
+def hidden_files(spark: SparkSession, pattern: str) -> list[str]:
+    """What Spark's readers pass over at or below a pattern for its leading ``_`` or ``.``, except Spark's own files."""
+    hidden = [path for path in matches(spark, pattern) if _name(path)[:1] in ("_", ".") and is_file(spark, path)]
+    while count_matches(spark, f"{pattern}/*"):
+        hidden += matches(spark, f"{pattern}/[_.]*")
+        pattern += "/[^_.]*"
+    return [path for path in hidden if not _BOOKKEEPING.fullmatch(_name(path))]
+
+
+def first_bytes(spark: SparkSession, pattern: str, count: int) -> bytes:
+    """The start of some data file at or below a pattern; nothing if there is none."""
+    system, location = _locate(spark, pattern)
+    for status in system.globStatus(location) or []:
+        files = system.listFiles(status.getPath(), True)
+        while files.hasNext():
+            path = files.next().getPath()
+            if not path.getName().startswith(("_", ".")):
+                stream = system.open(path)
+                try:
+                    return bytes(stream.readNBytes(count))
+                finally:
+                    stream.close()
+    return b""
 
 
 def from_uri(uri: str) -> str:
@@ -77,17 +106,18 @@ def size_bytes(spark: SparkSession, path: str) -> int:
 
 
 def check_job_paths(spark: SparkSession, inputs: Paths, output: str) -> None:
-    """Fail before any work is done if an input is missing or the output would replace it."""
+    """Fail before any work is done if an input is missing, or the output would replace it or become part of it."""
     if not as_list(inputs):
         raise ValueError("at least one input path is needed")
-    system, location = _locate(spark, output)
-    target = system.makeQualified(location).toString().rstrip("/") + "/"
+    target = qualified(spark, output).rstrip("/") + "/"
     for pattern in as_list(inputs):
         found = matches(spark, pattern)
         if not found:
             raise FileNotFoundError(f"input not found: {pattern}")
         if any(f"{path}/".startswith(target) for path in found):
             raise ValueError(f"the output {output} would replace the input {pattern}")
+        if any(target.startswith(f"{path}/") for path in found):
+            raise ValueError(f"the output {output} lies inside the input {pattern}")
 
 
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
@@ -125,6 +155,10 @@ def remove(spark: SparkSession, path: str) -> None:
     system.delete(location, True)
 
 
+def _name(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -30,9 +30,9 @@ def read_run_files(spark: SparkSession, paths: Paths) -> DataFrame:
 
     A raw file's id is a hash of its path, so it does not depend on what else is read with it.
     """
-    if are_tables(paths):
+    if are_tables(spark, paths):
         return spread(read_table(spark, paths, "run_files")).withColumn("file_name", F.lit(None).cast("string"))
-    scan = spark.read.text(filesystem.as_list(paths), wholetext=True)
+    scan = spark.read.text(filesystem.as_list(paths), wholetext=True, recursiveFileLookup=True)
     files = scan.select(unescaped(F.col("_metadata.file_path")).alias("file_name"), F.col("value").alias("body"))
     # A scan has no row for a file of zero bytes, so those are taken from its list of files.
     listed = spark.createDataFrame([(filesystem.from_uri(uri),) for uri in scan.inputFiles()], "file_name string")
@@ -80,9 +80,9 @@ def write_records(records: DataFrame, path: str) -> None:
 
 
 def read_records(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The records that :func:`write_records` wrote."""
+    """The records that :func:`write_records` wrote. A line that is no such record fails the read."""
     schema = ", ".join(f"{name} {column_type}" for name, (column_type, _) in RECORD_FIELDS.items())
-    return spark.read.schema(f"run_id bigint, {schema}").json(filesystem.as_list(paths))
+    return spark.read.schema(f"run_id bigint, {schema}").json(filesystem.as_list(paths), mode="FAILFAST")
 
 
 def write_summary(summary: DataFrame, path: str) -> None:

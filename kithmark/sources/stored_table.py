@@ -1,14 +1,20 @@
 """Parquet tables that take changes in numbered, all-or-nothing commits.
 
-A commit writes one new folder and counts only once Spark has marked that folder as complete. So a
-stopped job leaves the earlier table readable, and a repeated commit is recognised by its number.
-A commit costs as much as its changes; the table is rewritten only after they have piled up. One
-job at a time may write to a table.
+A commit writes one new folder and counts only once Spark has marked that folder as complete, so a
+stopped job leaves the earlier table readable. A small note beside the folder names the earlier
+folders that are still part of the table, and the last batch taken from each stream.
+
+Recent commits are merged once they pile up, and a large folder only once the later ones rival it.
+So a commit costs about as much as its changes, and a read opens a number of folders that grows
+with the logarithm of the table's size. One job at a time may write to a table.
 """
 
+import json
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,18 +24,24 @@ from kithmark.plans.ordering import top_per_group
 from kithmark.sources import filesystem
 from kithmark.sources.outputs import replacing
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_CHANGES, _MERGED = "changes", "merged"
+_FOLDERS_PER_MERGE = 5
+_LISTED_KEYS = 256
+
 
-# A snapshot is taken when at least this many commits outweigh the last one, and always after
-# sixteen times as many.
-_MIN_COMMITS_PER_SNAPSHOT = 4
+class Batch(NamedTuple):
+    """One micro-batch of one stream."""
+
+    stream: str
+    number: int
 
 
 class StoredTable:
     """A table whose content is ``merge`` applied to all rows committed so far.
 
     ``merge`` must give the same result when some of its input was merged before. Without it the
-    table is append-only.
+    table is append-only. Files are sorted by the column ``clustered_by``, which lets a read for a
+    few of its values skip nearly all row groups.
     """
 
     def __init__(
@@ -38,94 +50,116 @@ class StoredTable:
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
+        clustered_by: str | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self.merge = merge
+        self.clustered_by = clustered_by
 
     def version(self) -> int:
-        """The number of the last commit; 0 for a table without any."""
-        return max(self._complete(_CHANGES), default=0)
-
-    def commit(self, changes: DataFrame, version: int | None = None) -> None:
-        """Store changes, already merged among themselves, under the given or the next number.
-
-        A number that is used up is skipped, which makes it safe to repeat a numbered commit.
-        """
+        """The number of the last commit; 0 for a table without any. Found by bisection, not by listing."""
+        beyond = 1
+        while self._is_complete(_name(beyond, _CHANGES)):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._is_complete(_name(n, _CHANGES)))
+
+    def commit(self, changes: DataFrame, batch: Batch | None = None) -> None:
+        """Store changes, already merged among themselves, unless they are a batch that was stored before."""
         last = self.version()
-        if version is None:
-            version = last + 1
-        if version > last:
-            self._write(changes, version, _CHANGES)
-            if self.merge and self._needs_snapshot():
-                self._write(self._content(), version, _SNAPSHOT)
+        folders, batches = self._state(last)
+        if batch:
+            if batch.number <= batches.get(batch.stream, -1):
+                return
+            batches[batch.stream] = batch.number
+        folders.append(_name(last + 1, _CHANGES))
+        self._write(changes, folders, batches)
+        if piled_up := self._piled_up(folders):
+            merged = self._in_even_files(self._merged(self._scan(piled_up)))
+            self._write(merged, [*folders[: -len(piled_up)], _name(last + 1, _MERGED)], batches)
 
     def follow(self, source: "StoredTable", derive: Callable[[DataFrame], DataFrame]) -> None:
         """Commit what ``derive`` makes of each commit of another table that is not reflected yet."""
         for version in source.versions_after(self.version()):
-            self.commit(derive(source.changes(version)), version)
+            self.commit(derive(source.changes(version)))
 
     def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table, optionally as of a commit, or only for the keys in ``matching``."""
-        return self._content(as_of, matching)
+        folders, _ = self._state(self.version() if as_of is None else as_of)
+        rows = self._scan(folders)
+        if matching is not None:
+            rows = self._near(rows, matching) if folders else rows
+            rows = rows.join(matching, matching.columns, "left_semi").select(*self.schema.names)
+        return self._merged(rows) if len(folders) > 1 else rows
 
     def changes(self, version: int) -> DataFrame:
         """The rows of one commit."""
-        return self._scan([self._folder(version, _CHANGES)])
+        return self._scan([_name(version, _CHANGES)])
 
     def changes_after(self, version: int) -> DataFrame:
         """The rows of all later commits."""
-        return self._scan([self._folder(number, _CHANGES) for number in self.versions_after(version)])
+        return self._scan([_name(number, _CHANGES) for number in self.versions_after(version)])
 
-    def versions_after(self, version: int) -> list[int]:
+    def versions_after(self, version: int) -> range:
         """The numbers of all later commits, in order."""
-        return [number for number in self._complete(_CHANGES) if number > version]
-
-    def _content(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        folders = self._current_folders(as_of)
-        rows = self._scan(folders)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(*self.schema.names)
-        return self.merge(rows) if self.merge and len(folders) > 1 else rows
-
-    def _current_folders(self, as_of: int | None = None) -> list[str]:
-        """The last snapshot, if any, and the commits after it."""
-        last = float("inf") if as_of is None else as_of
-        snapshot = max((number for number in self._complete(_SNAPSHOT) if number <= last), default=0)
-        later = [self._folder(n, _CHANGES) for n in self.versions_after(snapshot) if n <= last]
-        return [self._folder(snapshot, _SNAPSHOT), *later] if snapshot else later
-
-    def _needs_snapshot(self) -> bool:
-        base, *later = self._current_folders()
-        if len(later) < _MIN_COMMITS_PER_SNAPSHOT:
-            return False
-        if len(later) >= 16 * _MIN_COMMITS_PER_SNAPSHOT:
-            return True
-        added = sum(filesystem.size_bytes(self.spark, folder) for folder in later)
-        return added >= filesystem.size_bytes(self.spark, base)
-
-    def _complete(self, kind: str) -> list[int]:
-        markers = filesystem.matches(self.spark, f"{self.path}/*.{kind}/{filesystem.SUCCESS_MARKER}")
-        return sorted(int(marker.split("/")[-2].split(".")[0]) for marker in markers)
-
-    def _folder(self, version: int, kind: str) -> str:
-        return f"{self.path}/{version:010d}.{kind}"
+        return range(version + 1, self.version() + 1)
+
+    def _state(self, version: int) -> tuple[list[str], dict[str, int]]:
+        """The folders that make up a version, and each stream's last batch in it."""
+        if not version:
+            return [], {}
+        name = _name(version, _MERGED if self._is_complete(_name(version, _MERGED)) else _CHANGES)
+        note = json.loads(filesystem.read_small_file(self.spark, f"{self.path}/{name}.json"))
+        return note["folders"], note["batches"]
+
+    def _piled_up(self, folders: list[str]) -> list[str]:
+        """The last folders, back to the earliest that does not outweigh those after it, if they are enough."""
+        if len(folders) < _FOLDERS_PER_MERGE:
+            return []
+        sizes = [filesystem.size_bytes(self.spark, f"{self.path}/{name}") for name in folders]
+        starts = range(len(folders) - _FOLDERS_PER_MERGE + 1)
+        return next((folders[start:] for start in starts if sizes[start] <= sum(sizes[start + 1 :])), [])
+
+    def _near(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+        """A filter that the scan can use: the wanted keys if they are few, or else their range."""
+        if self.clustered_by not in matching.columns:
+            return rows
+        key = F.col(self.clustered_by)
+        few = [value for (value,) in matching.select(key).distinct().limit(_LISTED_KEYS + 1).collect()]
+        if len(few) <= _LISTED_KEYS:
+            return rows.filter(key.isin(few))
+        return rows.filter(key.between(*matching.agg(F.min(key), F.max(key)).first()))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self.merge(rows) if self.merge else rows
+
+    def _in_even_files(self, rows: DataFrame) -> DataFrame:
+        """Each file gets one range of the clustering column. The hash lets a hot value span several files."""
+        if self.clustered_by:
+            return rows.repartitionByRange(self.clustered_by, F.hash(*rows.columns))
+        return rows.hint("rebalance")
+
+    def _is_complete(self, name: str) -> bool:
+        return filesystem.exists(self.spark, f"{self.path}/{name}/{filesystem.SUCCESS_MARKER}")
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, folders: list[str], batches: dict[str, int]) -> None:
+        """Write the last of the folders. Its note goes first, so a complete folder always has one."""
+        folder = f"{self.path}/{folders[-1]}"
+        filesystem.write_small_file(self.spark, f"{folder}.json", json.dumps({"folders": folders, "batches": batches}))
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        folder = self._folder(version, kind)
-        replacing(typed, folder).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        ordered = typed.sortWithinPartitions(self.clustered_by) if self.clustered_by else typed
+        replacing(ordered, folder).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
 
 
 class KeyedTable(StoredTable):
     """A table of one row per key, in which a later commit replaces or deletes the row."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
-        super().__init__(spark, path, f"{schema}, _version bigint, _deleted boolean", self._newest)
+        super().__init__(spark, path, f"{schema}, _version bigint, _deleted boolean", self._newest, key[0])
         self.key = list(key)
         self.columns = self.schema.names[:-2]
 
@@ -133,18 +167,18 @@ class KeyedTable(StoredTable):
         """The rows that are not deleted; see :meth:`StoredTable.read`."""
         return super().read(as_of, matching).filter(~F.col("_deleted")).select(*self.columns)
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Insert the rows, replacing those with the same key."""
-        self.commit(rows.withColumns({"_version": F.lit(version), "_deleted": F.lit(False)}), version)
+        self.commit(rows.withColumns({"_version": F.lit(self.version() + 1), "_deleted": F.lit(False)}), batch)
 
-    def replace(self, scope: DataFrame, rows: DataFrame, version: int) -> None:
+    def replace(self, scope: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the whole content for the keys in ``scope``, writing only what differs."""
         values = [name for name in self.columns if name not in self.key]
         old = self.read(matching=scope).select(*self.key, F.struct(*values).alias("_old"))
         new = rows.select(*self.key, F.struct(*values).alias("_new"))
         differences = old.join(new, self.key, "full").filter(~F.col("_old").eqNullSafe(F.col("_new")))
-        deleted = F.col("_new").isNull().alias("_deleted")
-        self.commit(differences.select(*self.key, "_new.*", F.lit(version).alias("_version"), deleted), version)
+        version, deleted = F.lit(self.version() + 1).alias("_version"), F.col("_new").isNull().alias("_deleted")
+        self.commit(differences.select(*self.key, "_new.*", version, deleted))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return top_per_group(rows, self.key, [F.desc("_version")], 1).drop("slot")
@@ -159,3 +193,7 @@ def summed_by(*key: str) -> Callable[[DataFrame], DataFrame]:
         return sums.filter(~reduce(and_, (F.col(name) == 0 for name in values)))
 
     return merge
+
+
+def _name(version: int, kind: str) -> str:
+    return f"{version:010d}.{kind}"

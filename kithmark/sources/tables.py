@@ -6,6 +6,9 @@ from kithmark.operators.graph.lists import clean_lists
 from kithmark.sources import filesystem
 from kithmark.sources.filesystem import Paths
 
+# The magic number of Parquet, and the control character that opens the header after it.
+_PARQUET_START = b"PAR1\x15"
+
 _RUN = "run_id bigint, campaign_id bigint, dataset string, method string, iteration int"
 
 SCHEMAS = {
@@ -46,9 +49,14 @@ def read_table(spark: SparkSession, paths: Paths, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(*filesystem.as_list(paths))
 
 
-def are_tables(paths: Paths) -> bool:
-    """Whether a job's inputs are Parquet tables, named ``*.parquet``, rather than raw files."""
-    kinds = {path.rstrip("/").endswith(".parquet") for path in filesystem.as_list(paths)}
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether an input is Parquet, by its name or else by its content, rather than raw files."""
+    return path.rstrip("/").endswith(".parquet") or filesystem.first_bytes(spark, path, 5) == _PARQUET_START
+
+
+def are_tables(spark: SparkSession, paths: Paths) -> bool:
+    """Whether all of a job's inputs are Parquet tables. They must be of one kind."""
+    kinds = {is_table(spark, path) for path in filesystem.as_list(paths)}
     if len(kinds) > 1:
         raise ValueError("Parquet tables and raw files cannot be mixed in one input")
     return kinds == {True}

@@ -1,28 +1,54 @@
 """Text files, read and written by line.
 
-LF is the only line end, so CRs stay in the text. Every reader also takes Parquet tables that hold
-one row per line.
+LF is the only line end, so CRs stay in the text. A folder is read with its sub-folders. Every reader
+also takes Parquet tables that hold one row per line.
 """
 
+import logging
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithmark.plans.ordering import running_total
 from kithmark.plans.partitioning import spread
 from kithmark.plans.scratch import materialize
-from kithmark.sources.filesystem import Paths, as_list
+from kithmark.sources.filesystem import Paths, as_list, files_below, hidden_files
 from kithmark.sources.outputs import replacing
-from kithmark.sources.tables import are_tables, read_table
+from kithmark.sources.tables import are_tables, is_table, read_table
 
+logger = logging.getLogger(__name__)
 
-def read_corpus(spark: SparkSession, paths: Paths) -> DataFrame:
-    """``dataset`` and ``text`` for every line; the dataset is the name of the line's file."""
-    if are_tables(paths):
-        return spread(read_table(spark, paths, "corpus_lines").select("dataset", "text"))
-    dataset = unescaped(F.col("_metadata.file_name"))
-    return spread(_scan(spark, paths).select(dataset.alias("dataset"), F.col("value").alias("text")))
+
+def read_corpus(spark: SparkSession, paths: Paths, in_order: bool = False) -> DataFrame:
+    """``dataset`` and ``text`` for every line; the dataset is the name of the line's file.
+
+    With ``in_order`` there are also ``split`` and ``line_id``, which together rise through each file.
+    """
+    if are_tables(spark, paths):
+        lines = read_table(spark, paths, "corpus_lines").withColumn("split", F.lit(0).cast("bigint"))
+    else:
+        lines = _scan(spark, paths).select(
+            unescaped(F.col("_metadata.file_name")).alias("dataset"),
+            F.col("value").alias("text"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("line_id"),
+        )
+    return spread(lines.select("dataset", "text", *["split", "line_id"] * in_order))
+
+
+def dataset_names(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Every ``dataset`` of :func:`read_corpus` once, and those of files that have no line."""
+    if are_tables(spark, paths):
+        return read_table(spark, paths, "corpus_lines").select("dataset").distinct()
+    return as_datasets(spark, [file for path in as_list(paths) for file in files_below(spark, path)])
+
+
+def as_datasets(spark: SparkSession, files: list[str]) -> DataFrame:
+    """The different names of the files, as ``dataset``."""
+    names = sorted({file.rpartition("/")[2] for file in files})
+    return spark.createDataFrame(pa.table({"dataset": pa.array(names, pa.string())}))
 
 
 def unescaped(uri: Column) -> Column:
@@ -31,10 +57,12 @@ def unescaped(uri: Column) -> Column:
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Every ``line`` of the files, in no particular order."""
-    if are_tables(paths):
-        return spread(read_table(spark, paths, "adjacency_lines").select("line"))
-    return spread(_scan(spark, paths).toDF("line"))
+    """Every ``line`` of the files and tables, in no particular order."""
+    tables = [path for path in as_list(paths) if is_table(spark, path)]
+    files = [path for path in as_list(paths) if path not in tables]
+    scans = [read_table(spark, tables, "adjacency_lines").select("line")] if tables else []
+    scans += [_scan(spark, files).toDF("line")] if files else []
+    return spread(reduce(DataFrame.union, scans))
 
 
 def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -43,7 +71,7 @@ def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     Paths are read in the order given, and the files of a folder in name order. The lines are not
     sorted for this: each file split is counted, and its lines are shifted past the earlier splits.
     """
-    if are_tables(paths):
+    if are_tables(spark, paths):
         return spread(read_table(spark, paths, "pair_count_lines"))
     scans = [
         _scan(spark, path).select(
@@ -67,15 +95,17 @@ def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     )
 
 
-def write_lines(rows: DataFrame, line: Column, path: str, order_by: str | None = None) -> None:
+def write_lines(rows: DataFrame, line: Column, path: str, order_by: Column | str | None = None) -> None:
     """Write one line per row to a folder. With an order, the parts continue each other by name.
 
     A sort reads its input twice, so rows that are costly to compute should be materialized.
     """
-    if order_by:
+    if order_by is not None:
         rows = rows.orderBy(order_by)
     replacing(rows.select(line), path).text(path, lineSep="\n")
 
 
 def _scan(spark: SparkSession, paths: Paths) -> DataFrame:
-    return spark.read.text(as_list(paths), lineSep="\n")
+    for hidden in (file for path in as_list(paths) for file in hidden_files(spark, path)):
+        logger.warning("skipping %s: Spark reads nothing whose name starts with _ or .", hidden)
+    return spark.read.text(as_list(paths), lineSep="\n", recursiveFileLookup=True)

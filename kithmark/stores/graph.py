@@ -1,14 +1,18 @@
 """The stored graph and the recommendations that follow it."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithmark.operators.graph import updates as feed
-from kithmark.operators.graph.lists import all_users, clean_lists, mentioned_ids
+from kithmark.operators.graph.lists import all_users, clean_lists, mentioned_ids, owner_and_friends
 from kithmark.operators.graph.ranking import DEFAULT_LENGTH
 from kithmark.operators.graph.recommend import recommend
-from kithmark.plans.scratch import materialize
-from kithmark.sources.stored_table import KeyedTable, StoredTable
+from kithmark.plans.partitioning import lookup
+from kithmark.plans.scratch import Saved, materialize, save
+from kithmark.sources import filesystem
+from kithmark.sources.stored_table import Batch, KeyedTable, StoredTable
 from kithmark.sources.tables import SCHEMAS
 
 
@@ -16,15 +20,16 @@ class FriendListStore:
     """Friend lists: an optional initial table, and each user's latest update on top of it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, f"{path}/lists", SCHEMAS["friend_list_updates"], feed.merge_updates)
+        self.table = StoredTable(spark, f"{path}/lists", SCHEMAS["friend_list_updates"], feed.merge_updates, "user_id")
 
     def initialize(self, table: DataFrame) -> None:
         """Store the initial lists as commit 1, unless the store has been started already."""
-        self.table.commit(feed.as_initial_rows(table), version=1)
+        if not self.table.version():
+            self.table.commit(feed.as_initial_rows(table))
 
-    def apply(self, updates: DataFrame, version: int | None = None) -> None:
+    def apply(self, updates: DataFrame, batch: Batch | None = None) -> None:
         """Merge updates in. Their order, and applying some of them again, make no difference."""
-        self.table.commit(feed.latest_updates(updates), version)
+        self.table.commit(feed.latest_updates(updates), batch)
 
     def read(self, as_of: int | None = None, owners: DataFrame | None = None) -> DataFrame:
         """``user_id``, ``friends`` and the winning ``update_id``, which is null for initial rows."""
@@ -35,11 +40,14 @@ class RecommendationStore:
     """Every user's recommendations, kept equal to a full computation on the stored graph.
 
     A changed list can only affect its owner and the users who are or were in it. Only those are
-    computed again, and only the lists that came out different are written.
+    computed again, and only the lists that came out different are written. A store keeps the ``k``
+    that it was started with.
     """
 
     def __init__(self, spark: SparkSession, path: str, k: int = DEFAULT_LENGTH):
+        self.spark = spark
         self.k = k
+        self.settings_path = f"{path}/settings.json"
         self.graph = FriendListStore(spark, path)
         self.table = KeyedTable(
             spark, f"{path}/recommendations", "user_id bigint, recommendations array<bigint>", ["user_id"]
@@ -47,13 +55,17 @@ class RecommendationStore:
 
     def initialize(self, table: DataFrame) -> None:
         """Store a graph and its recommendations, unless the store has been started already."""
+        self._check_settings()
         self.graph.initialize(table)
-        self._catch_up()
+        if not self.table.version():
+            self._refresh(1)
 
-    def apply(self, updates: DataFrame, version: int | None = None) -> None:
+    def apply(self, updates: DataFrame, batch: Batch | None = None) -> None:
         """Merge updates into the graph and refresh the users whom they affect."""
-        self.graph.apply(updates, version)
-        self._catch_up()
+        self._check_settings()
+        self.graph.apply(updates, batch)
+        for version in self.graph.table.versions_after(self.table.version()):
+            self._refresh(version)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """``user_id`` and the array ``recommendations`` for every user of the graph."""
@@ -68,17 +80,27 @@ class RecommendationStore:
         both = old.join(new, "user_id", "full").withColumns({side: F.coalesce(side, F.array()) for side in sides})
         return both.filter(F.col(sides[0]) != F.col(sides[1]))
 
-    def _catch_up(self) -> None:
-        for version in self.graph.table.versions_after(self.table.version()):
-            lists = materialize(clean_lists(self.graph.read(as_of=version)))
-            if self.table.version() == 0:
-                self.table.upsert(recommend(lists, self.k), version)
-                continue
-            affected = self._affected_users(version)
-            remaining = materialize(all_users(lists).join(affected, "user_id", "left_semi"))
-            self.table.replace(affected, recommend(lists, self.k, remaining), version)
-
-    def _affected_users(self, version: int) -> DataFrame:
+    def _check_settings(self) -> None:
+        if not self.table.version():
+            filesystem.write_small_file(self.spark, self.settings_path, json.dumps({"k": self.k}))
+        stored = json.loads(filesystem.read_small_file(self.spark, self.settings_path))["k"]
+        if stored != self.k:
+            raise ValueError(f"the store holds {stored} recommendations per user, not {self.k}")
+
+    def _refresh(self, version: int) -> None:
+        """Reflect one commit of the graph. Only the lists of those who mention an affected user are saved."""
+        graph = clean_lists(self.graph.read(as_of=version))
+        if version == 1:
+            self.table.upsert(recommend(graph, self.k))
+            return
+        affected = self._affected_users(version)
+        mentions = graph.select(F.col("user_id").alias("owner"), F.explode(owner_and_friends()).alias("user_id"))
+        owners = save(lookup(mentions, affected, ["user_id"], "left_semi").selectExpr("owner AS user_id").distinct())
+        lists = materialize(lookup(graph, owners, ["user_id"], "left_semi"))
+        remaining = materialize(all_users(lists).join(affected.for_join(), "user_id", "left_semi"))
+        self.table.replace(affected.rows, recommend(lists, self.k, remaining))
+
+    def _affected_users(self, version: int) -> Saved:
         changed = self.graph.table.changes(version).select("user_id", "friends")
         replaced = self.graph.read(as_of=version - 1, owners=changed.select("user_id"))
-        return materialize(mentioned_ids(clean_lists(changed.union(replaced.drop("update_id")))).distinct())
+        return save(mentioned_ids(clean_lists(changed.union(replaced.drop("update_id")))).distinct())

@@ -8,7 +8,7 @@ from kithmark.plans.ordering import running_total
 from kithmark.plans.scratch import materialize
 from kithmark.sources.filesystem import Paths
 from kithmark.sources.graph_formats import parse_pair_counts
-from kithmark.sources.stored_table import StoredTable, summed_by
+from kithmark.sources.stored_table import Batch, StoredTable, summed_by
 from kithmark.sources.tables import are_tables
 from kithmark.sources.text_files import read_numbered_lines
 
@@ -30,7 +30,7 @@ class LatestCountStore:
         Tables of lines bring their own ids.
         """
         lines = read_numbered_lines(self.spark, paths)
-        if not are_tables(paths):
+        if not are_tables(self.spark, paths):
             lines = self._with_lasting_ids(lines)
         self.table.commit(latest_counts(parse_pair_counts(lines)))
 
@@ -59,9 +59,9 @@ class MutualCountStore:
         schema = "user_a bigint, user_b bigint, mutual_count bigint, entries bigint"
         self.table = StoredTable(spark, f"{path}/pairs", schema, summed_by("user_a", "user_b"))
 
-    def add(self, lists: DataFrame, version: int) -> None:
-        """Count a batch of lists, unless the batch of this number was counted before."""
-        self.table.commit(pair_tallies(materialize(lists)), version)
+    def add(self, lists: DataFrame, batch: Batch) -> None:
+        """Count a batch of lists, unless that batch was counted before."""
+        self.table.commit(pair_tallies(materialize(lists)), batch)
 
     def read(self) -> DataFrame:
         """``user_a``, ``user_b`` and ``mutual_count`` of the pairs who are not friends."""

@@ -7,7 +7,7 @@ from kithmark.functions.runs import is_finite, succeeded
 from kithmark.operators.runs import campaigns
 from kithmark.operators.runs.statistics import SECONDS
 from kithmark.plans.scratch import materialize
-from kithmark.sources.stored_table import KeyedTable, StoredTable, summed_by
+from kithmark.sources.stored_table import Batch, KeyedTable, StoredTable, summed_by
 from kithmark.sources.tables import SCHEMAS
 
 
@@ -15,18 +15,18 @@ class RunLedger:
     """An append-only table that holds each run's record once, however often it is delivered."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, f"{path}/records", SCHEMAS["run_records"])
+        self.table = StoredTable(spark, f"{path}/records", SCHEMAS["run_records"], clustered_by="campaign_id")
 
-    def append(self, records: DataFrame, version: int | None = None) -> None:
+    def append(self, records: DataFrame, batch: Batch | None = None) -> None:
         """Add the records whose ``run_id`` is new."""
         records = records.select(*self.table.schema.names).distinct()
         if self.table.version():
             records = materialize(records)
-            # Ids rise over time, so their range lets the scan skip most of the stored files.
+            # Runs and campaigns are numbered as time passes, so the range lets the scan skip most row groups.
             first, last = records.agg(F.min("run_id"), F.max("run_id")).first()
             stored = self.table.read().filter(F.col("run_id").between(first, last))
             records = records.join(stored, "run_id", "left_anti")
-        self.table.commit(records, version)
+        self.table.commit(records, batch)
 
 
 class CurrentResultStore:
@@ -62,9 +62,9 @@ class CampaignProgressStore:
         schema = "campaign_id bigint, total bigint, successful bigint, failed bigint, total_seconds double"
         self.table = StoredTable(spark, f"{path}/progress", schema, summed_by("campaign_id"))
 
-    def add(self, records: DataFrame, version: int | None = None) -> None:
+    def add(self, records: DataFrame, batch: Batch | None = None) -> None:
         """Count the records of runs that were not seen before."""
-        self.ledger.append(records, version)
+        self.ledger.append(records, batch)
         self.table.follow(self.ledger.table, campaigns.campaign_progress)
 
     def read(self) -> DataFrame:
@@ -85,14 +85,14 @@ class FailureAlertStore:
         schema = "campaign_id bigint, first_run_id bigint, last_run_id bigint, failures bigint"
         self.table = KeyedTable(spark, f"{path}/alerts", schema, ["campaign_id", "first_run_id"])
 
-    def add(self, records: DataFrame, version: int | None = None) -> None:
+    def add(self, records: DataFrame, batch: Batch | None = None) -> None:
         """Take in records and correct the alerts of their campaigns."""
-        self.ledger.append(records, version)
+        self.ledger.append(records, batch)
         runs = self.ledger.table
         for pending in runs.versions_after(self.table.version()):
             touched = materialize(runs.changes(pending).select("campaign_id").distinct())
             streaks = campaigns.failure_streaks(runs.read(pending, matching=touched), self.at_least)
-            self.table.replace(touched, streaks, pending)
+            self.table.replace(touched, streaks)
 
     def read(self) -> DataFrame:
         """``first_run_id``, ``last_run_id`` and ``failures`` of each campaign's streaks."""
@@ -109,9 +109,9 @@ class DailyStatisticsStore:
         )
         self.table = KeyedTable(spark, f"{path}/days", schema, ["run_date", "method"])
 
-    def upsert(self, days: DataFrame, version: int) -> None:
+    def upsert(self, days: DataFrame, batch: Batch) -> None:
         """Replace the rows of the days that changed."""
-        self.table.upsert(days, version)
+        self.table.upsert(days, batch)
 
     def read(self) -> DataFrame:
         """The current row of every day and method."""

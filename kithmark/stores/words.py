@@ -13,19 +13,22 @@ from kithmark.operators.text.profiles import dataset_sizes
 from kithmark.plans.scratch import materialize
 from kithmark.sources import filesystem
 from kithmark.sources.filesystem import Paths
-from kithmark.sources.stored_table import StoredTable, summed_by
+from kithmark.sources.stored_table import Batch, StoredTable, summed_by
 from kithmark.sources.tables import are_tables
-from kithmark.sources.text_files import read_corpus
+from kithmark.sources.text_files import as_datasets, read_corpus
 
 logger = logging.getLogger(__name__)
 
 
 class CorpusStore:
-    """The lines of all loaded datasets. A dataset is loaded whole or not at all, and only once."""
+    """The lines of all loaded datasets. A dataset is loaded whole or not at all, and only once.
+
+    Every loaded file also has one stored row without text, which records it even if it has no line.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.lines = StoredTable(spark, f"{path}/lines", "dataset string, text string")
+        self.lines = StoredTable(spark, f"{path}/lines", "dataset string, text string, split bigint, line_id bigint")
         self.datasets = StoredTable(
             spark, f"{path}/datasets", "dataset string, line_count bigint, size_bytes bigint, size_mib double"
         )
@@ -33,36 +36,42 @@ class CorpusStore:
     def load(self, paths: Paths, files_per_commit: int = 1000) -> list[str]:
         """Load the files whose names are not datasets yet. Returns the paths that were unreadable.
 
-        Of several files with one name, the first readable one is loaded.
+        Of several files with one name, the first readable one is loaded. Spark cannot read a file
+        whose name starts with ``_`` or ``.``.
         """
-        self.datasets.follow(self.lines, dataset_sizes)
-        if are_tables(paths):
-            self.add(read_corpus(self.spark, paths))
+        self.datasets.follow(self.lines, self._sizes)
+        if are_tables(self.spark, paths):
+            self._add(read_corpus(self.spark, paths, in_order=True).fillna("", ["text"]))
             return []
         files, unreadable = [], []
         for path in filesystem.as_list(paths):
-            if found := filesystem.files_below(self.spark, path):
-                files += found
-            else:
-                logger.error("cannot load %s: no such file", path)
-                unreadable.append(path)
+            found, hidden = filesystem.files_below(self.spark, path), filesystem.hidden_files(self.spark, path)
+            files += found
+            for skipped in hidden if found or hidden else [path]:
+                logger.error("cannot load %s: %s", skipped, "the file is hidden" if hidden else "no such file")
+                unreadable.append(skipped)
         for group in batched(files, files_per_commit):
             unreadable += self._load_files(list(group))
         return unreadable
 
-    def add(self, corpus: DataFrame) -> None:
-        """Store the lines of those datasets that are not there yet, in one commit."""
-        self.lines.commit(corpus.join(self.datasets.read(), "dataset", "left_anti").fillna("", ["text"]))
-        self.datasets.follow(self.lines, dataset_sizes)
-
     def read(self) -> DataFrame:
-        """``dataset`` and ``text`` of every loaded line."""
-        return self.lines.read()
+        """``dataset`` and ``text`` of every loaded line. ``split`` and then ``line_id`` give a file's order."""
+        return self.lines.read().dropna(subset="text")
 
     def sizes(self) -> DataFrame:
         """``line_count``, ``size_bytes`` and ``size_mib`` of every loaded dataset."""
         return self.datasets.read()
 
+    def _add(self, rows: DataFrame) -> None:
+        """Store the rows of those datasets that are not there yet, in one commit."""
+        self.lines.commit(rows.join(self.datasets.read(), "dataset", "left_anti"))
+        self.datasets.follow(self.lines, self._sizes)
+
+    @staticmethod
+    def _sizes(rows: DataFrame) -> DataFrame:
+        files = rows.filter("text IS NULL").select("dataset")
+        return dataset_sizes(rows.dropna(subset="text")).join(files, "dataset", "full").fillna(0)
+
     def _load_files(self, files: list[str]) -> list[str]:
         """Commit the files, leaving out each one that makes the read fail."""
         unreadable = []
@@ -74,7 +83,8 @@ class CorpusStore:
             if not pending:
                 break
             try:
-                self.add(read_corpus(self.spark, [filesystem.escape_glob(path) for path in pending]))
+                lines = read_corpus(self.spark, [filesystem.escape_glob(path) for path in pending], in_order=True)
+                self._add(lines.unionByName(as_datasets(self.spark, pending), allowMissingColumns=True))
                 break
             except (Py4JJavaError, PySparkException) as error:
                 broken = filesystem.unreadable_file(error)
@@ -95,14 +105,15 @@ class WordTotalsStore:
 
     def __init__(self, spark: SparkSession, path: str):
         counts = "word string, occurrences bigint, dataset_count bigint"
-        self.shares = StoredTable(spark, f"{path}/shares", f"dataset string, {counts}")
+        self.shares = StoredTable(spark, f"{path}/shares", f"dataset string, {counts}", clustered_by="dataset")
         self.totals = StoredTable(spark, f"{path}/totals", counts, summed_by("word"))
 
-    def merge(self, corpus: DataFrame) -> None:
-        """Make the given lines the whole content of their datasets."""
+    def merge(self, corpus: DataFrame, datasets: DataFrame | None = None) -> None:
+        """Make the given lines the whole content of the datasets; by default, of those that have a line."""
         shares = word_counts(corpus, by=["dataset"]).withColumn("dataset_count", F.lit(1))
         if self.shares.version():
-            earlier = self.shares.read(matching=materialize(corpus.select("dataset").distinct()))
+            replaced = corpus.select("dataset").distinct() if datasets is None else datasets
+            earlier = self.shares.read(matching=materialize(replaced))
             taken_back = earlier.selectExpr("dataset", "word", "-occurrences", "-dataset_count")
             shares = summed_by("dataset", "word")(shares.union(taken_back))
         self.shares.commit(shares)
@@ -119,9 +130,9 @@ class RunningWordCounts:
     def __init__(self, spark: SparkSession, path: str):
         self.table = StoredTable(spark, f"{path}/totals", "word string, occurrences bigint", summed_by("word"))
 
-    def add(self, corpus: DataFrame, version: int) -> None:
-        """Count a batch of lines, unless the batch of this number was counted before."""
-        self.table.commit(word_counts(corpus), version)
+    def add(self, corpus: DataFrame, batch: Batch) -> None:
+        """Count a batch of lines, unless that batch was counted before."""
+        self.table.commit(word_counts(corpus), batch)
 
     def read(self) -> DataFrame:
         """Each word's ``occurrences``."""

@@ -1,5 +1,6 @@
 """Streaming sources, and the link from a stream's batches to a store's commits."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from kithmark.plans.scratch import scratch_scope
 from kithmark.sources import filesystem
+from kithmark.sources.stored_table import Batch
 from kithmark.sources.tables import SCHEMAS
 
 
@@ -31,24 +33,21 @@ def text_feed(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     return _reader(spark, pace).text(_watched(spark, path), lineSep="\n")
 
 
-def start(
-    stream: DataFrame,
-    store: str,
-    commit: Callable[[DataFrame, int], None],
-    pace: Pace,
-    first_version: int = 1,
-) -> StreamingQuery:
-    """Hand each batch to ``commit`` with its version number.
+def start(stream: DataFrame, store: str, commit: Callable[[DataFrame, Batch], None], pace: Pace) -> StreamingQuery:
+    """Hand the rows of each batch to ``commit``, with an identity by which the store knows a replay.
 
     The checkpoint lies inside the store, because the two are only valid together.
     """
+    spark, checkpoint = stream.sparkSession, f"{store}/checkpoint"
 
-    def process(batch: DataFrame, number: int) -> None:
-        with scratch_scope(stream.sparkSession):
-            commit(batch, first_version + number)
+    def process(rows: DataFrame, number: int) -> None:
+        # Spark gives a stream its id when it creates the checkpoint, and keeps it over restarts.
+        stream_id = json.loads(filesystem.read_small_file(spark, f"{checkpoint}/metadata"))["id"]
+        with scratch_scope(spark):
+            commit(rows, Batch(stream_id, number))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(process)
-    writer = writer.option("checkpointLocation", f"{store}/checkpoint")
+    writer = writer.option("checkpointLocation", checkpoint)
     if pace.interval_seconds is None:
         return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime=f"{round(pace.interval_seconds * 1000)} milliseconds").start()

@@ -19,7 +19,7 @@ def stream_friend_lists(spark: SparkSession, feed: str, store: str, pace: Pace =
 
 def stream_mutual_counts(spark: SparkSession, feed: str, store: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the mutual-friend counts of non-friends current as adjacency lines arrive."""
-    if are_tables(feed):
+    if are_tables(spark, feed):
         lines = table_feed(spark, feed, "adjacency_lines", pace).select("line")
     else:
         lines = text_feed(spark, feed, pace).toDF("line")
@@ -34,4 +34,4 @@ def stream_recommendations(
     recommendations = RecommendationStore(spark, store, k)
     recommendations.initialize(read_table(spark, initial, "friend_lists"))
     updates = table_feed(spark, feed, "friend_list_updates", pace)
-    return start(updates, store, recommendations.apply, pace, first_version=2)
+    return start(updates, store, recommendations.apply, pace)

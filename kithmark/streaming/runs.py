@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kithmark.operators.runs.campaigns import daily_statistics
 from kithmark.operators.runs.logs import RECORD_LABELS, records_from_logs
 from kithmark.plans.scratch import materialize
+from kithmark.sources.stored_table import Batch
 from kithmark.stores.runs import CampaignProgressStore, DailyStatisticsStore, FailureAlertStore
 from kithmark.streaming.feeds import Pace, start, table_feed
 
@@ -14,8 +15,8 @@ def stream_campaign_progress(spark: SparkSession, feed: str, store: str, pace: P
     """Turn arriving run logs into records, and keep each campaign's tally current."""
     progress = CampaignProgressStore(spark, store)
 
-    def commit(logs: DataFrame, version: int) -> None:
-        progress.add(records_from_logs(logs, keep=[*RECORD_LABELS, "campaign_id", "finished_at"]), version)
+    def commit(logs: DataFrame, batch: Batch) -> None:
+        progress.add(records_from_logs(logs, keep=[*RECORD_LABELS, "campaign_id", "finished_at"]), batch)
 
     return start(table_feed(spark, feed, "run_logs", pace), store, commit, pace)
 
@@ -27,9 +28,9 @@ def stream_daily_statistics(spark: SparkSession, feed: str, store: str, pace: Pa
     """
     statistics = DailyStatisticsStore(spark, store)
 
-    def commit(days: DataFrame, version: int) -> None:
+    def commit(days: DataFrame, batch: Batch) -> None:
         # A replayed batch must be computed to advance the state, even if the store then skips it.
-        statistics.upsert(materialize(days), version)
+        statistics.upsert(materialize(days), batch)
 
     return start(daily_statistics(table_feed(spark, feed, "run_records", pace)), store, commit, pace)
 

@@ -13,7 +13,7 @@ def stream_word_counts(spark: SparkSession, feed: str, store: str, pace: Pace =
 
     The totals live in the store alone, so executors keep no state for the vocabulary.
     """
-    if are_tables(feed):
+    if are_tables(spark, feed):
         corpus = table_feed(spark, feed, "corpus_lines", pace).select("text")
     else:
         corpus = text_feed(spark, feed, pace).toDF("text")

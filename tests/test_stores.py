@@ -3,21 +3,23 @@
 import gzip
 import logging
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from kithmark.jobs import upkeep
+from kithmark.plans import scratch
 from kithmark.queries import runs_sql
-from kithmark.sources.stored_table import KeyedTable, StoredTable, summed_by
+from kithmark.sources.stored_table import Batch, KeyedTable, StoredTable, summed_by
 from kithmark.stores.graph import FriendListStore, RecommendationStore
 from kithmark.stores.runs import CurrentResultStore
 from kithmark.stores.words import CorpusStore, WordTotalsStore
 from tests.support import brute_force
 from tests.support.comparing import assert_matches_sql, assert_same_rows
 from tests.support.odd_tables import FRIEND_LIST_UPDATES, FRIEND_LISTS, RUN_RECORDS
-from tests.support.tables import frame, write_text
+from tests.support.tables import frame, write_rows, write_text
 
 
 @pytest.fixture
@@ -25,10 +27,11 @@ def store(tmp_path):
     return str(tmp_path / "store")
 
 
-def stop_before_commit(monkeypatch, table: StoredTable) -> None:
-    def stop(*arguments, **options):
-        raise KeyboardInterrupt
+def stop(*arguments, **options):
+    raise KeyboardInterrupt
+
 
+def stop_before_commit(monkeypatch, table: StoredTable) -> None:
     monkeypatch.setattr(table, "commit", stop)
 
 
@@ -36,12 +39,32 @@ def test_snapshots_replace_piled_up_commits_without_changing_the_content(spark,
     table = StoredTable(spark, store, "key bigint, n bigint", summed_by("key"))
     assert table.read().collect() == []
     for version in [1, 2, 2, 3, 4, 5, 1, 6]:
-        table.commit(spark.range(version, version + 2, numPartitions=1).selectExpr("id AS key", "1 AS n"), version)
+        rows = spark.range(version, version + 2, numPartitions=1).selectExpr("id AS key", "1 AS n")
+        table.commit(rows, Batch("stream", version))
     assert len(table.read().inputFiles()) < 6
     assert_same_rows(table.read(), [(1, 1), *((key, 2) for key in range(2, 7)), (7, 1)])
     assert_same_rows(table.read(as_of=2), [(1, 1), (2, 2), (3, 1)])
 
 
+def test_many_small_commits_leave_few_folders_to_read_and_the_large_one_alone(spark, store):
+    table = StoredTable(spark, store, "id bigint")
+    table.commit(spark.range(200_000, numPartitions=1).select(F.xxhash64("id").alias("id")))
+    (large,) = table.read().inputFiles()
+    for number in range(200):
+        table.commit(spark.range(number, number + 1, numPartitions=1))
+        files = table.read().inputFiles()
+        assert table.version() == number + 2 and large in files and len(files) <= 8
+    assert table.read().count() == 200_200 and table.read(as_of=101).count() == 200_100
+
+
+def test_a_read_for_a_few_keys_hands_them_to_the_scan(spark, store):
+    table = StoredTable(spark, store, "id bigint", clustered_by="id")
+    table.commit(spark.range(1000))
+    few = table.read(matching=spark.range(7, 8))
+    assert "EqualTo(id,7)" in few._jdf.queryExecution().executedPlan().toString()
+    assert few.count() == 1 and table.read(matching=spark.range(500, 2000, 2)).count() == 250
+
+
 def test_an_unfinished_commit_is_invisible_and_is_redone(spark, store):
     table = StoredTable(spark, store, "id bigint")
     table.commit(spark.range(2))
@@ -55,9 +78,9 @@ def test_an_unfinished_commit_is_invisible_and_is_redone(spark, store):
 def test_replace_writes_only_the_differences_within_its_scope(spark, store):
     schema = "team int, key int, value string"
     table = KeyedTable(spark, store, schema, ["team", "key"])
-    table.upsert(spark.createDataFrame([(1, 1, "same"), (1, 2, "old"), (1, 3, None), (2, 1, "other")], schema), 1)
+    table.upsert(spark.createDataFrame([(1, 1, "same"), (1, 2, "old"), (1, 3, None), (2, 1, "other")], schema))
     rows = [(1, 1, "same"), (1, 2, None), (1, 4, "new")]
-    table.replace(spark.createDataFrame([(1,)], "team int"), spark.createDataFrame(rows, schema), 2)
+    table.replace(spark.createDataFrame([(1,)], "team int"), spark.createDataFrame(rows, schema))
     assert_same_rows(table.read(), [*rows, (2, 1, "other")])
     assert table.changes(2).count() == 3
 
@@ -87,6 +110,27 @@ def test_refreshing_equals_a_full_computation_even_after_a_stop(spark, monkeypat
     assert resumed.table.changes(resumed.table.version()).count() == 0
 
 
+def test_a_rerun_after_a_stop_reports_the_changed_users(spark, monkeypatch, tmp_path, store):
+    initial = write_rows(tmp_path / "lists.parquet", "friend_lists", [(1, [2])])
+    updates = write_rows(tmp_path / "updates.parquet", "friend_list_updates", [(1, 1, [2, 3], datetime(2025, 3, 3))])
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(KeyedTable, "replace", stop)
+        upkeep.refresh_recommendations(spark, updates, store, initial)
+    assert_same_rows(upkeep.refresh_recommendations(spark, updates, store, initial), [(2, [], [3]), (3, [], [2])])
+    with pytest.raises(ValueError, match="holds 10 recommendations"):
+        upkeep.refresh_recommendations(spark, updates, store, k=3)
+
+
+def test_one_update_saves_no_copy_of_the_graph(spark, monkeypatch, store):
+    rows, update = [(user, [user + 1, user + 2]) for user in range(500)], (1, 7, [100, 200], datetime(2025, 3, 3))
+    recommendations, saved, write = RecommendationStore(spark, store), [], scratch._write_and_scan
+    recommendations.initialize(frame(spark, "friend_lists", rows))
+    monkeypatch.setattr(scratch, "_write_and_scan", lambda *given: saved.append(write(*given)) or saved[-1])
+    recommendations.apply(frame(spark, "friend_list_updates", [update]))
+    assert max(result.count() for result in saved) < 20
+    assert_same_rows(recommendations.read(), brute_force.recommendations(brute_force.updated(rows, [update])))
+
+
 def test_applying_an_earlier_pair_file_again_changes_nothing(spark, tmp_path, store):
     first = write_text(tmp_path / "z.txt", "1,2\t3\n1,5\t2\n7,8\t1\n")
     second = write_text(tmp_path / "a.txt", "2,1\t1\n1,5\t-4\n")
@@ -109,6 +153,28 @@ def test_a_dataset_handed_in_again_replaces_its_share(spark, monkeypatch, store)
     assert_same_rows(resumed.read(), [("x", 1, 1), ("w", 1, 1), ("y", 1, 1), ("z", 2, 2)])
 
 
+def test_a_file_handed_in_again_empty_loses_its_share(spark, tmp_path, store):
+    write_text(tmp_path / "in" / "b.txt", "y z\n")
+    for text in ("x y\n", ""):
+        write_text(tmp_path / "in" / "a.txt", text)
+        totals = upkeep.merge_word_totals(spark, str(tmp_path / "in"), store)
+    assert_same_rows(totals, [("y", 1, 1), ("z", 1, 1)])
+
+
+def test_loading_misses_no_file_silently_and_keeps_the_line_order(spark, tmp_path, store):
+    lines = [str(number) for number in range(100, 400)]
+    for name, text in {"empty.txt": "", "deep/er/a.txt": "\n".join(lines), "deep/_x.txt": "x", "_SUCCESS": ""}.items():
+        write_text(tmp_path / "in" / name, text)
+    corpus = CorpusStore(spark, store)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        assert [Path(path).name for path in corpus.load(str(tmp_path / "in"))] == ["_x.txt"]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert_same_rows(corpus.sizes().drop("size_mib"), [("a.txt", 300, 1200), ("empty.txt", 0, 0)])
+    assert [row.text for row in corpus.read().orderBy("split", "line_id").collect()] == lines
+
+
 def test_loading_skips_known_datasets_and_goes_on_past_unreadable_files(spark, caplog, monkeypatch, tmp_path, store):
     stopped = CorpusStore(spark, store)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from kithmark.functions.ids import with_joined
+from kithmark.jobs import upkeep
 from kithmark.queries import streams_sql
 from kithmark.sources.tables import table_path
 from kithmark.stores.graph import FriendListStore, RecommendationStore
@@ -16,6 +17,7 @@ from kithmark.stores.runs import CampaignProgressStore, DailyStatisticsStore, Fa
 from kithmark.stores.words import RunningWordCounts
 from kithmark.streaming import graph, runs, words
 from kithmark.streaming.feeds import Pace
+from tests.support import brute_force
 from tests.support.comparing import assert_matches_sql, assert_same_rows
 from tests.support.odd_tables import ODD_ROWS
 from tests.support.tables import write_rows, write_text
@@ -72,6 +74,26 @@ def test_recommendations_follow_the_feed(spark, deliver, odd_dir, store):
     assert_matches_sql(current, streams_sql.UPDATED_RECOMMENDATIONS, odd_dir)
 
 
+@pytest.mark.parametrize("steps", ["batch stream", "stream batch stream"])
+@pytest.mark.parametrize("kind", ["friend-lists", "recommendations"])
+def test_batch_jobs_and_a_stream_can_take_turns_on_one_store(spark, tmp_path, store, kind, steps):
+    initial, feed = write_rows(tmp_path / "lists.parquet", "friend_lists", []), tmp_path / "feed"
+    rows = [(n, n, [10 + n, 20 + n], datetime(2025, 3, 3)) for n in range(len(steps.split()))]
+    for step, row in zip(steps.split(), rows, strict=True):
+        if step == "batch":
+            job = upkeep.merge_friend_lists if kind == "friend-lists" else upkeep.refresh_recommendations
+            job(spark, write_rows(tmp_path / "batch.parquet", "friend_list_updates", [row]), store, initial)
+            continue
+        write_rows(feed / f"{row[0]}.parquet", "friend_list_updates", [row])
+        if kind == "friend-lists":
+            graph.stream_friend_lists(spark, str(feed), store).awaitTermination()
+        else:
+            graph.stream_recommendations(spark, str(feed), store, initial).awaitTermination()
+    lists = [row[1:3] for row in rows]
+    expected = lists if kind == "friend-lists" else brute_force.recommendations(lists)
+    assert_same_rows(upkeep.STORES[kind](spark, store).read().drop("update_id"), expected)
+
+
 def test_a_pair_is_withdrawn_for_good_once_its_friendship_arrives(spark, tmp_path, store):
     for number, (text, expected) in enumerate([("1\t2,3\n", [(2, 3, 1)]), ("3\t2\n", []), ("4\t2,3\n", [])]):
         write_text(tmp_path / "feed" / f"{number}.txt", text)
