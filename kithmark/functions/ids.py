@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from kithmark.functions.text import WHITE_SPACE
 
@@ -39,6 +40,30 @@ def with_joined(rows: DataFrame, *arrays: str) -> DataFrame:
     return rows.withColumns({name: comma_joined(name) for name in arrays})
 
 
+def has_text_ids(rows: DataFrame, column: str = "user_id") -> bool:
+    """Whether the ids in a column are text rather than numbers."""
+    return isinstance(rows.schema[column].dataType, StringType)
+
+
+def id_order(rows: DataFrame, column: str) -> Column:
+    """A key that sorts a column of ids. Numbers are their own key.
+
+    Text ids of only ASCII digits come first, by their value at any length. Other ids, and ids of
+    equal value, go by their UTF-8 bytes. That key is a struct whose last field is the ``id``.
+    """
+    ids = F.col(column)
+    if not has_text_ids(rows, column):
+        return ids
+    digits = F.when(ids.rlike(r"\A[0-9]++\z"), F.ltrim(ids, F.lit("0")))
+    return F.struct(digits.isNull(), F.length(digits), digits, ids.alias("id"))
+
+
+def sorted_ids(rows: DataFrame, column: str) -> Column:
+    """An aggregate that gathers a group's ids into an array, in the order of :func:`id_order`."""
+    keys = F.sort_array(F.collect_list(id_order(rows, column)))
+    return keys["id"] if has_text_ids(rows, column) else keys
+
+
 def unordered_pair(first: Column | str, second: Column | str) -> list[Column]:
     """Two ids as ``user_a`` and ``user_b``, the smaller one first."""
     return [F.least(first, second).alias("user_a"), F.greatest(first, second).alias("user_b")]

@@ -10,8 +10,8 @@ one ranked shortlist. A pair can reach a user's top ``k`` in only three ways:
 3. It shares long lists only. Then it must be among the first ``k`` non-friends of the shortlist,
    for everyone before it there scores at least as much.
 
-The work is quadratic in the cohorts of a list, not in its users, and is spread evenly even where
-every user is a cohort of their own.
+The work is quadratic in the cohorts of a list, not in its users. Where long lists overlap so much
+that most users are cohorts of their own, :func:`worth_expanding` leaves them to plain expansion.
 """
 
 from dataclasses import dataclass
@@ -19,14 +19,40 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithmark.functions.ids import sorted_ids
 from kithmark.operators.graph.lists import links, pair_count
 from kithmark.operators.graph.ranking import best_first, rank_candidates
-from kithmark.plans.ordering import number_rows
+from kithmark.plans.ordering import number_rows, top_per_group
 from kithmark.plans.partitioning import tiled_join
 from kithmark.plans.scratch import Saved, materialize, save
 
 _PAIR = ["user_id", "candidate_id"]
 
+# Setting up cohorts takes about as long as expanding this many of the longest short lists.
+_SETUP_COST = 16
+# Scoring a pair of cohorts takes about as long as counting this many pairs of users.
+_COHORT_PAIR_COST = 16
+# Shortlists up to this depth are cut within each task, before anything is sorted or written.
+_SHALLOW = 128
+
+
+def worth_expanding(lists: DataFrame, long_list: int) -> int:
+    """The length, ``long_list`` or more, up to which expanding the weighted lists costs less than their cohorts.
+
+    The long lists are taken by powers of two of their length, from the shortest on, for as long as
+    expanding them is cheaper than scoring the cohorts of all that are left.
+    """
+    length = F.size("friends")
+    by_magnitude = lists.filter(length > long_list).groupBy(F.floor(F.log2(length)))
+    classes = sorted(row[1:] for row in by_magnitude.agg(F.max(length), F.sum(F.pow(length, 2))).collect())
+    if classes and sum(work for _, work in classes) <= _SETUP_COST * long_list**2:
+        return classes[-1][0]
+    for longest, work in classes:
+        if work > _COHORT_PAIR_COST * _cohort_pairs(lists, long_list):
+            break
+        long_list = longest
+    return long_list
+
 
 @dataclass(frozen=True)
 class Cohorts:
@@ -107,6 +133,13 @@ def _members(memberships: DataFrame) -> DataFrame:
     )
 
 
+def _cohort_pairs(lists: DataFrame, long_list: int) -> float:
+    """The sum over the long lists of the square of their number of cohorts."""
+    memberships = materialize(_memberships(lists, long_list))
+    cohorts = memberships.join(_members(memberships), "user_id").select("list_id", "cohort").distinct()
+    return cohorts.groupBy("list_id").count().agg(F.sum(F.pow("count", 2))).first()[0]
+
+
 def _cohort_scores(memberships: DataFrame, members: DataFrame, wanted: DataFrame) -> DataFrame:
     """The ``shared`` score of a user of ``cohort`` with any different user of ``other``."""
     by_cohort = materialize(
@@ -129,17 +162,20 @@ def _shortlisted(
             "user_id", "cohort", (F.coalesce("count", F.lit(0)) + k + 1).alias("depth")
         )
     )
-    deepest = depths.groupBy("cohort").agg(F.max("depth").alias("depth"))
+    is_deep = F.col("depth") > _SHALLOW
+    deepest = save(depths.groupBy("cohort").agg(F.max("depth").alias("depth")), is_deep, depth=F.max("depth"))
     # A cohort is part of one list, so its roster is no larger than one input row.
-    rosters = members.groupBy(F.col("cohort").alias("other")).agg(
-        F.sort_array(F.collect_list("user_id")).alias("roster")
-    )
+    rosters = members.groupBy(F.col("cohort").alias("other")).agg(sorted_ids(members, "user_id").alias("roster"))
     leading = F.slice("roster", 1, F.least("depth", F.size("roster")).cast("int"))
     contenders = (
-        shared.join(deepest, "cohort")
+        shared.join(deepest.for_join(), "cohort")
         .join(rosters, "other")
-        .select("cohort", "shared", F.explode(leading).alias("candidate_id"))
+        .select("cohort", "depth", "shared", F.explode(leading).alias("candidate_id"))
     )
-    shortlists = materialize(number_rows(contenders, best_first(contenders, "shared"), by=["cohort"]))
+    order, shallow = best_first(contenders, "shared"), min(deepest.measures["depth"] or 1, _SHALLOW)
+    shortlists = top_per_group(contenders.filter(~is_deep), ["cohort"], order, shallow)
+    if deepest.count:
+        shortlists = shortlists.union(number_rows(contenders.filter(is_deep), order, by=["cohort"]))
+    shortlists = materialize(shortlists.filter("slot <= depth").drop("depth"))
     places = depths.select("user_id", "cohort", F.explode(F.sequence(F.lit(1), "depth")).alias("slot"))
     return places.join(shortlists, ["cohort", "slot"]).select(*_PAIR, F.col("shared").alias("score"))

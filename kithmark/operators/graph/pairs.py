@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from kithmark.functions.ids import DEFAULT_SHARDS, pair_key, shard_of, unordered_pair
 from kithmark.operators.graph.lists import all_users, clean_lists, entries, owner_and_friends, pair_count
-from kithmark.plans.partitioning import large_groups, task_count
+from kithmark.plans.partitioning import ROWS_PER_TASK, large_groups, task_count, tiled_join
+from kithmark.plans.scratch import materialize
 
 TILE = 512
 GATHER_LIMIT = 1_000_000
 
+_BLOCKS_PAIRED_IN_PLACE = 8
+
 # A user's load is their partners, plus this much per friend: every partner is looked up among them.
 _FRIEND_LOAD = 256
 
@@ -23,12 +26,14 @@ FRIENDSHIP_MARKER = -1
 
 def wedges(lists: DataFrame, tile: int = TILE) -> DataFrame:
     """``user_a`` and ``user_b`` for every two positions in a list, and the list's owner ``via``."""
-    return _fans(lists, _pair_tasks(lists), tile).select("user_a", F.explode("partners").alias("user_b"), "via")
+    fans = _fans(lists, *_measure(lists), tile)
+    return fans.select("user_a", F.explode("partners").alias("user_b"), "via")
 
 
 def pair_evidence(lists: DataFrame) -> DataFrame:
     """``pair_key`` and ``marker``: -1 for every list entry, and the owner for every wedge."""
-    direct = entries(lists).select(pair_key("user_id", "friend_id"), F.lit(FRIENDSHIP_MARKER))
+    marker = F.lit(FRIENDSHIP_MARKER).cast(lists.schema["user_id"].dataType)
+    direct = entries(lists).select(pair_key("user_id", "friend_id"), marker)
     return direct.union(wedges(lists).select(pair_key(), "via")).toDF("pair_key", "marker")
 
 
@@ -39,8 +44,9 @@ def pair_tallies(lists: DataFrame, gather_limit: int = GATHER_LIMIT) -> DataFram
     shuffled one by one: each user gets their greater partners as arrays, and counts them by sorting.
     A user whose load is above ``gather_limit`` is instead counted pair by pair, over all tasks.
     """
-    lists, tasks = clean_lists(lists), _pair_tasks(lists)
-    mutual = _fans(lists, tasks, TILE).select("user_a", "partners", F.array().alias("known"))
+    lists = clean_lists(lists)
+    tasks, longest = _measure(lists)
+    mutual = _fans(lists, tasks, longest, TILE).select("user_a", "partners", F.array().alias("known"))
     direct = entries(lists).select(*unordered_pair("user_id", "friend_id"))
     fans = mutual.union(direct.select("user_a", F.array(), F.array("user_b")))
     popular = large_groups(_loads(lists), ["user_a"], gather_limit, weight=F.col("load"))
@@ -115,21 +121,25 @@ def workload_profile(lists: DataFrame) -> DataFrame:
     return figures.agg(*(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in figures.columns))
 
 
-def _pair_tasks(lists: DataFrame) -> int:
-    total = lists.agg(F.sum(pair_count(F.size("friends")).cast("double"))).first()[0]
-    return task_count(lists.sparkSession, total or 0)
+def _measure(lists: DataFrame) -> tuple[int, int]:
+    """The tasks that all pairs call for, and the length of the longest list."""
+    total, longest = lists.agg(F.sum(pair_count(F.size("friends")).cast("double")), F.max(F.size("friends"))).first()
+    return task_count(lists.sparkSession, total or 0), longest or 0
 
 
-def _fans(lists: DataFrame, tasks: int, tile: int) -> DataFrame:
+def _fans(lists: DataFrame, tasks: int, longest: int, tile: int) -> DataFrame:
     """For each item ``user_a`` of the sorted list of ``via``, the ``partners`` that come after it.
 
     A list is cut into blocks of ``tile`` items and the pairs of blocks are shuffled, so that no
-    task expands more of one list than any other does.
+    task expands more of one list than any other does. The blocks of a very long list are shuffled
+    before they are paired, as its pairs of blocks would be too much for the task that reads it.
     """
     length, first, second = F.size("friends"), F.col("first"), F.col("second")
+    in_order = lists.filter(length > 1).select(F.col("user_id").alias("via"), F.sort_array("friends").alias("friends"))
+    is_very_long = length > _BLOCKS_PAIRED_IN_PLACE * tile
+    has_very_long = longest > _BLOCKS_PAIRED_IN_PLACE * tile
     tiles = (
-        lists.filter(length > 1)
-        .select(F.col("user_id").alias("via"), F.sort_array("friends").alias("friends"))
+        (in_order.filter(~is_very_long) if has_very_long else in_order)
         .withColumn("first", F.explode(F.sequence(F.lit(1), length, F.lit(tile))))
         .withColumn("second", F.explode(F.sequence(first, length, F.lit(tile))))
         .select(
@@ -139,11 +149,24 @@ def _fans(lists: DataFrame, tasks: int, tile: int) -> DataFrame:
         )
         .repartition(tasks)
     )
+    if has_very_long:
+        tiles = tiles.union(_tiles_of_shuffled_blocks(in_order.filter(is_very_long), tile))
     partners = F.coalesce("tails", F.slice("heads", F.col("place") + 2, tile))
     heads = tiles.select("*", F.posexplode("heads").alias("place", "user_a"))
     return heads.select("user_a", partners.alias("partners"), "via")
 
 
+def _tiles_of_shuffled_blocks(in_order: DataFrame, tile: int) -> DataFrame:
+    blocks = materialize(
+        in_order.withColumn("list_id", F.monotonically_increasing_id())
+        .withColumn("first", F.explode(F.sequence(F.lit(1), F.size("friends"), F.lit(tile))))
+        .select("list_id", "via", "first", F.slice("friends", F.col("first"), tile).alias("heads"))
+    )
+    others = blocks.selectExpr("list_id", "first AS second", "heads AS tails")
+    paired = tiled_join(blocks, others, ["list_id"], tile=4, matches_per_task=max(1, 2 * ROWS_PER_TASK // tile**2))
+    return paired.filter("first <= second").selectExpr("via", "heads", "if(second > first, tails, NULL)")
+
+
 def _loads(lists: DataFrame) -> DataFrame:
     """An upper bound on the ``load`` that each list puts on each of its users."""
     length = F.col("length")

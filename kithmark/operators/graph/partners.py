@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithmark.operators.graph.lists import owner_and_friends
+from kithmark.operators.graph.long_lists import worth_expanding
 from kithmark.plans.partitioning import ROWS_PER_TASK, task_count
 from kithmark.plans.scratch import save
 
-# Setting up cohorts takes about as long as expanding this many of the longest short lists.
-_COHORT_SETUP_COST = 16
+# A list is delivered in shares of at most this part of a task's work, so that shares can be dealt evenly.
+_SHARES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -24,7 +25,7 @@ class Limits:
     """Where the plan changes to cope with popular users. No result depends on these values."""
 
     long_list: int = 2048
-    """Lists with more items are not expanded into their pairs, unless there are only a few such."""
+    """Lists with more items are not expanded into their pairs, unless that is the cheaper way."""
     rows_per_task: int = ROWS_PER_TASK
     """The partners that one task should count; a user with more is spread over all tasks."""
 
@@ -57,11 +58,12 @@ class Deliveries:
         is_long = F.size("friends") > limits.long_list
         # A list of one item scores nothing but still says who is friends with whom.
         pieces = chunked(lists.withColumn("is_long", is_long), F.when(is_long, 1).otherwise(limits.long_list))
+        pieces = _in_shares(pieces, limits.rows_per_task)
         by_user = _deliver(pieces, users).groupBy("user_id")
         loads = by_user.agg(F.sum("load").alias("load"), F.max("is_long").alias("is_long"))
         is_overloaded = F.col("load") > limits.rows_per_task
         total, any_overloaded, any_long = loads.agg(F.sum("load"), F.max(is_overloaded), F.max("is_long")).first()
-        if any_long and (longest := _longest_if_cheap(lists.filter(is_long), limits)):
+        if any_long and (longest := worth_expanding(lists, limits.long_list)) > limits.long_list:
             return cls.measure(lists, users, replace(limits, long_list=longest))
         tasks = task_count(lists.sparkSession, total or 0, limits.rows_per_task)
         if (total or 0) > limits.rows_per_task:
@@ -88,17 +90,20 @@ class Deliveries:
         return scores.union(_sum_weights(copies.join(self.overloaded, "user_id", "left_semi")))
 
 
-def _longest_if_cheap(long_lists: DataFrame, limits: Limits) -> int | None:
-    """The greatest length, if expanding all long lists is quicker than treating them apart."""
+def _in_shares(lists: DataFrame, rows_per_task: int) -> DataFrame:
+    """Each list once for every ``share`` of its places from ``first`` on. The owner has place 0."""
     length = F.size("friends")
-    longest, work = long_lists.agg(F.max(length), F.sum(F.pow(length, 2))).first()
-    return longest if work <= _COHORT_SETUP_COST * limits.long_list**2 else None
+    shared = lists.withColumn("share", F.ceil(rows_per_task / _SHARES_PER_TASK / length).cast("int"))
+    return shared.withColumn("first", F.explode_outer(F.sequence(F.lit(0), length, "share")))
 
 
 def _deliver(lists: DataFrame, users: DataFrame | None) -> DataFrame:
-    """What each list tells each of its users: their ``partners``, and who is ``known`` already."""
-    copies = lists.withColumnRenamed("user_id", "owner").select(
-        "*", F.posexplode(owner_and_friends("owner")).alias("place", "user_id")
+    """What each share of a list tells its users: their ``partners``, and who is ``known`` already."""
+    receivers = F.slice(owner_and_friends("owner"), F.col("first") + 1, F.col("share"))
+    copies = (
+        lists.withColumnRenamed("user_id", "owner")
+        .select("*", F.posexplode(receivers).alias("place", "user_id"))
+        .withColumn("place", F.col("first") + F.col("place"))
     )
     if users is not None:
         copies = copies.join(users, "user_id", "left_semi")

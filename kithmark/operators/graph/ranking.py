@@ -1,15 +1,15 @@
 """From scored candidates to ranked lists."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from kithmark.functions.ids import comma_joined
+from kithmark.functions.ids import comma_joined, id_order, sorted_ids
 from kithmark.plans.ordering import top_per_group
+from kithmark.plans.partitioning import large_groups
 
 DEFAULT_LENGTH = 10
+CANDIDATES_PER_PIECE = 1_000_000
 
 
 def best_first(scored: DataFrame, score: str, decimals: int = 9) -> list[Column]:
@@ -20,7 +20,7 @@ def best_first(scored: DataFrame, score: str, decimals: int = 9) -> list[Column]
     """
     fractional = isinstance(scored.schema[score].dataType, DoubleType)
     compared = F.rint(F.col(score) * 10**decimals) if fractional else F.col(score)
-    return [compared.desc(), F.col("candidate_id")]
+    return [compared.desc(), id_order(scored, "candidate_id")]
 
 
 def rank_candidates(
@@ -32,8 +32,12 @@ def rank_candidates(
 
 
 def merge_scores(scored: DataFrame) -> DataFrame:
-    """The sum of all partial counts per user and candidate, even if it is not positive."""
-    return scored.groupBy("user_id", "candidate_id").agg(F.sum("mutual_count").alias("mutual_count"))
+    """The sum of all partial counts per user and candidate, even if it is not positive.
+
+    The sum is a decimal, because a few counts of eighteen digits add up to more than a bigint holds.
+    """
+    total = F.sum(F.col("mutual_count").cast("decimal(28,0)"))
+    return scored.groupBy("user_id", "candidate_id").agg(total.alias("mutual_count"))
 
 
 def collect_ranked(ranked: DataFrame) -> DataFrame:
@@ -48,16 +52,39 @@ def cover_users(users: DataFrame, recommendations: DataFrame) -> DataFrame:
     return covered.withColumn("recommendations", F.coalesce("recommendations", F.array()))
 
 
-def candidate_lists(scored: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
-    """Each group's ``candidates`` as ``id:count,...``, best first and never cut.
+def candidate_lists(scored: DataFrame, reach: DataFrame | None = None) -> DataFrame:
+    """Each user's ``candidates`` as ``id:count,...``, best first and never cut.
 
-    The whole list is one value, so a group is as large as its output row. Where the format allows
-    several lines per user, group by a block as well. Candidates with equal counts are sorted and
-    written out together, as plain numbers, which is several times faster than sorting pairs.
+    The candidates of a user who has very many are sorted over all tasks and written out in pieces,
+    so that only the finished text meets in one. Such users are found by counting ``scored``, or
+    from a cheaper table whose ``reach`` adds up to at least each ``user_id``'s candidates.
     """
+    sizes = scored.withColumn("reach", F.lit(1)) if reach is None else reach
+    popular = large_groups(sizes, ["user_id"], CANDIDATES_PER_PIECE, weight=F.col("reach"))
+    if popular is None:
+        return _whole_lists(scored)
+    usual = _whole_lists(scored.join(popular, "user_id", "left_anti"))
+    return usual.union(_pieced_lists(scored.join(popular, "user_id", "left_semi")))
+
+
+def _whole_lists(scored: DataFrame) -> DataFrame:
+    """Candidates with equal counts are sorted as plain ids, which is several times faster than sorting pairs."""
     suffix = F.concat(F.lit(":"), F.col("mutual_count").cast("string"))
-    tied = comma_joined(F.sort_array(F.collect_list("candidate_id")))
+    tied = comma_joined(sorted_ids(scored, "candidate_id"))
     items = F.concat(F.replace(tied, F.lit(","), F.concat(suffix, F.lit(","))), suffix)
-    levels = scored.repartition(*by).groupBy(*by, "mutual_count").agg(items.alias("items"))
-    in_order = F.sort_array(F.collect_list(F.struct("mutual_count", "items")), asc=False)
-    return levels.groupBy(*by).agg(F.array_join(in_order["items"], ",").alias("candidates"))
+    levels = scored.repartition("user_id").groupBy("user_id", "mutual_count").agg(items.alias("items"))
+    return _joined_in_order(levels.withColumn("rank", -F.col("mutual_count")), "user_id").drop("rank")
+
+
+def _pieced_lists(scored: DataFrame) -> DataFrame:
+    rank = F.struct(-F.col("mutual_count"), id_order(scored, "candidate_id"))
+    items = scored.withColumns({"rank": rank, "items": F.concat_ws(":", "candidate_id", "mutual_count")})
+    ranged = items.repartitionByRange("user_id", "rank").withColumn("piece", F.spark_partition_id())
+    pieces = _joined_in_order(ranged, "user_id", "piece").withColumnRenamed("candidates", "items")
+    return _joined_in_order(pieces, "user_id").drop("rank")
+
+
+def _joined_in_order(parts: DataFrame, *by: str) -> DataFrame:
+    """Each group's first ``rank``, and its ``items`` in rank order as one text, ``candidates``."""
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "items")))
+    return parts.groupBy(*by).agg(F.min("rank").alias("rank"), F.array_join(in_order["items"], ",").alias("candidates"))

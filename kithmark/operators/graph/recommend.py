@@ -8,6 +8,7 @@ counts. Inputs are read several times, so pass scans or materialized results.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithmark.functions.ids import has_text_ids
 from kithmark.operators.graph.lists import all_users, clean_lists
 from kithmark.operators.graph.long_lists import Cohorts
 from kithmark.operators.graph.partners import Deliveries, Limits, chunked
@@ -62,7 +63,8 @@ def _best_partners(
 ) -> DataFrame:
     # A saved table forgets that its lists hold no nulls. Knowing it, Spark sorts ids without boxing them.
     weighted = clean_lists(lists).withColumn("weight", F.lit(1) if weight is None else weight)
-    deliveries, top_by_count = Deliveries.measure(weighted, users, limits), k if weight is None else None
+    deliveries = Deliveries.measure(weighted, users, limits)
+    top_by_count = k if weight is None and not has_text_ids(lists) else None
     if not deliveries.reach_long_list:
         return rank_candidates(deliveries.scores(top_by_count), k, "score")
     cohorts = Cohorts.find(weighted, users, limits.long_list)

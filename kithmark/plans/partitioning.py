@@ -99,7 +99,9 @@ def lookup(
     return salted.join(blocked(table.rows, every_block(block)), [*key, block], how).drop(block)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile: int = 1024) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: Sequence[str], tile: int = 1024, matches_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """An inner equi-join for keys that may have very many rows on both sides.
 
     The matches of a key are cut into tiles of about ``tile`` by ``tile`` rows, and the tiles are
@@ -115,7 +117,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile: int
     matches, longest = sizes.agg(
         F.sum(F.col("_lefts").cast("double") * F.col("_rights")), F.max(F.greatest("_lefts", "_rights"))
     ).first()
-    tasks = task_count(left.sparkSession, matches or 0)
+    tasks = task_count(left.sparkSession, matches or 0, matches_per_task)
     if (longest or 0) <= tile:
         return left.repartition(tasks, *key).join(right.repartition(tasks, *key), list(key))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kithmark.plans import scratch
 from kithmark.plans.iteration import iterate
 from kithmark.plans.ordering import running_total
-from kithmark.plans.partitioning import block_of, large_groups, spread, tiled_join, with_block_count
+from kithmark.plans.partitioning import block_of, large_groups, lookup, spread, tiled_join, with_block_count
 from kithmark.plans.quantiles import exact_quantiles
 from tests.support.comparing import assert_same_rows
 from tests.support.tables import write_text
@@ -61,6 +61,17 @@ def test_tiled_join_finds_every_match_once(rows, tile):
     assert_same_rows(tiled_join(left, right, ["key"], tile), expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_that_cannot_broadcast_splits_a_hot_key(spark, as_on_a_cluster, monkeypatch, how):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 2)
+    probes = spark.range(600).selectExpr("if(id % 2 = 0, 7, nullif(id % 50, 1)) AS key", "id AS _block", "map(1, 2) m")
+    table = scratch.save(spark.range(20).selectExpr("id % 10 AS key", "id AS value"))
+    found = lookup(probes, table, ["key"], how, block_size=40).drop("m")
+    assert_same_rows(found, probes.join(table.rows, "key", how).drop("m").collect())
+    hot_tasks = {task for task, key in found.select(F.spark_partition_id(), "key").collect() if key == 7}
+    assert len(hot_tasks) > 1 or how == "left_anti"
+
+
 def test_only_large_groups_are_cut_into_blocks(rows):
     assert large_groups(rows, ["key"], 400) is None
     blocked = with_block_count(rows, ["key"], large_groups(rows, ["key"], 90)).withColumn("block", block_of("n"))

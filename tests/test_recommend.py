@@ -1,5 +1,6 @@
 """Recommendations against a brute-force count, on every path that the plan can take."""
 
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -8,6 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from kithmark.operators.graph import long_lists
+from kithmark.operators.graph.long_lists import worth_expanding
 from kithmark.operators.graph.pairs import candidate_pairs, pair_tallies, shard_sizes, wedges, workload_profile
 from kithmark.operators.graph.partners import Deliveries, Limits
 from kithmark.operators.graph.recommend import approximate_candidates, recommend, top_candidates, weighted_candidates
@@ -26,6 +29,13 @@ PATHS = {
 }
 
 
+@pytest.fixture
+def with_cohorts(monkeypatch):
+    """Use cohorts even where they do not pay, and make some of their shortlists deep."""
+    monkeypatch.setattr(long_lists, "_COHORT_PAIR_COST", 0)
+    monkeypatch.setattr(long_lists, "_SHALLOW", 12)
+
+
 def test_higher_counts_come_first_and_ties_go_to_the_smaller_id(spark):
     expected = [(1, [4, 9]), (2, [9, 10]), (3, [10]), (4, [1, 9]), (7, []), (9, [1, 2, 4]), (10, [2, 3])]
     assert_same_rows(recommend(lists_frame(spark, VALID_GRAPH)), expected)
@@ -37,13 +47,13 @@ def test_a_tie_at_the_last_place_is_cut(spark):
 
 
 @pytest.mark.parametrize("seed, path", list(enumerate(PATHS)))
-def test_top_candidates_are_exact(spark, seed, path):
+def test_top_candidates_are_exact(spark, with_cohorts, seed, path):
     rows = brute_force.random_lists(seed)
     result = top_candidates(lists_frame(spark, rows), k=4, limits=PATHS[path])
     assert_same_rows(result, brute_force.top_candidates(rows, k=4))
 
 
-def test_long_lists_are_exact_when_every_join_shuffles(spark, as_on_a_cluster):
+def test_long_lists_are_exact_when_every_join_shuffles(spark, with_cohorts, as_on_a_cluster):
     result = top_candidates(lists_frame(spark, FRIEND_LISTS), limits=Limits(long_list=2))
     assert_same_rows(result, brute_force.top_candidates(FRIEND_LISTS))
 
@@ -56,19 +66,29 @@ def test_long_lists_are_treated_apart_only_when_that_pays(spark, copies, apart):
     assert_same_rows(top_candidates(lists, limits=limits), brute_force.top_candidates(rows))
 
 
+def test_overlapping_long_lists_are_expanded_and_only_the_longest_gets_cohorts(spark):
+    draw = random.Random(2)
+    overlapping = [(-n, draw.sample(range(1, 90), 30)) for n in range(17)]
+    for rows in (overlapping, [*overlapping, (-99, list(range(1, 700)))]):
+        lists = lists_frame(spark, rows)
+        assert worth_expanding(lists.withColumn("weight", F.lit(1)), 20) == 30
+        result = top_candidates(lists, limits=Limits(long_list=20, rows_per_task=2_000))
+        assert_same_rows(result, brute_force.top_candidates(rows))
+
+
 def test_the_smallest_ids_are_found_behind_many_repeats(spark):
     rows = [*[(100, [1, 2])] * 40, (1, [2]), *((owner, [1, *[2] * 9]) for owner in range(50, 60)), (101, [1, 7, 8, 9])]
     assert_same_rows(top_candidates(lists_frame(spark, rows), k=2), brute_force.top_candidates(rows, k=2))
 
 
-def test_friends_at_the_front_of_a_long_list_leave_no_gaps(spark):
+def test_friends_at_the_front_of_a_long_list_leave_no_gaps(spark, with_cohorts):
     rows = [(0, list(range(1, 40))), (39, list(range(1, 30))), *((user, [20]) for user in range(1, 19))]
     result = top_candidates(lists_frame(spark, rows), k=3, limits=Limits(long_list=5))
     assert_same_rows(result, brute_force.top_candidates(rows, k=3))
 
 
 @pytest.mark.parametrize("path", ["plain", "both"])
-def test_chosen_users_get_the_rows_of_a_full_run(spark, path):
+def test_chosen_users_get_the_rows_of_a_full_run(spark, with_cohorts, path):
     rows, chosen = brute_force.random_lists(11), [3, 7, 20, 1000]
     users = spark.createDataFrame([(user,) for user in chosen], "user_id bigint")
     result = top_candidates(lists_frame(spark, rows), users=users, limits=PATHS[path])
@@ -76,7 +96,7 @@ def test_chosen_users_get_the_rows_of_a_full_run(spark, path):
 
 
 @pytest.mark.parametrize("path", ["plain", "both"])
-def test_weighted_candidates_are_exact_and_symmetric(spark, path):
+def test_weighted_candidates_are_exact_and_symmetric(spark, with_cohorts, path):
     rows = brute_force.random_lists(12)
     found = weighted_candidates(lists_frame(spark, rows), limits=PATHS[path]).collect()
     assert_same_rows(found, brute_force.top_candidates(rows, weighted=True))
