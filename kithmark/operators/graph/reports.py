@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from kithmark.functions.ids import comma_joined
 from kithmark.operators.graph.ranking import cover_users
 from kithmark.plans.ordering import number_rows
-from kithmark.plans.partitioning import tiled_join
-from kithmark.plans.scratch import materialize
+from kithmark.plans.partitioning import lookup, tiled_join
+from kithmark.plans.scratch import materialize, save
 
 # The users whom the standard report covers, in its order.
 REPORT_USERS = (924, 8941, 8942, 9019, 9020, 9021, 9022, 9990, 9992, 9993)
@@ -65,6 +65,7 @@ def with_reasons(ranked: DataFrame, lists: DataFrame) -> DataFrame:
     Each entry looks up its user's few candidates in its own list, so no list is expanded.
     """
     ranked = materialize(ranked)
+    shown = save(ranked.select("user_id", "candidate_id"))
     entries = materialize(
         lists.select(F.monotonically_increasing_id().alias("list_id"), F.col("user_id").alias("owner"), "friends")
         .select("list_id", "owner", F.explode("friends").alias("user_id"))
@@ -73,7 +74,7 @@ def with_reasons(ranked: DataFrame, lists: DataFrame) -> DataFrame:
     )
     present = entries.select("list_id", F.col("user_id").alias("candidate_id"))
     owners = (
-        entries.join(ranked.select("user_id", "candidate_id"), "user_id")
+        lookup(entries, shown, ["user_id"])
         .filter("repeated OR user_id != candidate_id")
         .join(present, ["list_id", "candidate_id"], "left_semi")
         .groupBy("user_id", "candidate_id")

@@ -1,17 +1,22 @@
 """Communities and cores: the dense parts of the network."""
 
 from functools import partial, reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithmark.operators.network.graph import Network
+from kithmark.plans.components import label_components
 from kithmark.plans.iteration import iterate
+from kithmark.plans.partitioning import lookup
 from kithmark.plans.scratch import materialize, save
 
 _BOUNDING_STEPS = 3
 # A peeling step reads its input twice, so the plan doubles with each one until it is saved.
 _PEELS_PER_SAVE = 3
+# Finding whole chains of leavers costs about as much as this many saves.
+_SAVES_PER_COLLAPSE = 6
 
 
 def communities(network: Network, steps: int = 10) -> DataFrame:
@@ -28,7 +33,7 @@ def communities(network: Network, steps: int = 10) -> DataFrame:
 
     labels = iterate(network.users.select("user_id", F.col("user_id").alias("community_id")), step, steps)
     sizes = labels.groupBy("community_id").agg(F.count("*").alias("community_size"))
-    return labels.join(materialize(sizes), "community_id").select("user_id", "community_id", "community_size")
+    return lookup(labels, save(sizes), ["community_id"]).select("user_id", "community_id", "community_size")
 
 
 def core_numbers(network: Network) -> DataFrame:
@@ -37,7 +42,8 @@ def core_numbers(network: Network) -> DataFrame:
     An upper bound starts at a user's friend count and falls a few times to the largest ``h`` such
     that ``h`` friends have a bound of at least ``h`` (Lü, Zhou, Zhang and Stanley, 2016). Then all
     levels up to those bounds are peeled side by side. Only users who leave a level send messages,
-    so the long tail of small changes does not pass over all friendships again.
+    so the long tail of small changes does not pass over all friendships again. Where peeling drags
+    on, as it does along a thin path, whole chains of users are taken out at once.
     """
     start = network.users.filter("friend_count > 0").select("user_id", F.col("friend_count").alias("level"))
     bounds = iterate(start, partial(_h_index, network), _BOUNDING_STEPS)
@@ -78,9 +84,13 @@ def _peel(network: Network, members: DataFrame) -> DataFrame:
     left_level = F.when(is_leaving, F.col("level"))
     save_members = partial(save, counting=is_leaving, lowest=F.min(left_level), highest=F.max(left_level))
     settled, open_levels, saved = [], None, save_members(members)
-    while saved.count:
+    for saves in count(1):
+        if not saved.count:
+            break
         is_open = F.col("level").between(saved.measures["lowest"], saved.measures["highest"])
         members = saved.rows.filter(is_open)
+        if saves % _SAVES_PER_COLLAPSE == 0:
+            members = materialize(_with_doomed_chains(network, members))
         for _ in range(_PEELS_PER_SAVE):
             members = _without_leavers(network, members)
         previous, saved = saved, save_members(members)
@@ -92,6 +102,18 @@ def _peel(network: Network, members: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, settled, saved.rows)
 
 
+def _with_doomed_chains(network: Network, members: DataFrame) -> DataFrame:
+    """Mark as leaving everyone whom a chain of members without a friend to spare ties to a leaver."""
+    member = ["user_id", "level"]
+    tight = save(members.filter("spare <= 0"))
+    heard = network.send(tight.rows, "level", F.struct(*member).alias("sender"))
+    ties = lookup(heard, tight, member, "left_semi").filter("sender.user_id < user_id")
+    chains = materialize(label_components(ties.select("sender", F.struct(*member))).select("node.*", "component_id"))
+    falling = save(chains.join(tight.rows.filter("spare < 0"), member).select("component_id").distinct())
+    doomed = lookup(chains, falling, ["component_id"]).select(*member, F.lit(-1).alias("doom"))
+    return members.join(doomed, member, "left").select(*member, F.coalesce("doom", "spare").alias("spare"))
+
+
 def _without_leavers(network: Network, members: DataFrame) -> DataFrame:
     losses = network.send(members.filter("spare < 0"), "level", F.lit(-1), F.lit(False))
     return (

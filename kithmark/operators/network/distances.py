@@ -4,25 +4,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithmark.operators.graph.ranking import DEFAULT_LENGTH
+from kithmark.operators.network.chains import chain_ends
 from kithmark.operators.network.graph import Network
 from kithmark.plans.ordering import top_per_group
 from kithmark.plans.scratch import materialize, save, scan_together
 
+NEAR_LEVELS = 6
+
 
 def best_connected_user(network: Network) -> DataFrame:
     """The ``user_id`` with the most friends; a tie goes to the smaller id."""
     return network.users.orderBy(F.desc("friend_count"), "user_id").limit(1).select("user_id")
 
 
-def distances_from(network: Network, starts: DataFrame) -> DataFrame:
+def distances_from(network: Network, starts: DataFrame, near: int = NEAR_LEVELS) -> DataFrame:
     """Per user: the ``hops`` from the nearest start, and ``via_id``, their first friend nearer it.
 
     Both are null for users out of reach. A friend of one level lies in the level before, the same
-    level or the next, so only two levels are ever compared, however deep the search goes.
+    level or the next, so only two levels are ever compared. A few levels reach nearly everyone.
+    The search then goes on in what is left of the graph, and crosses each thin path in one step.
     """
     id_type = starts.schema["user_id"].dataType
     levels = [save(starts.select("user_id", F.lit(0).alias("hops"), F.lit(None).cast(id_type).alias("via_id")))]
-    while levels[-1].count:
+    while levels[-1].count and len(levels) <= near:
         hops = len(levels)
         offers = network.send(levels[-1].rows, F.lit(hops).alias("hops"), F.col("user_id").alias("via_id"))
         nearest = (
@@ -31,7 +35,10 @@ def distances_from(network: Network, starts: DataFrame) -> DataFrame:
             .agg(F.min("hops").alias("hops"), F.min("via_id").alias("via_id"))
         )
         levels.append(save(nearest.filter(F.col("hops") == hops)))
-    return network.users.select("user_id").join(scan_together(levels), "user_id", "left")
+    reached = scan_together(levels)
+    if levels[-1].count:
+        reached = reached.union(_far_distances(network, reached, levels[-1].rows))
+    return network.users.select("user_id").join(reached, "user_id", "left")
 
 
 def backfill(network: Network, k: int = DEFAULT_LENGTH) -> DataFrame:
@@ -55,6 +62,33 @@ def backfill(network: Network, k: int = DEFAULT_LENGTH) -> DataFrame:
     )
 
 
+def _far_distances(network: Network, reached: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The rows of the users beyond the frontier. Distances fall until no shorter way is found (Bellman and Ford)."""
+    far = network.adjacency.join(reached, "user_id", "left_anti")
+    edges = materialize(far.select("user_id", F.explode("friends").alias("friend_id"), "friend_count"))
+    arms = chain_ends(edges.filter("friend_count = 2").drop("friend_count"))
+    ways = materialize(
+        arms.selectExpr("stack(2, end, user_id, user_id, end) AS (user_id, target)", "length")
+        .union(edges.filter("friend_count != 2").selectExpr("friend_id", "user_id", "1"))
+        .join(edges.selectExpr("user_id AS target"), "target", "left_semi")
+    )
+    known = save(frontier.selectExpr("user_id", "hops", "true AS is_new"))
+    while known.count:
+        offers = known.rows.filter("is_new").join(ways, "user_id").selectExpr("target", "hops + length", "NULL")
+        nearest = known.rows.selectExpr("user_id", "hops", "hops AS before").union(offers).groupBy("user_id")
+        shortest = nearest.agg(F.min("hops").alias("hops"), F.expr("NOT min(hops) <=> min(before) AS is_new"))
+        previous, known = known, save(shortest, F.col("is_new"))
+        previous.discard()
+
+    hops = known.rows.select("user_id", "hops")
+    return (
+        edges.join(hops, "user_id")
+        .join(hops.selectExpr("user_id AS friend_id", "hops + 1 AS hops"), ["friend_id", "hops"], "left_semi")
+        .groupBy("user_id", "hops")
+        .agg(F.min("friend_id").alias("via_id"))
+    )
+
+
 def _short_of_candidates(network: Network, k: int) -> tuple[DataFrame, DataFrame]:
     """The first two levels around each ``source`` whose second level has fewer than ``k`` users."""
     # A friend with k more friends than the user must have k whom the user does not know.

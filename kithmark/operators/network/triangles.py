@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from kithmark.functions.ids import unordered_pair
 from kithmark.operators.graph.lists import pair_count
 from kithmark.operators.network.graph import Network
-from kithmark.plans.partitioning import task_count
-from kithmark.plans.scratch import materialize
+from kithmark.plans.partitioning import lookup, task_count
+from kithmark.plans.scratch import materialize, save
 
 
 def friendship_strength(network: Network) -> DataFrame:
@@ -59,7 +59,7 @@ def _closed_edges(network: Network) -> DataFrame:
     )
     edge = F.struct(F.col("user_id").alias("second"), (F.col("degree") + F.col("friend_count")).alias("degrees"))
     upward = materialize(
-        heard.join(network.users, "user_id")
+        lookup(heard, save(network.users), ["user_id"])
         .filter("degree < friend_count OR (degree = friend_count AND first < user_id)")
         .groupBy("first")
         .agg(F.collect_list(edge).alias("edges"))
@@ -69,6 +69,6 @@ def _closed_edges(network: Network) -> DataFrame:
     edges = upward.repartition(task_count(upward.sparkSession, work)).select(
         "first", above.alias("above_first"), F.inline("edges")
     )
-    seconds = upward.select(F.col("first").alias("second"), above.alias("above_second"))
+    seconds = save(upward.select(F.col("first").alias("second"), above.alias("above_second")))
     thirds = F.coalesce(F.array_intersect("above_first", "above_second"), F.array())
-    return edges.join(seconds, "second", "left").select("first", "second", "degrees", thirds.alias("thirds"))
+    return lookup(edges, seconds, ["second"], "left").select("first", "second", "degrees", thirds.alias("thirds"))

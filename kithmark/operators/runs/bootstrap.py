@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithmark.operators.runs.statistics import BY_DATASET_AND_METHOD, SECONDS, timed
-from kithmark.plans.partitioning import task_count
+from kithmark.plans.partitioning import lookup, task_count
 from kithmark.plans.scratch import save
 
 BINS = 24
@@ -37,7 +37,7 @@ def mean_intervals(
     )
     bin_number = F.width_bucket(SECONDS, "least", "most", F.lit(BINS))
     bins = (
-        times.join(groups.rows, list(by))
+        lookup(times, groups, by)
         .groupBy(*groups.rows.columns, bin_number.alias("bin"))
         .agg(F.count("*").alias("size"), F.avg(SECONDS).alias("mean"), F.var_pop(SECONDS).alias("variance"))
     )

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithmark.functions.runs import is_timed, succeeded
+from kithmark.plans.partitioning import lookup
 from kithmark.plans.quantiles import exact_quantiles
-from kithmark.plans.scratch import materialize
+from kithmark.plans.scratch import save
 
 SECONDS = "execution_time_seconds"
 BY_METHOD = ("method",)
@@ -91,4 +92,4 @@ def approximate_percentiles(
 
 def _with_quartiles(runs: DataFrame, by: Sequence[str]) -> DataFrame:
     quartiles = exact_quantiles(timed(runs), by, SECONDS, {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    return timed(runs).join(materialize(quartiles), list(by))
+    return lookup(timed(runs), save(quartiles), by)

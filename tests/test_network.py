@@ -1,12 +1,13 @@
 """Network analyses against brute force, with popular users cut into blocks."""
 
 import random
-from itertools import combinations
+from itertools import combinations, count
 
 import pytest
 
 from kithmark.operators.network import cohesion, components, distances, influence, similarity, triangles
 from kithmark.operators.network.graph import Network
+from kithmark.plans import scratch
 from kithmark.queries import network as queries
 from kithmark.queries import network_sql
 from tests.support import brute_force
@@ -69,6 +70,34 @@ def test_a_chain_is_peeled_off_a_clique_link_by_link(spark):
     assert_same_rows(result, brute_force.core_numbers(brute_force.friends_of(rows)))
 
 
+def separation(graph: dict[int, set[int]], start: int) -> list[tuple]:
+    hops = brute_force.distances(graph, start)
+    nearer = {user: [friend for friend in graph[user] if hops[friend] < hops[user]] for user in hops}
+    return [(user, hops.get(user), min(nearer.get(user, []), default=None)) for user in graph]
+
+
+def test_a_path_of_thousands_takes_few_steps(spark, monkeypatch):
+    path = [5, *random.Random(1).sample(range(10, 10**6), 2_000)]
+    rows = [(a, [b]) for a, b in [*combinations(range(6), 2), *zip(path, path[1:])]]
+    graph, thin = brute_force.friends_of(rows), Network.from_lists(lists_frame(spark, rows))
+    steps, write = [], scratch._write_and_scan
+    monkeypatch.setattr(scratch, "_write_and_scan", lambda *given: steps.append(1) or write(*given))
+    assert_same_rows(distances.distances_from(thin, distances.best_connected_user(thin)), separation(graph, 5))
+    assert len(steps) < 30
+    assert_same_rows(cohesion.core_numbers(thin), brute_force.core_numbers(graph))
+    assert len(steps) < 110
+
+
+@pytest.mark.parametrize("near", [0, 3])
+def test_paths_with_forks_loops_and_rings_keep_their_distances(spark, near):
+    draw, fresh, rows = random.Random(7), count(100), [(90, [91]), (91, [92]), (92, [90])]
+    for first, last in [(0, 1), (1, 1), *(draw.choices(range(10), k=2) for _ in range(14))]:
+        path = [first, *(next(fresh) for _ in range(draw.randint(2, 12))), last]
+        rows += [(a, [b]) for a, b in zip(path, path[1:])]
+    found = distances.distances_from(Network.from_lists(lists_frame(spark, rows)), spark.range(1).toDF("user_id"), near)
+    assert_same_rows(found, separation(brute_force.friends_of(rows), 0))
+
+
 def test_backfill_takes_the_nearest_users_in_id_order(network):
     assert_same_rows(distances.backfill(network), brute_force.backfill(GRAPH))
 
