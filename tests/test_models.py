@@ -11,7 +11,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from kithmark.jobs import training
-from kithmark.models import embeddings, logistic, packed, run_failure, run_time
+from kithmark.models import embeddings, logistic, neighbours, packed, run_failure, run_time
 from kithmark.operators.network.graph import Network
 from kithmark.queries import recommendations as queries
 from kithmark.sources.tables import load_table, table_path
@@ -124,7 +124,7 @@ def test_vectors_find_hidden_friendships(spark):
     rows = [(a, [b]) for a, b in [*(set(pairs) - hidden), *(draw.sample(range(480), 2) for _ in range(200))]]
     network, graph = Network.from_lists(lists_frame(spark, rows)), brute_force.friends_of(rows)
     vectors = embeddings.user_vectors(network)
-    strangers = embeddings.closest_strangers(vectors, network, bucket_size=32)
+    strangers = neighbours.closest_strangers(vectors, network, bucket_size=32)
     found = {(row.user_id, row.candidate_id) for row in strangers.collect()}
     assert len(found & hidden) >= 0.85 * len(hidden)
     assert any(not graph[user] & graph[candidate] for user, candidate in found)
@@ -135,7 +135,26 @@ def test_vectors_find_hidden_friendships(spark):
         for user in points
         for other in sorted(points.keys() - graph[user] - {user}, key=lambda other: -points[user] @ points[other])[:10]
     }
-    assert len(found & closest) >= 0.8 * len(closest)
+    assert len(found & closest) >= 0.95 * len(closest)
+
+
+@pytest.mark.parametrize("users, followers", [(300, 0), (2_500, 900)], ids=["small", "with a crowded bucket"])
+def test_recall_holds_at_every_size(spark, users, followers):
+    draw = random.Random(9)
+    rows = [(user, [user // 10 * 10 + draw.randrange(10) for _ in range(4)]) for user in range(followers, users)]
+    rows += [(user, [draw.randrange(followers, users)]) for user in range(followers, users)]
+    rows += [(users, list(range(followers + 1)))]
+    network, graph = Network.from_lists(lists_frame(spark, rows), block_size=500), brute_force.friends_of(rows)
+    vectors = embeddings.user_vectors(network)
+    found = {row[0:3:2] for row in neighbours.closest_strangers(vectors, network, bucket_size=160).collect()}
+
+    points = np.array([row.vector for row in sorted(vectors.collect())])
+    similarities = points @ points.T
+    for user, friends in graph.items():
+        similarities[user, [user, *friends]] = -np.inf
+    closest = {(user, other) for user in graph for other in np.argsort(-similarities[user])[:10].tolist()}
+    assert len(found & closest) >= 0.95 * len(closest)
+    assert all(candidate not in graph[user] for user, candidate in found)
 
 
 def test_latent_recommendations_are_ten_strangers_for_every_connected_user(spark, odd_dir):
