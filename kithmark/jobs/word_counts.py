@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kithmark.functions.text import quoted
 from kithmark.operators.text.counts import word_counts
+from kithmark.plans.ordering import number_sorted
 from kithmark.plans.scratch import materialize
 from kithmark.sources import filesystem
 from kithmark.sources.filesystem import Paths
@@ -37,12 +38,16 @@ STYLES = {
 }
 
 
-def count_words(spark: SparkSession, source: Paths, output: str, style: str = "tuples") -> DataFrame:
+def count_words(
+    spark: SparkSession, source: Paths, output: str, style: str = "tuples", numbered: bool = False
+) -> DataFrame:
     """Write one ``line`` per word of all the files.
 
     ``tuples`` splits at any white space, writes ``('word', 3)`` and refuses to replace earlier
     output. ``tabs`` splits at ASCII white space and writes ``word<TAB>3``. ``spaces`` splits at
     single spaces and writes ``word 3``. The last two sort by the word's UTF-8 bytes.
+
+    If ``numbered``, any style is sorted, and the result has each line's number as ``slot``.
     """
     if style not in STYLES:
         raise ValueError(f"unknown style {style!r}; choose from {', '.join(STYLES)}")
@@ -52,8 +57,15 @@ def count_words(spark: SparkSession, source: Paths, output: str, style: str = "t
         raise FileExistsError(f"the output {output} exists already")
     counts = materialize(word_counts(read_corpus(spark, source), chosen.tokenizer))
     lines = counts.withColumn("line", chosen.line(F.col("word"), F.col("occurrences").cast("string")))
-    write_lines(lines, F.col("line"), output, order_by="word" if chosen.sorted else None)
-    return lines
+    if not numbered:
+        write_lines(lines, F.col("line"), output, order_by="word" if chosen.sorted else None)
+        return lines
+    ordered = lines.orderBy("word").persist()
+    try:
+        write_lines(ordered, F.col("line"), output)
+        return number_sorted(ordered)
+    finally:
+        ordered.unpersist()
 
 
 def count_words_by_dataset(spark: SparkSession, source: Paths, output: str, tokenizer: str = "unicode") -> DataFrame:

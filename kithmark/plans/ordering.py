@@ -52,6 +52,17 @@ def number_rows(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFr
     return running_total(rows, F.lit(1), order, by).select(*rows.columns, F.col("place").alias("slot"))
 
 
+def number_sorted(ordered: DataFrame) -> DataFrame:
+    """Add ``slot``, each row's place from 1, to rows that are sorted already. They are not shuffled again."""
+    places = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    marked = materialize(ordered.withColumns(places))
+    ranges = marked.groupBy("_range").agg(F.count("*").alias("_size"), F.max("_row").alias("_last"))
+    # The window and the broadcast hold one row per partition.
+    through = F.sum("_size").over(_so_far(Window.orderBy("_range")))
+    shifts = ranges.select("_range", (through - F.col("_last")).alias("_shift"))
+    return marked.join(F.broadcast(shifts), "_range").select(*ordered.columns, F.expr("_row + _shift AS slot"))
+
+
 def _shifts(ranged: DataFrame) -> DataFrame:
     """What the other pieces add, for the pieces of groups that span several ranges.
 

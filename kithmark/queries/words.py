@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from kithmark.jobs.upkeep import load_corpus, merge_word_totals
 from kithmark.jobs.word_counts import count_words, count_words_by_dataset
 from kithmark.operators.text import counts, profiles, sketches
-from kithmark.plans.ordering import number_rows
 from kithmark.plans.partitioning import spread
 from kithmark.plans.scratch import scratch_path
 from kithmark.sources.tables import load_table, table_path
@@ -29,8 +28,8 @@ def word_count_ascii_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_space_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces between single spaces, empty ones included, each with its line number as ``slot``."""
-    lines = count_words(spark, table_path(data_dir, "corpus_lines"), scratch_path(spark), "spaces")
-    return number_rows(lines, ["word"]).select("word", "occurrences", "slot", "line")
+    lines = count_words(spark, table_path(data_dir, "corpus_lines"), scratch_path(spark), "spaces", numbered=True)
+    return lines.select("word", "occurrences", "slot", "line")
 
 
 def dataset_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
