@@ -32,8 +32,13 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status. A job that completes prints how long it took."""
-    options = vars(build_parser().parse_args(arguments))
+    """Run one command and return the exit status."""
+    return run_command(build_parser(), arguments)
+
+
+def run_command(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> int:
+    """Run the ``job`` that the parsed arguments name. A job that completes prints how long it took."""
+    options = vars(parser.parse_args(arguments))
     job = options.pop("job")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("kithmark").setLevel(logging.INFO)
@@ -84,6 +89,8 @@ _ARGUMENTS = {
     "updates": dict(help="a Parquet table of friend list updates"),
     "runs": dict(help="a Parquet table of run records"),
     "catalog": dict(help="a Parquet table of dataset sizes"),
+    "--results": dict(nargs="+", help="JSON result files that each hold an array of records"),
+    "--records": dict(nargs="+", default=(), help="JSON Lines records"),
     "data_dir": dict(help="a folder of Parquet tables"),
     "-k": dict(type=_positive, default=DEFAULT_LENGTH, help="recommendations per user (default: %(default)s)"),
     "--shards": dict(type=_positive, default=DEFAULT_SHARDS, help="(default: %(default)s)"),
@@ -102,17 +109,23 @@ _ARGUMENTS = {
 }
 
 
+def add_commands(parser: argparse.ArgumentParser) -> argparse.Action:
+    """Give a parser the options that :func:`run_command` expects, and return the place for its commands."""
+    parser.add_argument("--conf", action="append", type=_setting, metavar="NAME=VALUE", help="a Spark setting")
+    return parser.add_subparsers(dest="command", required=True, metavar="command")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Each names its function as the default of ``job``."""
     parser = argparse.ArgumentParser(prog="kithmark", description=kithmark.__doc__)
-    parser.add_argument("--conf", action="append", type=_setting, metavar="NAME=VALUE", help="a Spark setting")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    commands = add_commands(parser)
 
     def add(name: str, job: Callable, arguments: str, required: str = "") -> argparse.ArgumentParser:
         summary = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         for argument in arguments.split():
-            command.add_argument(argument, **_ARGUMENTS[argument])
+            optional = {"nargs": "*"} if argument.endswith("?") else {}
+            command.add_argument(argument.rstrip("?"), **_ARGUMENTS[argument.rstrip("?")] | optional)
         for option in required.split():
             command.add_argument(option, required=True, **_ARGUMENTS[option])
         command.set_defaults(job=job)
@@ -120,18 +133,24 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("recommend", recommendations.recommend_friends, "source output -k --id-type")
     add("report", recommendations.report_friends, "source output --users -k --id-type")
-    add("recommend-staged", run_staged, "source folder --resume --shards -k --users")
-    add("merge-scored", recommendations.merge_scored_files, "output -k", required="--scored --adjacency")
-    add("pair-evidence", pair_files.export_pair_evidence, "source output")
-    add("pair-shards", pair_files.export_pair_shards, "source output --shards")
-    add("candidate-lists", pair_files.export_candidate_lists, "source output")
+    add("recommend-staged", run_staged, "source folder --resume --shards -k --users --id-type")
+    add("merge-scored", recommendations.merge_scored_files, "output -k --id-type", "--scored --adjacency")
+    add("report-merged", recommendations.report_merged_files, "folder --users -k --id-type", "--scored --adjacency")
+    add("merge-partial", pair_files.merge_partial_results, "folder -k --id-type", "--pair-counts --scored")
+    add("pair-evidence", pair_files.export_pair_evidence, "source output --id-type")
+    add("pair-shards", pair_files.export_pair_shards, "source output --shards --id-type")
+    add("candidate-lists", pair_files.export_candidate_lists, "source output --id-type")
+    add("audit-candidates", graph_tables.audit_candidates, "lists output --id-type", "--scored")
+    add("friendship-history", graph_tables.export_friendship_history, "lists updates output")
     add("ingest-adjacency", graph_tables.ingest_adjacency, "source output")
     add("validate", _validate, "output --adjacency --pair-counts --scored")
     add("repair", graph_tables.export_repaired_lists, "lists output")
     add("word-count", word_counts.count_words, "source output --style")
     add("dataset-word-count", word_counts.count_words_by_dataset, "source output --tokenizer")
     add("run-records", run_reports.export_run_records, "logs output")
-    add("run-summary", run_reports.export_run_summary, "source output")
+    add("run-summary", run_reports.export_run_summary, "source? output --records")
+    add("summarize-new-runs", run_reports.summarize_new_runs, "logs folder", "--results")
+    add("compare-results", run_reports.compare_results, "source folder")
     add("ingest-run-files", run_reports.ingest_run_files, "source output")
     add("benchmark-report", run_reports.export_benchmark_report, "logs folder")
     add("train-links", training.train_link_model, "lists updates folder")

@@ -1,19 +1,25 @@
-"""Checking graph files, loading them into tables, and writing valid ones back."""
+"""Checking graph files, loading them into tables, and deriving files and tables from a stored graph."""
 
+import logging
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithmark.operators.graph.claims import audit_claims
+from kithmark.operators.graph.history import friendship_periods
 from kithmark.operators.graph.lists import clean_lists
 from kithmark.operators.graph.quality import repair
+from kithmark.operators.graph.ranking import merge_scores
 from kithmark.plans.scratch import materialize
 from kithmark.sources import filesystem, graph_formats
 from kithmark.sources.filesystem import Paths
 from kithmark.sources.outputs import write_table
 from kithmark.sources.tables import read_table
-from kithmark.sources.text_files import read_numbered_lines, write_lines
+from kithmark.sources.text_files import read_lines, read_numbered_lines, write_lines
+
+logger = logging.getLogger(__name__)
 
 # The name under which the lines of each format are reported.
 SOURCE_NAMES = {"adjacency": "adjacency_lines", "pair_counts": "pair_count_lines", "scored": "scored_lines"}
@@ -57,3 +63,23 @@ def export_repaired_lists(spark: SparkSession, lists: Paths, output: str) -> Dat
     repaired = materialize(repair(clean_lists(read_table(spark, lists, "friend_lists"))))
     write_lines(repaired, graph_formats.list_line("friends"), output)
     return repaired
+
+
+def audit_candidates(spark: SparkSession, scored: Paths, lists: str, output: str, id_type: str = "bigint") -> DataFrame:
+    """Check scored files against a table of friend lists, write the rows that are not ok, and log all counts."""
+    filesystem.check_job_paths(spark, [*filesystem.as_list(scored), lists], output)
+    claims = merge_scores(graph_formats.parse_scored(read_lines(spark, scored), id_type))
+    graph = clean_lists(read_table(spark, lists, "friend_lists"))
+    typed = graph.select(F.col("user_id").cast(id_type), F.col("friends").cast(f"array<{id_type}>"))
+    audited = materialize(audit_claims(claims, typed))
+    write_table(audited.filter("status != 'ok'"), output)
+    for status, count in sorted(audited.groupBy("status").count().collect()):
+        logger.info("%s: %d", status, count)
+    return audited
+
+
+def export_friendship_history(spark: SparkSession, lists: str, updates: str, output: str) -> DataFrame:
+    """Write the periods in which each friendship held, from a table of friend lists and its updates."""
+    filesystem.check_job_paths(spark, [lists, updates], output)
+    initial, feed = read_table(spark, lists, "friend_lists"), read_table(spark, updates, "friend_list_updates")
+    return write_table(friendship_periods(initial, feed), output)

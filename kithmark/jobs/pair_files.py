@@ -3,29 +3,32 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithmark.functions.ids import DEFAULT_SHARDS
-from kithmark.jobs.recommendations import read_lists
-from kithmark.operators.graph import pairs
-from kithmark.operators.graph.ranking import candidate_lists
+from kithmark.functions.ids import DEFAULT_SHARDS, id_order
+from kithmark.jobs.recommendations import parse_lists, write_recommendations
+from kithmark.operators.graph import pairs, ranking
 from kithmark.plans.scratch import materialize
 from kithmark.sources import filesystem
 from kithmark.sources.filesystem import Paths
-from kithmark.sources.graph_formats import parse_pair_counts, tab_separated
+from kithmark.sources.graph_formats import parse_pair_counts, parse_scored, tab_separated
 from kithmark.sources.outputs import replacing
-from kithmark.sources.text_files import read_numbered_lines, write_lines
+from kithmark.sources.text_files import read_lines, read_numbered_lines, write_lines
 
 
-def export_pair_evidence(spark: SparkSession, source: Paths, output: str) -> DataFrame:
+def export_pair_evidence(spark: SparkSession, source: Paths, output: str, id_type: str = "bigint") -> DataFrame:
     """Write ``pair<TAB>-1`` for every list entry and ``pair<TAB>owner`` for every two in a list."""
     filesystem.check_job_paths(spark, source, output)
-    write_lines(pairs.pair_evidence(read_lists(spark, source)), tab_separated("pair_key", "marker"), output)
-    return spark.read.text(output, lineSep="\n").select(*_pair_and_number("marker"))
+    lists = materialize(parse_lists(spark, source, id_type, for_pair_files=True))
+    write_lines(pairs.pair_evidence(lists), tab_separated("pair_key", "marker"), output)
+    return spark.read.text(output, lineSep="\n").select(*_pair_and_value("marker", id_type))
 
 
-def export_pair_shards(spark: SparkSession, source: Paths, output: str, shards: int = DEFAULT_SHARDS) -> DataFrame:
+def export_pair_shards(
+    spark: SparkSession, source: Paths, output: str, shards: int = DEFAULT_SHARDS, id_type: str = "bigint"
+) -> DataFrame:
     """Write ``pair<TAB>count`` for all non-friends with a mutual friend, in ``shard=N`` folders."""
     filesystem.check_job_paths(spark, source, output)
-    write_shards(pairs.candidate_pairs(read_lists(spark, source)), output, shards)
+    lists = materialize(parse_lists(spark, source, id_type, for_pair_files=True))
+    write_shards(pairs.candidate_pairs(lists), output, shards)
     return read_shards(spark, output)
 
 
@@ -37,23 +40,45 @@ def write_shards(counts: DataFrame, output: str, shards: int) -> None:
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     """``pair_key``, ``shard`` and ``mutual_count`` of what :func:`write_shards` wrote."""
-    key, count = _pair_and_number("mutual_count")
+    key, count = _pair_and_value("mutual_count", "bigint")
     lines = spark.read.text(folder, lineSep="\n")
     # Without any pair there is no shard folder, and so no such column.
     shard = F.col("shard") if "shard" in lines.columns else F.lit(None)
     return lines.select(key, shard.cast("int").alias("shard"), count)
 
 
-def export_candidate_lists(spark: SparkSession, source: Paths, output: str) -> DataFrame:
+def export_candidate_lists(spark: SparkSession, source: Paths, output: str, id_type: str = "bigint") -> DataFrame:
     """Write each user's full ranked ``candidate:count`` list. Later files and lines win a pair."""
     filesystem.check_job_paths(spark, source, output)
-    latest = pairs.latest_counts(parse_pair_counts(read_numbered_lines(spark, source)))
-    lists = materialize(candidate_lists(pairs.both_directions(latest)))
-    write_lines(lists, tab_separated("user_id", "candidates"), output, order_by="user_id")
+    latest = materialize(pairs.latest_counts(parse_pair_counts(read_numbered_lines(spark, source), id_type)))
+    lists = materialize(ranking.candidate_lists(pairs.both_directions(latest)))
+    write_lines(lists, tab_separated("user_id", "candidates"), output, order_by=id_order(lists, "user_id"))
     return lists
 
 
-def _pair_and_number(name: str) -> tuple[Column, Column]:
+def merge_partial_results(
+    spark: SparkSession,
+    pair_counts: Paths,
+    scored: Paths,
+    folder: str,
+    k: int = ranking.DEFAULT_LENGTH,
+    id_type: str = "bigint",
+) -> DataFrame:
+    """Go from pair-count files and scored files to the best candidates of every user who has any.
+
+    The folder gets the ranked lists of the pair counts as ``candidates``, and the result of summing
+    those with the scored files as ``recommendations``.
+    """
+    filesystem.check_job_paths(spark, [*filesystem.as_list(pair_counts), *filesystem.as_list(scored)], folder)
+    export_candidate_lists(spark, pair_counts, f"{folder}/candidates", id_type)
+    lines = read_lines(spark, [f"{folder}/candidates", *filesystem.as_list(scored)])
+    sums = materialize(ranking.merge_scores(parse_scored(lines, id_type)))
+    counts = sums.groupBy("user_id").agg(F.count("*").alias("candidate_count"))
+    best = counts.join(ranking.collect_ranked(ranking.rank_candidates(sums, k)), "user_id")
+    return write_recommendations(best, f"{folder}/recommendations")
+
+
+def _pair_and_value(name: str, value_type: str) -> tuple[Column, Column]:
     """The two fields of lines that this module wrote, which need neither checks nor a CSV parser."""
-    key, number = (F.substring_index("value", "\t", side) for side in (1, -1))
-    return key.alias("pair_key"), number.cast("bigint").alias(name)
+    key, value = (F.substring_index("value", "\t", side) for side in (1, -1))
+    return key.alias("pair_key"), value.cast(value_type).alias(name)

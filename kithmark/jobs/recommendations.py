@@ -3,9 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kithmark.functions.ids import id_order
+from kithmark.functions.text import is_blank
 from kithmark.operators.graph import ranking, reports
-from kithmark.operators.graph.lists import all_users
+from kithmark.operators.graph.lists import all_users, mentioned_ids
 from kithmark.operators.graph.ranking import DEFAULT_LENGTH
 from kithmark.operators.graph.recommend import recommend
 from kithmark.operators.graph.reports import REPORT_USERS
@@ -13,12 +16,25 @@ from kithmark.plans.scratch import materialize
 from kithmark.sources import filesystem
 from kithmark.sources.filesystem import Paths
 from kithmark.sources.graph_formats import list_line, parse_adjacency, parse_scored
+from kithmark.sources.tables import is_table
 from kithmark.sources.text_files import read_lines, write_lines
 
 
-def read_lists(spark: SparkSession, paths: Paths, id_type: str = "bigint") -> DataFrame:
-    """The friend lists of adjacency files, parsed once however often they are used."""
-    return materialize(parse_adjacency(read_lines(spark, paths), id_type).select("user_id", "friends"))
+def parse_lists(spark: SparkSession, paths: Paths, id_type: str = "bigint", for_pair_files: bool = False) -> DataFrame:
+    """The friend lists of adjacency files.
+
+    Text files that have content but not one list are taken for the wrong input. So are, if the ids
+    are meant ``for_pair_files``, text ids that those files could not give back.
+    """
+    lines = read_lines(spark, paths)
+    lists = parse_adjacency(lines, id_type).select("user_id", "friends")
+    has_text_files = not all(is_table(spark, path) for path in filesystem.as_list(paths))
+    if has_text_files and lists.isEmpty() and not lines.filter(~is_blank("line")).isEmpty():
+        raise ValueError(f"no line of {paths} starts with an id of type {id_type}")
+    if for_pair_files and id_type == "string":
+        if unfit := mentioned_ids(lists).filter(F.col("user_id").rlike(r"[,:]|\A-1\z")).first():
+            raise ValueError(f"the id {unfit.user_id!r} cannot be written to pair files")
+    return lists
 
 
 def recommend_friends(
@@ -26,7 +42,7 @@ def recommend_friends(
 ) -> DataFrame:
     """Write ``user<TAB>recommendations`` for every user of the graph, in id order."""
     filesystem.check_job_paths(spark, source, output)
-    return write_recommendations(recommend(read_lists(spark, source, id_type), k), output)
+    return write_recommendations(recommend(materialize(parse_lists(spark, source, id_type)), k), output)
 
 
 def report_friends(
@@ -42,13 +58,13 @@ def report_friends(
     The whole graph counts, but only the lists that mention these users are expanded.
     """
     filesystem.check_job_paths(spark, source, output)
-    lists = read_lists(spark, source, id_type)
+    lists = materialize(parse_lists(spark, source, id_type))
     named = reports.named_users(lists, users)
     return write_report(named, recommend(lists, k, named.select("user_id").distinct()), output)
 
 
 def merge_scored_files(
-    spark: SparkSession, scored: Paths, adjacency: Paths, output: str, k: int = DEFAULT_LENGTH
+    spark: SparkSession, scored: Paths, adjacency: Paths, output: str, k: int = DEFAULT_LENGTH, id_type: str = "bigint"
 ) -> DataFrame:
     """Sum partial candidate files, and write the best candidates of every user of the graph."""
     filesystem.check_job_paths(spark, scored, output)
@@ -56,15 +72,33 @@ def merge_scored_files(
     lines = read_lines(spark, scored)
     if not lines.inputFiles():
         raise FileNotFoundError(f"there is no scored file in {scored}")
-    best = ranking.rank_candidates(ranking.merge_scores(parse_scored(lines)), k)
-    users = all_users(parse_adjacency(read_lines(spark, adjacency)))
+    best = ranking.rank_candidates(ranking.merge_scores(parse_scored(lines, id_type)), k)
+    users = all_users(parse_lists(spark, adjacency, id_type))
     return write_recommendations(ranking.cover_users(users, ranking.collect_ranked(best)), output)
 
 
+def report_merged_files(
+    spark: SparkSession,
+    scored: Paths,
+    adjacency: Paths,
+    folder: str,
+    users: Sequence[int | str] = REPORT_USERS,
+    k: int = DEFAULT_LENGTH,
+    id_type: str = "bigint",
+) -> DataFrame:
+    """Finish a run from its partial candidate files, without counting pairs again.
+
+    The folder gets everyone's ``recommendations``, and ``report.txt`` for the named users.
+    """
+    filesystem.check_job_paths(spark, [*filesystem.as_list(scored), *filesystem.as_list(adjacency)], folder)
+    merged = merge_scored_files(spark, scored, adjacency, f"{folder}/recommendations", k, id_type)
+    return write_report(reports.named_users(merged, users), merged, f"{folder}/report.txt")
+
+
 def write_recommendations(recommendations: DataFrame, output: str) -> DataFrame:
     """Write ``user<TAB>id,id,...`` in id order. An empty list keeps its tab."""
     saved = materialize(recommendations)
-    write_lines(saved, list_line("recommendations"), output, order_by="user_id")
+    write_lines(saved, list_line("recommendations"), output, order_by=id_order(saved, "user_id"))
     return saved
 
 

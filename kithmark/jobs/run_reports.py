@@ -1,12 +1,14 @@
 """From run logs and result files to records, summaries and comparisons."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kithmark.operators.runs import comparisons, statistics
 from kithmark.operators.runs.logs import failure_excerpts, records_from_logs
-from kithmark.plans.scratch import materialize
+from kithmark.plans.scratch import materialize, save
 from kithmark.sources import filesystem, run_formats
 from kithmark.sources.filesystem import Paths
 from kithmark.sources.outputs import write_table
@@ -14,12 +16,14 @@ from kithmark.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
+_TIMING = ("dataset", "method", statistics.SECONDS, "success")
 
-def export_run_records(spark: SparkSession, logs: Paths, output: str) -> DataFrame:
+
+def export_run_records(spark: SparkSession, logs: Paths, output: str, with_ids: bool = True) -> DataFrame:
     """Write one JSON record per run of a table of logs, and log how many succeeded."""
     filesystem.check_job_paths(spark, logs, output)
     records = materialize(records_from_logs(read_table(spark, logs, "run_logs")))
-    run_formats.write_records(records, output)
+    run_formats.write_records(records if with_ids else records.drop("run_id"), output)
     logger.info("total runs: %d, successful: %d, failed: %d", *statistics.tally(records).first())
     return records
 
@@ -32,16 +36,49 @@ def ingest_run_files(spark: SparkSession, source: Paths, output: str) -> DataFra
     return write_table(run_formats.accepted_records(parsed), f"{output}/records.parquet")
 
 
-def export_run_summary(spark: SparkSession, source: Paths, output: str) -> DataFrame:
-    """Write each method's timing statistics over JSON result files as one JSON object."""
-    filesystem.check_job_paths(spark, source, output)
-    records = run_formats.accepted_records(run_formats.parse_run_files(run_formats.read_run_files(spark, source)))
-    times = materialize(records.select("method", statistics.SECONDS, "success"))
-    summary = materialize(statistics.summarize(times.dropna(subset="method")))
+def export_run_summary(spark: SparkSession, source: Paths, output: str, records: Paths = ()) -> DataFrame:
+    """Write each method's timing statistics as one JSON object.
+
+    ``source`` are result files that each hold a JSON array, and ``records`` are JSON Lines such as
+    ``run-records`` writes. Either may be left out. The result counts them as ``earlier_runs`` and
+    ``new_runs``.
+    """
+    filesystem.check_job_paths(spark, [*filesystem.as_list(source), *filesystem.as_list(records)], output)
+    parts = [_filed_records(spark, source).withColumn("is_new", F.lit(False))] if source else []
+    if records:
+        saved = run_formats.read_records(spark, records).select(*_TIMING)
+        parts.append(materialize(saved).withColumn("is_new", F.lit(True)))
+    times = statistics.timed(reduce(DataFrame.union, parts)).dropna(subset="method")
+    counts = times.groupBy("method").agg(
+        F.count_if("is_new").alias("new_runs"), F.count_if(~F.col("is_new")).alias("earlier_runs")
+    )
+    summary = materialize(counts.join(statistics.summarize(times), "method"))
     run_formats.write_summary(summary, output)
     return summary
 
 
+def summarize_new_runs(spark: SparkSession, logs: Paths, results: Paths, folder: str) -> DataFrame:
+    """Save newly logged runs as ``records``, and summarize them with earlier result files in ``summary.json``."""
+    filesystem.check_job_paths(spark, [*filesystem.as_list(logs), *filesystem.as_list(results)], folder)
+    export_run_records(spark, logs, f"{folder}/records", with_ids=False)
+    return export_run_summary(spark, results, f"{folder}/summary.json", records=f"{folder}/records")
+
+
+def compare_results(spark: SparkSession, source: Paths, folder: str) -> DataFrame:
+    """Write the numbers behind the charts of JSON result files, and return them per dataset and method.
+
+    The folder gets, as JSON Lines in name order, the methods' mean times side by side as
+    ``dataset_means``, and each method's box plot as ``distribution``.
+    """
+    filesystem.check_job_paths(spark, source, folder)
+    records = _filed_records(spark, source).dropna(subset="method")
+    boxes, with_dataset = materialize(statistics.distribution(records)), records.dropna(subset="dataset")
+    run_formats.write_records(comparisons.dataset_matrix(with_dataset).orderBy("slot"), f"{folder}/dataset_means")
+    run_formats.write_records(boxes.orderBy("method"), f"{folder}/distribution")
+    means = statistics.averages(with_dataset, statistics.BY_DATASET_AND_METHOD)
+    return means.join(boxes.drop("runs"), "method").select(*means.columns, *boxes.columns[2:])
+
+
 def export_benchmark_report(spark: SparkSession, logs: Paths, folder: str) -> DataFrame:
     """Write all results of a table of logs, and return each method's tally and timing.
 
@@ -63,3 +100,12 @@ def export_benchmark_report(spark: SparkSession, logs: Paths, folder: str) -> Da
     for name, table in tables.items():
         run_formats.write_records(table, f"{folder}/{name}")
     return methods
+
+
+def _filed_records(spark: SparkSession, source: Paths) -> DataFrame:
+    """What timing statistics need of the records in JSON result files. Logs how many files were rejected."""
+    parsed = run_formats.parse_run_files(run_formats.read_run_files(spark, source))
+    files = save(parsed.select("file_id", "records"), counting=F.col("records").isNull())
+    level = logging.WARNING if files.count else logging.INFO
+    logger.log(level, "%d of %d result files were rejected as no JSON array of objects", files.count, files.total)
+    return run_formats.accepted_records(files.rows).select(*_TIMING)

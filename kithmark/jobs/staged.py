@@ -3,7 +3,7 @@
 =================== =========================================================
 ``lists``           the parsed graph, as Parquet
 ``pair_counts``     ``pair<TAB>count`` in shards
-``candidates``      ``user<TAB>candidate:count,...``, each line ranked
+``candidates``      ``user<TAB>candidate:count,...``, ranked and in id order
 ``results``         ``user_id``, ``candidate_count`` and ``recommendations``
 ``recommendations`` ``user<TAB>id,id,...`` for every user, in id order
 ``report.txt``      the readable lines of the named users
@@ -21,22 +21,20 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithmark.functions.ids import DEFAULT_SHARDS
+from kithmark.functions.ids import DEFAULT_SHARDS, id_order
 from kithmark.jobs.pair_files import read_shards, write_shards
-from kithmark.jobs.recommendations import write_report
+from kithmark.jobs.recommendations import parse_lists, write_report
 from kithmark.operators.graph import pairs, ranking, reports
 from kithmark.operators.graph.lists import all_users
-from kithmark.plans.partitioning import block_of, large_groups, with_block_count
+from kithmark.plans.scratch import materialize
 from kithmark.sources import filesystem
 from kithmark.sources.filesystem import Paths
-from kithmark.sources.graph_formats import list_line, parse_adjacency, parse_scored, tab_separated
+from kithmark.sources.graph_formats import list_line, tab_separated
 from kithmark.sources.outputs import write_table
 from kithmark.sources.text_files import read_lines, write_lines
 
 logger = logging.getLogger(__name__)
 
-CANDIDATES_PER_LINE = 50_000
-
 
 def run_staged(
     spark: SparkSession,
@@ -45,13 +43,14 @@ def run_staged(
     resume: bool = False,
     shards: int = DEFAULT_SHARDS,
     k: int = ranking.DEFAULT_LENGTH,
-    users: Sequence[int] = reports.REPORT_USERS,
+    users: Sequence[int | str] = reports.REPORT_USERS,
+    id_type: str = "bigint",
 ) -> DataFrame:
     """Go from adjacency files to all recommendation outputs through saved stages.
 
     With ``resume``, the stages that the earlier run finished are reused. Without it, all are redone.
     """
-    return Stages(spark, filesystem.as_list(source), folder, shards, k, [int(user) for user in users]).run(resume)
+    return Stages(spark, filesystem.as_list(source), folder, shards, k, list(map(str, users)), id_type).run(resume)
 
 
 @dataclass(frozen=True)
@@ -63,7 +62,8 @@ class Stages:
     folder: str
     shards: int
     k: int
-    users: list[int]
+    users: list[str]
+    id_type: str
 
     def run(self, resume: bool) -> DataFrame:
         """Run the stages in order and return the results."""
@@ -90,43 +90,40 @@ class Stages:
 
     def parse_lists(self, output: str) -> None:
         """Parse the adjacency files."""
-        lists = parse_adjacency(read_lines(self.spark, self.source)).select("user_id", "friends")
-        write_table(lists, output)
+        write_table(parse_lists(self.spark, self.source, self.id_type, for_pair_files=True), output)
 
     def count_pairs(self, output: str) -> None:
         """Count the mutual friends of all non-friends."""
         write_shards(pairs.candidate_pairs(self._lists()), output, self.shards)
 
     def list_candidates(self, output: str) -> None:
-        """Gather each user's candidates. A user with very many gets several lines."""
+        """Write one line with all ranked candidates for each user who has any."""
         counts = read_shards(self.spark, self._path("pair_counts")).select(
-            F.substring_index("pair_key", ",", 1).cast("bigint").alias("user_a"),
-            F.substring_index("pair_key", ",", -1).cast("bigint").alias("user_b"),
+            F.substring_index("pair_key", ",", 1).cast(self.id_type).alias("user_a"),
+            F.substring_index("pair_key", ",", -1).cast(self.id_type).alias("user_b"),
             "mutual_count",
         )
         # The lengths of the lists that a user is in bound their candidates, and are cheap to add up.
-        reach = self._lists().select(F.explode("friends").alias("user_id"), F.size("friends").alias("length"))
-        popular = large_groups(reach, ["user_id"], CANDIDATES_PER_LINE, weight=F.col("length"))
-        scored = with_block_count(pairs.both_directions(counts), ["user_id"], popular)
-        lines = ranking.candidate_lists(scored.withColumn("block", block_of("candidate_id")), ["user_id", "block"])
-        write_lines(lines, tab_separated("user_id", "candidates"), output)
+        reach = self._lists().select(F.explode("friends").alias("user_id"), F.size("friends").alias("reach"))
+        lines = materialize(ranking.candidate_lists(pairs.both_directions(counts), reach))
+        write_lines(lines, tab_separated("user_id", "candidates"), output, order_by=id_order(lines, "user_id"))
 
     def choose_best(self, output: str) -> None:
-        """Count each user's candidates and keep the best, reading only the front of each line."""
-        fields = F.split("line", "\t")
-        lines = read_lines(self.spark, self._path("candidates")).select(
-            fields[0].cast("bigint").alias("user_id"), fields[1].alias("items")
+        """Count each user's candidates and keep the best, in one pass that parses only the front of each line."""
+        items = F.substring_index("line", "\t", -1)
+        front = F.split(F.substring_index(items, ",", self.k), ",")
+        best = read_lines(self.spark, self._path("candidates")).select(
+            F.substring_index("line", "\t", 1).cast(self.id_type).alias("user_id"),
+            (F.octet_length("line") - F.octet_length(F.replace("line", F.lit(":")))).cast("bigint"),
+            F.transform(front, lambda item: F.substring_index(item, ":", 1).cast(self.id_type)),
         )
-        commas = F.octet_length("items") - F.octet_length(F.replace("items", F.lit(",")))
-        totals = lines.groupBy("user_id").agg(F.sum(commas + 1).alias("candidate_count"))
-        fronts = lines.select(tab_separated("user_id", F.substring_index("items", ",", self.k)).alias("line"))
-        best = ranking.collect_ranked(ranking.rank_candidates(parse_scored(fronts), self.k))
-        users = all_users(self._lists()).join(totals, "user_id", "left").fillna(0)
-        write_table(ranking.cover_users(users, best), output)
+        found = best.toDF("user_id", "candidate_count", "recommendations")
+        write_table(ranking.cover_users(all_users(self._lists()), found).fillna(0, ["candidate_count"]), output)
 
     def write_recommendations(self, output: str) -> None:
         """Write the final file."""
-        write_lines(self._results(), list_line("recommendations"), output, order_by="user_id")
+        results = self._results()
+        write_lines(results, list_line("recommendations"), output, order_by=id_order(results, "user_id"))
 
     def write_report(self, output: str) -> None:
         """Write the report of the named users."""
@@ -134,17 +131,18 @@ class Stages:
         write_report(reports.named_users(results, self.users), results, output)
 
     def _lists(self) -> DataFrame:
-        return self.spark.read.schema("user_id bigint, friends array<bigint>").parquet(self._path("lists"))
+        schema = f"user_id {self.id_type}, friends array<{self.id_type}>"
+        return self.spark.read.schema(schema).parquet(self._path("lists"))
 
     def _results(self) -> DataFrame:
-        schema = "user_id bigint, candidate_count bigint, recommendations array<bigint>"
+        schema = f"user_id {self.id_type}, candidate_count bigint, recommendations array<{self.id_type}>"
         return self.spark.read.schema(schema).parquet(self._path("results"))
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
     def _settings(self) -> dict:
-        return {"source": self.source, "shards": self.shards, "k": self.k, "users": self.users}
+        return {name: getattr(self, name) for name in ("source", "shards", "k", "users", "id_type")}
 
     def _record(self, finished: list[str]) -> None:
         progress = json.dumps({"settings": self._settings(), "finished": finished}, indent=2)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kithmark.functions.ids import with_joined
+from kithmark.jobs.graph_tables import export_friendship_history
 from kithmark.jobs.upkeep import merge_friend_lists
 from kithmark.operators.graph import lists, pairs, quality
 from kithmark.plans.scratch import scratch_path
@@ -53,3 +54,9 @@ def friend_list_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored graph after the feed of changed lists is merged into it."""
     initial, updates = table_path(data_dir, "friend_lists"), table_path(data_dir, "friend_list_updates")
     return with_joined(merge_friend_lists(spark, updates, scratch_path(spark), initial), "friends")
+
+
+def friendship_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period in which two users were friends, from the stored graph and its feed."""
+    initial, updates = table_path(data_dir, "friend_lists"), table_path(data_dir, "friend_list_updates")
+    return export_friendship_history(spark, initial, updates, scratch_path(spark))

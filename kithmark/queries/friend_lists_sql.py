@@ -55,3 +55,26 @@ problems AS (
 SELECT user_id, problem, occurrences::BIGINT AS occurrences FROM problems WHERE occurrences > 0"""
 
 MERGED_LISTS = f"WITH {UPDATED_LISTS} SELECT user_id, {joined('friends')} AS friends, update_id FROM updated"
+
+FRIENDSHIP_PERIODS = """WITH
+winners AS (
+    SELECT user_id, friends, updated_at FROM friend_list_updates
+    QUALIFY row_number() OVER (PARTITION BY user_id, updated_at ORDER BY update_id DESC) = 1),
+versions AS (FROM winners UNION ALL SELECT user_id, friends, '-infinity'::TIMESTAMP FROM friend_lists),
+listings AS (
+    SELECT user_id, unnest(friends) AS friend_id, updated_at AS since,
+           (SELECT coalesce(min(w.updated_at), 'infinity') FROM winners w
+            WHERE w.user_id = v.user_id AND w.updated_at > v.updated_at) AS until
+    FROM versions v),
+spans AS (
+    SELECT DISTINCT least(user_id, friend_id) AS user_a, greatest(user_id, friend_id) AS user_b, since, until
+    FROM listings WHERE user_id <> friend_id),
+gaps AS (
+    SELECT *, coalesce(since > max(until) OVER (PARTITION BY user_a, user_b ORDER BY since, until
+                                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS opens
+    FROM spans),
+periods AS (
+    SELECT *, (sum(opens::INT) OVER (PARTITION BY user_a, user_b ORDER BY since, until))::INT AS period_no FROM gaps)
+SELECT user_a, user_b, period_no, nullif(min(since), '-infinity') AS valid_from,
+       nullif(max(until), 'infinity') AS valid_to
+FROM periods GROUP BY ALL"""

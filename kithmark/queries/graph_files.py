@@ -47,6 +47,25 @@ def scored_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_joined(written, "recommendations")
 
 
+def merged_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readable report for the ten standard users, from partial candidate lists."""
+    scored, adjacency = table_path(data_dir, "scored_lines"), table_path(data_dir, "adjacency_lines")
+    return recommendations.report_merged_files(spark, scored, adjacency, scratch_path(spark))
+
+
+def text_id_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's number of candidates and top ten from pair counts and partial lists, with any text as an id."""
+    pair_counts, scored = table_path(data_dir, "pair_count_lines"), table_path(data_dir, "scored_lines")
+    merged = pair_files.merge_partial_results(spark, pair_counts, scored, scratch_path(spark), id_type="string")
+    return with_joined(merged, "recommendations")
+
+
+def candidate_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate that partial lists claim, checked against the stored graph."""
+    scored, lists = table_path(data_dir, "scored_lines"), table_path(data_dir, "friend_lists")
+    return graph_tables.audit_candidates(spark, scored, lists, scratch_path(spark))
+
+
 def staged_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's number of candidates and top ten, through saved stages."""
     results = run_staged(spark, table_path(data_dir, "adjacency_lines"), scratch_path(spark))
@@ -72,8 +91,9 @@ def latest_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One summed score per user and candidate, from partial candidate lists."""
-    return merge_scores(parse_scored(read_lines(spark, table_path(data_dir, "scored_lines"))))
+    """One summed score per user and candidate, from partial candidate lists; null if it is beyond a bigint."""
+    sums = merge_scores(parse_scored(read_lines(spark, table_path(data_dir, "scored_lines"))))
+    return sums.withColumn("mutual_count", F.col("mutual_count").try_cast("bigint"))
 
 
 def repaired_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:

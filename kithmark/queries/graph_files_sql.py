@@ -37,17 +37,19 @@ score_values AS (
     SELECT user_id, {number('parts[1]')} AS candidate_id, {count('parts[2]')} AS amount
     FROM score_items WHERE len(parts) = 2),
 merged AS (
-    SELECT user_id, candidate_id, sum(amount)::BIGINT AS mutual_count FROM score_values
+    SELECT user_id, candidate_id, sum(amount) AS mutual_count FROM score_values
     WHERE user_id IS NOT NULL AND candidate_id IS NOT NULL AND amount IS NOT NULL GROUP BY ALL)"""
 
 FRIEND_RECOMMENDATIONS = f"{_SCORED_TEXT} SELECT * FROM recommended"
 
-FRIEND_REPORT = f"""{_SCORED_TEXT},
+_REPORT = f"""
 named AS (SELECT unnest(ids)::BIGINT AS user_id, generate_subscripts(ids, 1)::INT AS slot
           FROM (SELECT {list(REPORT_USERS)} AS ids))
 SELECT slot, user_id,
        'User ' || user_id || ': ' || coalesce(nullif(recommendations, ''), 'No recommendations found') AS line
-FROM named LEFT JOIN recommended USING (user_id)"""
+FROM named LEFT JOIN reported USING (user_id)"""
+
+FRIEND_REPORT = f"WITH reported AS ({FRIEND_RECOMMENDATIONS}), {_REPORT}"
 
 PAIR_EVIDENCE = f"""{_SCORED_TEXT}
 SELECT {PAIR_KEY} AS pair_key, via AS marker FROM wedges
@@ -67,6 +69,8 @@ best AS (SELECT user_id, list(candidate_id ORDER BY mutual_count DESC, candidate
          FROM merged GROUP BY user_id)
 SELECT user_id, {joined('ids')} AS recommendations FROM users LEFT JOIN best USING (user_id)"""
 
+MERGED_REPORT = f"WITH reported AS ({MERGED_RECOMMENDATIONS}), {_REPORT}"
+
 STAGED_RECOMMENDATIONS = f"""{_SCORED_TEXT}
 SELECT user_id, count(candidate_id) AS candidate_count, recommendations
 FROM recommended LEFT JOIN scored USING (user_id) GROUP BY ALL"""
@@ -106,7 +110,39 @@ SELECT source_table, status, count(*) AS line_count, min(line_id) AS first_line_
 
 LATEST_PAIR_COUNTS = f"WITH {_LATEST_COUNTS} SELECT * FROM latest_counts"
 
-MERGED_SCORES = f"WITH {_MERGED_SCORES} SELECT * FROM merged"
+MERGED_SCORES = f"""WITH {_MERGED_SCORES}
+SELECT * REPLACE (try_cast(mutual_count AS BIGINT) AS mutual_count) FROM merged"""
+
+AUDITED_CANDIDATES = f"""WITH {_MERGED_SCORES}, {STORED_LISTS}, {scoring()},
+claims AS (
+    SELECT user_id, candidate_id, try_cast(mutual_count AS BIGINT) AS claimed_count,
+           least(user_id, candidate_id) AS user_a, greatest(user_id, candidate_id) AS user_b
+    FROM merged)
+SELECT user_id, candidate_id, claimed_count, coalesce(counted.mutual_count, 0) AS mutual_count, CASE
+    WHEN user_id NOT IN (FROM users) OR candidate_id NOT IN (FROM users) THEN 'unknown_user'
+    WHEN linked.user_a IS NOT NULL THEN 'already_friends'
+    WHEN counted.mutual_count IS NULL THEN 'no_mutual_friend'
+    WHEN counted.mutual_count = claimed_count THEN 'ok'
+    ELSE 'wrong_count' END AS status
+FROM claims LEFT JOIN counted USING (user_a, user_b) LEFT JOIN linked USING (user_a, user_b)"""
+
+MERGED_TEXT_IDS = f"""WITH {_LATEST_COUNTS}, {_MERGED_SCORES},
+named_pairs AS (
+    SELECT {trimmed('ids[1]')} AS a, {trimmed('ids[2]')} AS b, {count('amount')} AS n
+    FROM pair_texts WHERE len(ids) = 2 AND n > 0 AND a SIMILAR TO '[^:]+' AND b SIMILAR TO '[^:]+'
+    QUALIFY row_number() OVER (PARTITION BY least(a, b), greatest(a, b) ORDER BY line_id DESC) = 1),
+named_items AS (
+    SELECT {trimmed('fields[1]')} AS a, string_split(unnest(string_split(fields[2], ',')), ':') AS parts
+    FROM score_fields WHERE len(fields) = 2 AND a SIMILAR TO '[^,:]+'),
+named_sums AS (
+    SELECT a, b, sum(n) AS total, CASE WHEN b SIMILAR TO '[0-9]+' THEN ltrim(b, '0') END AS digits
+    FROM (FROM named_pairs
+          UNION ALL SELECT b, a, n FROM named_pairs WHERE a <> b
+          UNION ALL SELECT a, {trimmed('parts[1]')}, {count('parts[2]')} FROM named_items WHERE len(parts) = 2)
+    WHERE b <> '' AND n IS NOT NULL GROUP BY a, b)
+SELECT a AS user_id, count(*) AS candidate_count,
+       {joined('list(b ORDER BY total DESC, length(digits) NULLS LAST, digits, b)[:10]')} AS recommendations
+FROM named_sums GROUP BY a"""
 
 REPAIRED_LISTS = f"""WITH {NETWORK},
 added AS (SELECT user_id, count(*) AS added FROM edges ANTI JOIN entries USING (user_id, friend_id) GROUP BY user_id)

@@ -16,7 +16,19 @@ def run_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each method's timing statistics over JSON result files, saved as one JSON object."""
-    return run_reports.export_run_summary(spark, table_path(data_dir, "run_files"), scratch_path(spark))
+    summary = run_reports.export_run_summary(spark, table_path(data_dir, "run_files"), scratch_path(spark))
+    return summary.drop("new_runs", "earlier_runs")
+
+
+def saved_records_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each method's timing statistics over the saved records of new logs and earlier result files."""
+    new, earlier = table_path(data_dir, "run_logs"), table_path(data_dir, "run_files")
+    return run_reports.summarize_new_runs(spark, new, earlier, scratch_path(spark))
+
+
+def result_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean time of each dataset and method in JSON result files, with the method's box plot."""
+    return run_reports.compare_results(spark, table_path(data_dir, "run_files"), scratch_path(spark))
 
 
 def benchmark_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ SELECT method, count(*) AS runs, avg(seconds) AS mean_seconds FROM timed GROUP B
 
 STORED_RUN_SUMMARY = f"WITH {TIMED_RUNS} SELECT method, {_TIMING} FROM timed GROUP BY method"
 
-DISTRIBUTION = f"""WITH {TIMED_RUNS},
+_BOX_PLOTS = """WITH
 boxes AS (
     SELECT method, quantile_cont(seconds, 0.25) AS q1, median(seconds) AS median, quantile_cont(seconds, 0.75) AS q3,
            q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high
@@ -82,6 +82,24 @@ SELECT method, count(*) AS runs, q1, median, q3, least(q1, min(seconds) FILTER (
        count(*) FILTER (seconds < low OR seconds > high) AS outliers
 FROM timed JOIN boxes USING (method) GROUP BY method, q1, median, q3"""
 
+DISTRIBUTION = f"WITH {TIMED_RUNS} FROM ({_BOX_PLOTS})"
+
+_FILED_TIMES = f"""{_FILED_RUNS},
+timed AS (
+    SELECT *, execution_time_seconds AS seconds FROM filed
+    WHERE success AND method IS NOT NULL AND isfinite(seconds))"""
+
+RESULT_COMPARISON = f"""WITH {_FILED_TIMES},
+means AS (
+    SELECT dataset, method, count(*) AS runs, avg(seconds) AS mean_seconds FROM timed WHERE dataset IS NOT NULL
+    GROUP BY ALL)
+SELECT means.*, plots.* EXCLUDE (method, runs) FROM means JOIN ({_BOX_PLOTS}) plots USING (method)"""
+
+NEW_AND_EARLIER_SUMMARY = f"""WITH {_FILED_TIMES}, {LOGGED_RUNS}
+SELECT method, count(*) FILTER (is_new) AS new_runs, count(*) FILTER (NOT is_new) AS earlier_runs, {_TIMING}
+FROM (SELECT method, seconds, true AS is_new FROM logged UNION ALL SELECT method, seconds, false FROM timed)
+WHERE seconds IS NOT NULL GROUP BY method"""
+
 OUTLIERS = f"""WITH {TIMED_RUNS},
 boxes AS (
     SELECT dataset, method, quantile_cont(seconds, 0.25) AS q1, quantile_cont(seconds, 0.75) AS q3,

@@ -7,7 +7,9 @@ scored      ``user<TAB>candidate:count,...``
 =========== ================================
 
 An id is 1 to 18 ASCII digits and is read as a number; a count may also have a sign. White space
-around either is ignored. Parsers take a ``line`` column and keep all other columns.
+around either is ignored. With ``id_type="string"`` an id is any text without the separators of its
+format, and is compared exactly, so that 007 is not 7. Parsers take a ``line`` column and keep all
+other columns.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -30,21 +32,17 @@ SOUND_STATUSES = ("ok", "no_friends", "blank")
 
 _SCORE = f"{ID}{PADDING}:{PADDING}{COUNT}"
 _NAME = f"[^,{WHITE_SPACE}](?:[^,]*[^,{WHITE_SPACE}])?"
+_COUNTED_NAME = rf"[^,:{WHITE_SPACE}](?:[^,:\t]*[^,:{WHITE_SPACE}])?"
 
 
 def parse_adjacency(lines: DataFrame, id_type: str = "bigint") -> DataFrame:
     """``user_id``, ``friends`` and ``dropped_items`` for every line that starts with an id.
 
     Only a line of exactly two fields has a list. Items that are no ids are dropped and counted;
-    repeats stay. With ``id_type="string"`` any non-blank text is an id, and ids compare as text.
+    repeats stay.
     """
-    if id_type not in ID_TYPES:
-        raise ValueError(f"unknown id type {id_type!r}; choose from {', '.join(ID_TYPES)}")
-    fields = F.col("_fields")
-    if id_type == "bigint":
-        owner, item = parse_number(F.get(fields, 0)), ID
-    else:
-        owner, item = F.nullif(strip(F.get(fields, 0)), F.lit("")), _NAME
+    fields, item = F.col("_fields"), _id_pattern(id_type, _NAME)
+    owner = parse_number(F.get(fields, 0)) if id_type == "bigint" else F.nullif(strip(F.get(fields, 0)), F.lit(""))
     return (
         lines.withColumn("_fields", _fields(strip("line")))
         .withColumns({"user_id": owner, "_items": F.when(F.size(fields) == 2, fields[1]).otherwise("")})
@@ -60,30 +58,31 @@ def skipped_adjacency(lines: DataFrame) -> DataFrame:
     return lines.filter(~is_blank("line") & parse_number(F.get(_fields(strip("line")), 0)).isNull())
 
 
-def parse_pair_counts(lines: DataFrame) -> DataFrame:
+def parse_pair_counts(lines: DataFrame, id_type: str = "bigint") -> DataFrame:
     """``user_a``, ``user_b`` (as written) and ``mutual_count`` for lines with a positive count."""
-    pad = rf"[{WHITE_SPACE}&&[^\t]]*+"
-    pattern = rf"\A{pad}({ID}){pad},{pad}({ID}){pad}\t{pad}({COUNT}){pad}\z"
-    numbers = {
-        name: F.regexp_extract("line", pattern, group).try_cast("bigint")
-        for group, name in enumerate(["user_a", "user_b", "mutual_count"], start=1)
+    pad, user = rf"[{WHITE_SPACE}&&[^\t]]*+", _id_pattern(id_type, _COUNTED_NAME)
+    pattern = rf"\A{pad}({user}){pad},{pad}({user}){pad}\t{pad}({COUNT}){pad}\z"
+    types = {"user_a": id_type, "user_b": id_type, "mutual_count": "bigint"}
+    values = {
+        name: F.regexp_extract("line", pattern, group).try_cast(types[name]) for group, name in enumerate(types, 1)
     }
-    return lines.withColumns(numbers).filter(F.col("mutual_count") > 0).drop("line")
+    return lines.withColumns(values).filter(F.col("mutual_count") > 0).drop("line")
 
 
-def parse_scored(lines: DataFrame) -> DataFrame:
+def parse_scored(lines: DataFrame, id_type: str = "bigint") -> DataFrame:
     """``user_id``, ``candidate_id`` and ``mutual_count`` per item. A bad item loses only itself."""
-    fields, parts = F.col("_fields"), F.col("_parts")
+    fields, parts, user = F.col("_fields"), F.col("_parts"), _id_pattern(id_type, _COUNTED_NAME)
+
+    def parse_id(text: Column) -> Column:
+        return parse_number(text) if id_type == "bigint" else strip(text)
+
     return (
         lines.withColumn("_fields", _fields("line"))
-        .filter(F.size(fields) == 2)
-        .withColumn("user_id", parse_number(F.get(fields, 0)))
-        .filter(F.col("user_id").isNotNull())
-        .withColumn("_item", F.explode(matching_items(F.get(fields, 1), _SCORE)))
+        .filter((F.size(fields) == 2) & F.get(fields, 0).rlike(rf"\A{PADDING}{user}{PADDING}\z"))
+        .withColumn("user_id", parse_id(F.get(fields, 0)))
+        .withColumn("_item", F.explode(matching_items(F.get(fields, 1), f"{user}{PADDING}:{PADDING}{COUNT}")))
         .withColumn("_parts", F.split("_item", ":"))
-        .withColumns(
-            {"candidate_id": parse_number(parts[0]), "mutual_count": parse_number(parts[1], COUNT)}
-        )
+        .withColumns({"candidate_id": parse_id(parts[0]), "mutual_count": parse_number(parts[1], COUNT)})
         .drop("line", "_fields", "_item", "_parts")
     )
 
@@ -131,5 +130,11 @@ def list_line(ids: str) -> Column:
     return tab_separated("user_id", comma_joined(ids))
 
 
+def _id_pattern(id_type: str, text_pattern: str) -> str:
+    if id_type not in ID_TYPES:
+        raise ValueError(f"unknown id type {id_type!r}; choose from {', '.join(ID_TYPES)}")
+    return ID if id_type == "bigint" else text_pattern
+
+
 def _fields(line: Column | str) -> Column:
     return F.split(line, "\t")

@@ -2,11 +2,13 @@
 
 import argparse
 import inspect
+import json
 import re
 
 import pytest
 
 from kithmark import cli
+from kithmark.sources.tables import table_path
 from tests.support.comparing import assert_same_rows
 from tests.support.tables import read_parts, write_text
 
@@ -68,6 +70,40 @@ def test_a_stream_fills_a_store_that_can_be_exported(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), [("a", 1), ("b", 2)])
 
 
+def test_saved_records_are_summarized_like_their_logs(caplog, tmp_path, odd_dir):
+    logs, records, summary = table_path(odd_dir, "run_logs"), str(tmp_path / "records"), tmp_path / "summary.json"
+    assert cli.main(["benchmark-report", logs, str(tmp_path / "report")]) == 0
+    assert cli.main(["run-records", logs, records]) == 0
+    assert cli.main(["run-summary", str(summary), "--records", records]) == 0
+    expected = json.loads((tmp_path / "report" / "summary.json").read_text())
+    assert expected and json.loads(summary.read_text()) == {name: pytest.approx(row) for name, row in expected.items()}
+    assert cli.main(["run-summary", records, str(summary)]) == 0
+    assert "1 of 1 result files were rejected" in caplog.text
+
+
+def test_result_files_give_the_numbers_behind_the_charts(tmp_path):
+    times = [("b", "spark", 1), ("b", "spark", 3), ("a", "linux", 5), (None, "spark", 2), ("c", None, 9)]
+    records = [dict(dataset=d, method=m, execution_time_seconds=seconds, success=True) for d, m, seconds in times]
+    source = write_text(tmp_path / "a.json", json.dumps(records))
+    assert cli.main(["compare-results", source, str(tmp_path / "out")]) == 0
+    means, boxes = (read_parts(tmp_path / "out" / name).splitlines() for name in ("dataset_means", "distribution"))
+    assert [list(json.loads(line).values()) for line in means] == [["a", 1, 0, 0, 5], ["b", 2, 0, 2, 0]]
+    assert list(json.loads(boxes[1]).values()) == ["spark", 3, 1.5, 2, 2.5, 1, 3, 0]
+
+
+def test_an_output_inside_an_input_is_an_error(capsys, tmp_path):
+    inside = write_text(tmp_path / "in" / "a.json", "[]")
+    assert cli.main(["run-summary", str(tmp_path / "in"), inside]) == 1
+    assert "lies inside" in capsys.readouterr().err and (tmp_path / "in" / "a.json").read_text() == "[]"
+
+
+def test_text_ids_reach_the_merged_report(tmp_path):
+    scored, graph = write_text(tmp_path / "scored.txt", "ann\tbo:1\n"), write_text(tmp_path / "graph.txt", "cy\tann\n")
+    options = ["--scored", scored, "--adjacency", graph, "--users", "ann", "--id-type", "string"]
+    assert cli.main(["report-merged", str(tmp_path / "out"), *options]) == 0
+    assert (tmp_path / "out" / "report.txt").read_text() == "User ann: bo\n"
+
+
 def test_any_query_can_be_written(spark, tmp_path, odd_dir):
     assert cli.main(["query", "run_tally", odd_dir, str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).first().total == 305

@@ -1,11 +1,15 @@
 """The graph jobs from text files to text files. The malformed lines are made up for the tests."""
 
 import json
+import logging
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from kithmark.jobs import graph_tables, pair_files, recommendations, staged
+from kithmark.operators.graph import ranking
+from kithmark.operators.graph.history import friendships_at
 from kithmark.sources.text_files import read_numbered_lines
 from tests.support.comparing import assert_same_rows
 from tests.support.odd_tables import FRIEND_LISTS
@@ -152,9 +156,83 @@ def test_a_stopped_staged_run_resumes_without_counting_again(spark, monkeypatch,
         staged.run_staged(spark, graph, out, resume=True, shards=3, users=[9])
 
     monkeypatch.setattr(staged.Stages, "count_pairs", fail)
-    monkeypatch.setattr(staged, "CANDIDATES_PER_LINE", 1)
+    monkeypatch.setattr(ranking, "CANDIDATES_PER_PIECE", 1)
     results = staged.run_staged(spark, graph, out, resume=True, shards=2, users=[9])
     assert dict(results.select("user_id", "candidate_count").collect()) == {1: 2, 2: 2, 3: 1, 4: 2, 7: 0, 9: 3, 10: 2}
-    assert len(read_parts(f"{out}/candidates").splitlines()) > 6
+    candidates = "1\t4:2,9:1\n2\t9:1,10:1\n3\t10:1\n4\t1:2,9:1\n9\t1:1,2:1,4:1\n10\t2:1,3:1\n"
+    assert read_parts(f"{out}/candidates") == candidates
     assert read_parts(f"{out}/recommendations") == RECOMMENDATIONS
     assert Path(out, "report.txt").read_text() == "User 9: 1,2,4\n"
+
+
+@pytest.mark.parametrize("id_type", ["bigint", "string"])
+def test_lists_made_of_pieces_equal_whole_ones(spark, as_on_a_cluster, monkeypatch, tmp_path, id_type):
+    lines = (f"{100 + n}\t{','.join(map(str, range(1 + n % 3, 21)))}\n" for n in range(2600))
+    source = write_text(tmp_path / "graph.txt", "".join(lines))
+    with monkeypatch.context() as patch:
+        patch.setattr(ranking, "CANDIDATES_PER_PIECE", 40_000)
+        staged.run_staged(spark, source, str(tmp_path / "run"), id_type=id_type)
+    pair_files.export_candidate_lists(spark, str(tmp_path / "run" / "pair_counts"), str(tmp_path / "whole"), id_type)
+    written = read_parts(tmp_path / "run" / "candidates")
+    assert written == read_parts(tmp_path / "whole")
+    assert [line.split("\t")[0] for line in written.splitlines()] == list(map(str, range(1, 21)))
+
+
+def test_sums_beyond_a_bigint_still_rank_and_the_report_follows_them(spark, tmp_path, graph, out):
+    text = "1\t2:999999999999999999,3:999999999999999999,4:-999999999999999999\n" * 10 + "1\t3:1\n555\t1:1\n"
+    recommendations.report_merged_files(spark, write_text(tmp_path / "scored.txt", text), graph, out, users=[555, 1])
+    assert read_parts(f"{out}/recommendations").startswith("1\t3,2,4\n2\t\n")
+    assert Path(out, "report.txt").read_text() == "User 555: No recommendations found\nUser 1: 3,2,4\n"
+
+
+def test_text_ids_are_exact_and_numbers_among_them_come_first(spark, tmp_path, out):
+    huge = "1" + "0" * 30
+    counts = write_text(tmp_path / "pairs.txt", "ann b,7\t5\n7 , ann b\t1\nx:y,7\t1\nZ,Z\t2\n")
+    scored = write_text(tmp_path / "scored.txt", f"ann b\tZ:1, {huge}:1,10:1,007:1,a:b:1,:1,9:2,9:-1\na,b\t7:1\n")
+    merged = pair_files.merge_partial_results(spark, counts, scored, out, id_type="string")
+    assert read_parts(f"{out}/candidates") == "7\tann b:1\nZ\tZ:2\nann b\t7:1\n"
+    assert read_parts(f"{out}/recommendations") == f"7\tann b\nZ\tZ\nann b\t007,7,9,10,{huge},Z\n"
+    assert_same_rows(merged.select("user_id", "candidate_count"), [("7", 1), ("Z", 1), ("ann b", 6)])
+
+
+def test_pair_files_take_text_ids_that_they_can_give_back(spark, tmp_path, out):
+    pair_files.export_pair_evidence(spark, write_text(tmp_path / "names.txt", "A\tB,C\n"), out, "string")
+    assert sorted(read_parts(out).splitlines()) == ["A,B\t-1", "A,C\t-1", "B,C\tA"]
+    with pytest.raises(ValueError, match="cannot be written"):
+        pair_files.export_pair_shards(spark, write_text(tmp_path / "odd.txt", "A\tB:1,C\n"), out, id_type="string")
+
+
+def test_parquet_is_known_by_its_content_and_other_text_is_refused(spark, tmp_path, out):
+    write_rows(tmp_path / "table" / "data", "adjacency_lines", list(enumerate(GRAPH.splitlines())))
+    recommendations.recommend_friends(spark, str(tmp_path / "table"), out)
+    with pytest.raises(ValueError, match="starts with an id"):
+        recommendations.recommend_friends(spark, write_text(tmp_path / "prose.txt", "PAR1 is no graph\n"), out)
+    assert read_parts(out) == RECOMMENDATIONS
+
+
+def test_the_audit_writes_what_is_not_ok(spark, caplog, tmp_path, out):
+    lists = write_rows(tmp_path / "lists.parquet", "friend_lists", [(1, [2, 3, 3, None]), (4, [2, 5]), (6, None)])
+    claims = "2\t3:1,3:1,1:0,5:9,6:0,7:1\n3\t3:1\n" + "5\t2:999999999999999999\n" * 10
+    with caplog.at_level(logging.INFO, "kithmark"):
+        audited = graph_tables.audit_candidates(spark, write_text(tmp_path / "scored.txt", claims), lists, out)
+    faults = [
+        (2, 1, 0, 0, "already_friends"),
+        (2, 5, 9, 1, "wrong_count"),
+        (2, 6, 0, 0, "no_mutual_friend"),
+        (2, 7, 1, 0, "unknown_user"),
+        (5, 2, None, 1, "wrong_count"),
+    ]
+    assert_same_rows(spark.read.parquet(out), faults)
+    assert_same_rows(audited, [*faults, (2, 3, 2, 2, "ok"), (3, 3, 1, 1, "ok")])
+    assert "wrong_count: 2" in caplog.text
+
+
+def test_a_friendship_lasts_while_either_lists_the_other(spark, tmp_path, out):
+    day = {n: datetime(2025, 3, n) for n in range(1, 5)}
+    changes = [(1, 1, [3], 1), (2, 2, [1, 2], 1), (3, 1, [9], 2), (4, 1, None, 2), (5, 3, [1, 1], 4), (5, 3, [1, 1], 4)]
+    lists = write_rows(tmp_path / "lists.parquet", "friend_lists", [(1, [2, None]), (1, [3, 2]), (7, [8])])
+    updates = write_rows(tmp_path / "feed.parquet", "friend_list_updates", [(*row[:3], day[row[3]]) for row in changes])
+    periods = graph_tables.export_friendship_history(spark, lists, updates, out)
+    expected = [(1, 2, 1, None, None), (1, 3, 1, None, day[2]), (1, 3, 2, day[4], None), (7, 8, 1, None, None)]
+    assert_same_rows(periods, expected)
+    assert [friendships_at(periods, day[n]).count() for n in (1, 2, 4)] == [3, 2, 3]
