@@ -59,9 +59,8 @@ def _classes(texts: DataFrame, similarity: Similarity, layout: Layout) -> DataFr
     representatives = texts.join(copies.for_join(), "doc_id", "left_anti")
     runs = shared_runs(representatives, similarity.words, described.measures["shingles"] or 0, layout)
     sets = linkable_sets(runs, members.filter("doc_id = node").drop("node"), similarity, layout)
-    links = materialize(
-        links_with_rare_shingles(sets, similarity, layout).union(links_by_common_shingles(sets.rows, similarity, layout))
-    )
+    by_common_shingles = links_by_common_shingles(sets.rows, similarity, layout)
+    links = materialize(links_with_rare_shingles(sets, similarity, layout).union(by_common_shingles))
 
     edges = links.filter("partner < doc_id").select("doc_id", "partner")
     counts = links.groupBy(F.col("doc_id").alias("node")).agg(F.sum("links").alias("links"))

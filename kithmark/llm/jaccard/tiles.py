@@ -97,7 +97,9 @@ def _postings(sets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return names[order], rows[order], pc.list_flatten(sets["weights"]).to_numpy()[order]
 
 
-def _weights_in(fragment: np.ndarray, count: int, names: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _weights_in(
+    fragment: np.ndarray, count: int, names: np.ndarray, rows: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
     """A matrix of the sets by the runs of a fragment."""
     part = slice(np.searchsorted(names, fragment[0]), np.searchsorted(names, fragment[-1], "right"))
     columns = np.searchsorted(fragment, names[part])

@@ -84,8 +84,9 @@ def _with_equal_keys(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items that share their key with another. Sorting must bring equal keys together."""
 
     def beside_a_twin(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda item, i: (key(item) == key(F.get(ordered, i - 1))) | (key(item) == key(F.get(ordered, i + 1)))
-        )
+        def is_twin(item: Column, place: Column) -> Column:
+            return key(item) == key(F.get(ordered, place))
+
+        return F.filter(ordered, lambda item, place: is_twin(item, place - 1) | is_twin(item, place + 1))
 
     return let(F.sort_array(items), beside_a_twin)

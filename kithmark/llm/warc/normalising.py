@@ -61,7 +61,7 @@ def normalise_archives(archives: DataFrame, folder: str, salvage: bool = False,
 
 
 def read_index(archives: DataFrame) -> DataFrame:
-    """The sidecars of normalised archives: ``path``, ``offset``, ``length``, ``record_id``, ``record_type``, ``url``."""
+    """The sidecar of each ``path``: ``offset``, ``length``, ``record_id``, ``record_type`` and ``url`` per record."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
