@@ -4,7 +4,6 @@ import random
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from kithmark.llm import queries, queries_sql
 from kithmark.llm.jaccard import Layout, Similarity, drop_near_duplicates, near_duplicate_classes
