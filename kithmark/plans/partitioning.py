@@ -83,9 +83,12 @@ def lookup(
     key are hashed into blocks, and every block gets its own copy of the table's rows for that key.
     ``how`` is an inner or left join of any kind.
     """
-    large = None if table.is_small() else large_groups(rows, key, block_size)
+    if table.is_small():
+        return rows.join(F.broadcast(table.rows), list(key), how)
+    keys = rows.select(*(F.col(name).alias(f"key_{place}") for place, name in enumerate(key)))
+    large = large_groups(keys, keys.columns, block_size)
     if large is None:
-        return rows.join(table.for_join(), list(key), how)
+        return rows.join(table.rows, list(key), how)
 
     block = unused_name("block", rows, table.rows)
     large = large.toDF(*key, block)
