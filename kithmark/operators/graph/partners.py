@@ -49,6 +49,8 @@ class Deliveries:
     users: DataFrame | None
     overloaded: DataFrame | None
     tasks: int
+    long_list: int
+    """The length beyond which a list is long, and is not expanded."""
     reach_long_list: bool
     """Whether one of the users is in a long list, whose share their scores then lack."""
 
@@ -69,7 +71,7 @@ class Deliveries:
         if (total or 0) > limits.rows_per_task:
             pieces = pieces.repartition(tasks)
         overloaded = save(loads.filter(is_overloaded).select("user_id")).for_join() if any_overloaded else None
-        return cls(pieces, users, overloaded, tasks, bool(any_long))
+        return cls(pieces, users, overloaded, tasks, limits.long_list, bool(any_long))
 
     def scores(
         self, top_by_count: int | None = None, only: DataFrame | None = None, without: DataFrame | None = None

@@ -67,7 +67,7 @@ def _best_partners(
     top_by_count = k if weight is None and not has_text_ids(lists) else None
     if not deliveries.reach_long_list:
         return rank_candidates(deliveries.scores(top_by_count), k, "score")
-    cohorts = Cohorts.find(weighted, users, limits.long_list)
+    cohorts = Cohorts.find(weighted, users, deliveries.long_list)
     outside = deliveries.scores(top_by_count, without=cohorts.users)
     inside = cohorts.contenders(deliveries.scores(only=cohorts.users), k)
     return rank_candidates(outside, k, "score").union(rank_candidates(inside, k, "score"))
