@@ -1,6 +1,8 @@
 """From raw documents to token ids for training, in five stages.
 
-Each stage takes what the one before it kept. All but the last return the columns of the documents.
+Each stage takes what the one before it kept. All but the last return the columns of the documents, extra ones
+included. Texts of any length are used whole, and an empty table stays empty. Only the near-duplicate stage merges
+repeated rows, and rows without an id pass it and the decontamination.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +32,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a marker and bring ``n_chars`` up to date; it is null for a null text."""
-    return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace every secret by a marker, and change ``n_chars`` by as much as the text. Other rows stay as they are."""
+    length = F.coalesce(F.length("text"), F.lit(0))
+    redacted = secret_scan.redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

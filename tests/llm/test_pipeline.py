@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 import corpus_pipeline
+from kithmark import cli
 from kithmark.llm import bpe, queries
 from kithmark.llm.__main__ import main
 from kithmark.llm.tables import load
@@ -70,7 +71,8 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(str(tmp_path))).collect() == []
 
 
-def test_commands_write_their_tables(spark, corpus, tmp_path):
+def test_commands_write_their_tables(spark, monkeypatch, corpus, tmp_path):
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
     documents, labels, items, pages = (table_path(corpus, n) for n in ("documents", "labels", "benchmark", "pages"))
     rules = str(tmp_path / "rules")
     table(spark, "rule string, verdict string", [("a.example", "block")]).write.parquet(rules)

@@ -65,7 +65,7 @@ def test_p_values_of_random_tokens_are_about_uniform(spark):
 
 
 def test_each_test_notices_its_own_kind_of_order(spark):
-    tokens = ["abcdef" * 8, "0f0a" * 12, "0123456789abcdef" * 4, "08192a3b4c5d6e7f" * 4, "000007878fffff8787" * 5]
+    tokens = ["abcdef" * 8, "0f0a" * 12, "0123456789abcdef" * 4, "08192a3b4c5d6e7f" * 4, "0000787878ffff878787" * 5]
     rows = documents(spark, tokens).select("doc_id", battery(F.col("text"), F.lit("hex")).alias("p"))
     letters, few, rising, alternating, swinging = (row.p for row in sorted(rows.collect()))
     assert letters.classes < 1e-6 and few.symbols < 1e-6
