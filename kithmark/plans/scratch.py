@@ -31,7 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="kithmark-"))
+    folder = f"{tempfile.gettempdir()}/kithmark-{uuid.uuid4().hex}"
+    filesystem.make_temporary_folder(spark, folder)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -71,15 +72,13 @@ def first_bytes(spark: SparkSession, pattern: str, count: int) -> bytes:
     """The start of some data file at or below a pattern; nothing if there is none."""
     system, location = _locate(spark, pattern)
     for status in system.globStatus(location) or []:
-        files = system.listFiles(status.getPath(), True)
-        while files.hasNext():
-            path = files.next().getPath()
-            if not path.getName().startswith(("_", ".")):
-                stream = system.open(path)
-                try:
-                    return bytes(stream.readNBytes(count))
-                finally:
-                    stream.close()
+        if status.isDirectory():
+            start = first_bytes(spark, f"{escape_glob(status.getPath().toString())}/[^_.]*", count)
+        else:
+            with closing(system.open(status.getPath())) as stream:
+                start = bytes(stream.readNBytes(count))
+        if start:
+            return start
     return b""
 
 
