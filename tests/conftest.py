@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 from tests.support.odd_tables import ODD_ROWS
 from tests.support.tables import write_tables
 
+# The tests run thousands of tiny jobs, on which the JVM's optimizing compiler costs more than it gains.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -18,6 +21,9 @@ def spark() -> Iterator[SparkSession]:
         .appName("kithmark tests")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
