@@ -46,15 +46,16 @@ def test_snapshots_replace_piled_up_commits_without_changing_the_content(spark,
     assert_same_rows(table.read(as_of=2), [(1, 1), (2, 2), (3, 1)])
 
 
-def test_many_small_commits_leave_few_folders_to_read_and_the_large_one_alone(spark, store):
+@pytest.mark.parametrize("commits", [30, pytest.param(200, marks=pytest.mark.slow)])
+def test_many_small_commits_leave_few_folders_to_read_and_the_large_one_alone(spark, store, commits):
     table = StoredTable(spark, store, "id bigint")
     table.commit(spark.range(200_000, numPartitions=1).select(F.xxhash64("id").alias("id")))
     (large,) = table.read().inputFiles()
-    for number in range(200):
+    for number in range(commits):
         table.commit(spark.range(number, number + 1, numPartitions=1))
         files = table.read().inputFiles()
         assert table.version() == number + 2 and large in files and len(files) <= 8
-    assert table.read().count() == 200_200 and table.read(as_of=101).count() == 200_100
+    assert table.read().count() == 200_000 + commits and table.read(as_of=21).count() == 200_020
 
 
 def test_a_read_for_a_few_keys_hands_them_to_the_scan(spark, store):
