@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from kithmark.llm.expressions import let, text_of
 from kithmark.llm.spans import Detector, as_spans, find_matches, in_text_order
-from kithmark.plans.partitioning import lookup
-from kithmark.plans.scratch import Saved, materialize, save
+from kithmark.plans.partitioning import lookup, task_count
+from kithmark.plans.scratch import Saved, save
 
 DISCOVERED_KIND = "identifier"
 
@@ -78,23 +78,23 @@ def find_personal_data(documents: DataFrame, text: str = "text", bootstrap: Boot
     and are not shuffled, and identifiers are saved only as hashes.
     """
     scanned = _scan(documents, text)
-    trusted = _trusted_patterns(_mentions(scanned), bootstrap)
+    trusted = _trusted_patterns(scanned, bootstrap)
     discovered = (
         lookup(_mentions(scanned).filter(~F.col("is_seed")), trusted, ["pattern"], "left_semi")
         .groupBy("row")
         .agg(F.collect_set(F.struct("start", "end")).alias("discovered"))
     )
-    spans = in_text_order(F.col("seeds"), as_spans(F.coalesce("discovered", F.array()), DISCOVERED_KIND))
-    return scanned.join(discovered, "row", "left").select("doc_id", spans.alias("spans"))
+    spans = in_text_order(F.col("found.seeds"), as_spans(F.coalesce("discovered", F.array()), DISCOVERED_KIND))
+    return scanned.rows.join(discovered, "row", "left").select("doc_id", spans.alias("spans"))
 
 
 def learn_patterns(documents: DataFrame, text: str = "text", bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """For review: each trusted ``pattern``, its ``confidence``, and the number of different ``instances`` in it."""
-    return _trusted_patterns(_mentions(_scan(documents, text)), bootstrap).rows
+    return _trusted_patterns(_scan(documents, text), bootstrap).rows
 
 
-def _scan(documents: DataFrame, text: str) -> DataFrame:
-    """A key for each ``row``, its ``doc_id``, the spans of its ``seeds``, and its ``mentions`` of identifiers."""
+def _scan(documents: DataFrame, text: str) -> Saved:
+    """A key for each ``row``, its ``doc_id``, and what was ``found``: ``seeds`` and ``mentions`` of identifiers."""
 
     def search(whole: Column) -> Column:
         identifiers = F.filter(find_matches(whole, _IDENTIFIER), lambda match: _could_identify(match["value"]))
@@ -104,7 +104,7 @@ def _scan(documents: DataFrame, text: str) -> DataFrame:
     # Every pattern needs a digit or an at sign, and most prose has neither.
     found = let(F.when(text_of(text).rlike("[0-9@]"), F.col(text)).otherwise(""), search)
     rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", found.alias("found"))
-    return materialize(rows).select("row", "doc_id", "found.*")
+    return save(rows, edges=F.sum(F.size(F.flatten("found.mentions.patterns"))))
 
 
 def _could_identify(value: Column) -> Column:
@@ -142,23 +142,30 @@ def _as_mention(match: Column) -> Column:
     )
 
 
-def _mentions(scanned: DataFrame) -> DataFrame:
+def _mentions(scanned: Saved) -> DataFrame:
     """One row for each mention and ``pattern`` that it stands in."""
-    return scanned.select("row", F.inline("mentions")).withColumn("pattern", F.explode("patterns")).drop("patterns")
+    mentions = scanned.rows.select("row", F.inline("found.mentions"))
+    return mentions.withColumn("pattern", F.explode("patterns")).drop("patterns")
 
 
-def _trusted_patterns(mentions: DataFrame, bootstrap: Bootstrap) -> Saved:
+def _trusted_patterns(scanned: Saved, bootstrap: Bootstrap) -> Saved:
     """Score the patterns by their instances and the instances by their patterns, in turns."""
-    edges = materialize(mentions.select("pattern", "instance", "is_seed").distinct())
-    trusted = save(_score_patterns(edges.withColumn("belief", F.lit(0.0)), bootstrap))
+    # The graph is far smaller than the corpus that the session's partitions were chosen for.
+    tasks = task_count(scanned.rows.sparkSession, scanned.measures["edges"] or 0)
+
+    def saved(rows: DataFrame) -> Saved:
+        return save(rows.coalesce(tasks))
+
+    edges = saved(_mentions(scanned).select("pattern", "instance", "is_seed").distinct()).rows
+    trusted = saved(_score_patterns(edges.withColumn("belief", F.lit(0.0)), bootstrap))
     known = 0
     for _ in range(bootstrap.steps - 1):
         if trusted.count == known:
             break
         known = trusted.count
         vouched = lookup(edges.filter(~F.col("is_seed")), trusted, ["pattern"])
-        beliefs = save(vouched.groupBy("instance").agg((F.max("confidence") * bootstrap.decay).alias("belief")))
-        trusted = save(_score_patterns(lookup(edges, beliefs, ["instance"], "left"), bootstrap))
+        beliefs = saved(vouched.groupBy("instance").agg((F.max("confidence") * bootstrap.decay).alias("belief")))
+        trusted = saved(_score_patterns(lookup(edges, beliefs, ["instance"], "left"), bootstrap))
     return trusted
 
 
