@@ -48,10 +48,14 @@ class Sentences:
         """Every cue that occurs in the batch, once."""
         return pa.concat_arrays(self._cues_of_vocabulary()).drop_null().unique()
 
+    def cue_places(self, cues: pa.Array) -> np.ndarray:
+        """A column for each word of the vocabulary: the places of its cues in ``cues``, or -1."""
+        forms = self._cues_of_vocabulary()
+        return pc.index_in(pa.concat_arrays(forms), cues).fill_null(-1).to_numpy().reshape(len(forms), -1)
+
     def hits(self, cues: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The different pairs of a sentence and the place in ``cues`` of a cue that it holds, in order."""
-        forms = self._cues_of_vocabulary()
-        places = pc.index_in(pa.concat_arrays(forms), cues).fill_null(-1).to_numpy().reshape(len(forms), -1)
+        places = self.cue_places(cues)
         cued_words = np.flatnonzero((places >= 0).any(axis=0)[self.words.codes])
         found = places[:, self.words.codes[cued_words]]
         return distinct_pairs(np.broadcast_to(self.of_word[cued_words], found.shape)[found >= 0], found[found >= 0])

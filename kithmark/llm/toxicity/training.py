@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from kithmark.llm.expressions import with_fields
 from kithmark.llm.tables import labelled_sample
 from kithmark.llm.toxicity.scoring import ToxicityModel
 from kithmark.llm.toxicity.sentences import Sentences
-from kithmark.llm.words import distinct_pairs, runs
+from kithmark.llm.words import runs
 from kithmark.plans.scratch import save
 
 # At this bias, ten thousand sentences without a cue still score under 0.06.
@@ -69,11 +70,12 @@ def _telling_cues(examples: DataFrame, toxic: int, clean: int, training: Trainin
         for batch in batches:
             sentences = Sentences.split(batch["text"])
             cues = sentences.all_cues()
-            sentence, cue = sentences.hits(cues)
-            text, cue = distinct_pairs(sentences.texts()[sentence], cue)
-            is_toxic = batch["label"].to_numpy(zero_copy_only=False)[text]
-            counts = (np.bincount(cue[side], minlength=len(cues)) for side in (is_toxic, ~is_toxic))
-            yield pa.record_batch([cues, *counts], ["cue", "toxic", "clean"])
+            places, words = sentences.cue_places(cues), sentences.words
+            counts = np.zeros((2, len(cues) + 1), np.int64)
+            for label, (start, end) in zip(batch["label"].to_pylist(), pairwise(words.bounds()), strict=True):
+                # An index that repeats is counted once, and -1 lands in the spare last column.
+                counts[int(label), places[:, words.codes[start:end]]] += 1
+            yield pa.record_batch([cues, *counts[:, :-1]], ["cue", "clean", "toxic"])
 
     def surprise(seen: Column, documents: int) -> Column:
         expected = (F.col("toxic") + F.col("clean")) * documents / (toxic + clean)
@@ -82,7 +84,7 @@ def _telling_cues(examples: DataFrame, toxic: int, clean: int, training: Trainin
     def odds(seen: Column, documents: int) -> Column:
         return (seen + 0.5) / (documents - seen + 0.5)
 
-    counts = map_batches(examples.select("text", "label"), count, "cue string, toxic bigint, clean bigint")
+    counts = map_batches(examples.select("text", "label"), count, "cue string, clean bigint, toxic bigint")
     telling = (
         counts.groupBy("cue")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
