@@ -55,15 +55,16 @@ def count_words(
     filesystem.check_job_paths(spark, source, output)
     if not chosen.replaces_output and filesystem.exists(spark, output):
         raise FileExistsError(f"the output {output} exists already")
-    counts = materialize(word_counts(read_corpus(spark, source), chosen.tokenizer))
-    lines = counts.withColumn("line", chosen.line(F.col("word"), F.col("occurrences").cast("string")))
+    counts = word_counts(read_corpus(spark, source), chosen.tokenizer)
+    line = chosen.line(F.col("word"), F.col("occurrences").cast("string"))
     if not numbered:
-        write_lines(lines, F.col("line"), output, order_by="word" if chosen.sorted else None)
-        return lines
-    ordered = lines.orderBy("word").persist()
+        saved = materialize(counts)
+        write_lines(saved, line, output, order_by="word" if chosen.sorted else None)
+        return saved.withColumn("line", line)
+    ordered = counts.orderBy("word").persist()
     try:
-        write_lines(ordered, F.col("line"), output)
-        return number_sorted(ordered)
+        write_lines(ordered, line, output)
+        return number_sorted(ordered).withColumn("line", line)
     finally:
         ordered.unpersist()
 
