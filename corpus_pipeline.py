@@ -2,7 +2,7 @@
 
 Each stage takes what the one before it kept. All but the last return the columns of the documents, extra ones
 included. Texts of any length are used whole, and an empty table stays empty. Only the near-duplicate stage merges
-repeated rows, and rows without an id pass it and the decontamination.
+repeated rows, and only that stage lets rows without an id pass unjudged.
 """
 
 from pyspark.sql import DataFrame, SparkSession

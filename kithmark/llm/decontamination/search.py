@@ -3,17 +3,18 @@
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from kithmark.llm.batches import map_batches
+from kithmark.functions.names import unused_name
+from kithmark.llm.batches import map_batches, per_batch
 from kithmark.llm.decontamination.index import FULL_SCORE, Search, Shard, build_shards
-from kithmark.llm.words import distinct_pairs, gram_hashes, ranges, split_at_punctuation
+from kithmark.llm.words import Words, distinct_pairs, gram_hashes, ranges, split_at_punctuation
 from kithmark.plans.partitioning import lookup
 from kithmark.plans.scratch import save
 
@@ -44,9 +45,32 @@ def find_contamination(documents: DataFrame, items: DataFrame, search: Search =
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, search: Search = Search()) -> DataFrame:
-    """The rows, unchanged, whose ``doc_id`` is not among those that :func:`find_contamination` reports."""
-    contaminated = save(find_contamination(documents, items, search).select("doc_id").distinct())
-    return lookup(documents, contaminated, ["doc_id"], "left_anti").to(documents.schema)
+    """The rows, unchanged, in whose text :func:`find_contamination` finds nothing.
+
+    Each row is judged by its own text, so ids may be null or repeated. The first shard of the index filters the rows
+    as they are read, without a shuffle. Further shards report the digests of the texts to drop, so that no task holds
+    more than one shard.
+    """
+    verdicts = [_holds_leak(documents, shard, search) for shard in build_shards(items, search)]
+    if not verdicts:
+        return documents
+    first, *further = verdicts
+    if further:
+        key, digest = unused_name("digest", documents), F.unhex(F.sha2("text", 256))
+        reported = (documents.filter(holds_leak).select(digest.alias(key)) for holds_leak in further)
+        contaminated = save(reduce(DataFrame.union, reported).distinct())
+        documents = lookup(documents.withColumn(key, digest), contaminated, [key], "left_anti").drop(key)
+    return documents.filter(~first)
+
+
+def _holds_leak(documents: DataFrame, shard: Shard, search: Search) -> Column:
+    """Whether a text gives away any item of the shard."""
+
+    def judge(texts: pa.Array) -> pa.Array:
+        leaking = [text for text, *_ in _verified(split_at_punctuation(texts), shard, search)]
+        return pa.array(np.isin(np.arange(len(texts)), leaking))
+
+    return per_batch(documents, "text", judge, "boolean")
 
 
 def _search(
@@ -54,24 +78,30 @@ def _search(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = split_at_punctuation(batch["text"])
-        hashes, bounds = words.hashes(), words.bounds()
         leaks, places = [], []
-        for (text, item), passages in _retrieve(hashes, bounds, shard, search).items():
-            parts = [shard.items[part][item].values.to_numpy().view(np.uint64) for part in ("question", "answer")]
-            margin = sum(map(len, parts))
-            windows = _windows(sorted(passages), margin, search.passage_words, bounds[text], bounds[text + 1])
-            copies = (_copied_words(parts, hashes, window, search.match_words) for window in windows)
-            counts, first, last = max(copies, key=lambda copy: sum(copy[0]))
-            if verdict := _verdict(parts, counts, search):
-                ids = {"doc_id": batch["doc_id"][text].as_py(), "item_id": shard.items["item_id"][item].as_py()}
-                leaks.append({**ids, **verdict, "score": min(max(passages.values()) / FULL_SCORE, 1.0)})
-                places.append((words.starts[first], words.ends[last]))
+        for text, first, last, leak in _verified(words, shard, search):
+            leaks.append({"doc_id": batch["doc_id"][text].as_py(), **leak})
+            places.append((words.starts[first], words.ends[last]))
         if leaks:
             for leak, (start, end) in zip(leaks, words.code_points(np.array(places)).tolist(), strict=True):
                 leak.update(start=start, end=end)
             yield pa.RecordBatch.from_pylist(leaks, schema)
 
 
+def _verified(words: Words, shard: Shard, search: Search) -> Iterator[tuple[int, int, int, dict]]:
+    """For each retrieved item that has leaked: the text, its first and last copying word, and what is known of it."""
+    hashes, bounds = words.hashes(), words.bounds()
+    for (text, item), passages in _retrieve(hashes, bounds, shard, search).items():
+        parts = [shard.items[part][item].values.to_numpy().view(np.uint64) for part in ("question", "answer")]
+        margin = sum(map(len, parts))
+        windows = _windows(sorted(passages), margin, search.passage_words, bounds[text], bounds[text + 1])
+        copies = (_copied_words(parts, hashes, window, search.match_words) for window in windows)
+        counts, first, last = max(copies, key=lambda copy: sum(copy[0]))
+        if verdict := _verdict(parts, counts, search):
+            score = min(max(passages.values()) / FULL_SCORE, 1.0)
+            yield text, first, last, {"item_id": shard.items["item_id"][item].as_py(), "score": score, **verdict}
+
+
 def _retrieve(
     hashes: np.ndarray, bounds: np.ndarray, shard: Shard, search: Search
 ) -> dict[tuple[int, int], dict[int, int]]:

@@ -10,7 +10,7 @@ import pytest
 from kithmark.llm import queries
 from kithmark.llm.decontamination import Search, drop_contaminated, find_contamination, split_questions
 from kithmark.llm.decontamination.wand import BlockMaxIndex
-from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows, table, with_clashes
+from tests.llm.support import ODD_TEXTS, documents, physical_plan, prose, stored_rows, table, with_clashes
 from tests.support.comparing import assert_same_rows
 
 ITEMS = "item_id bigint, question string, answer string"
@@ -93,6 +93,18 @@ def test_odd_documents_and_items(spark):
     assert find_contamination(rows.limit(0), items).isEmpty()
 
 
+@pytest.mark.parametrize("shard_words", [1_000_000, 60])
+def test_rows_are_dropped_by_their_own_text_whatever_their_id(spark, shard_words):
+    items = [(n, prose(100 + n, 30), None) for n in range(6)]
+    clean = [(None, "clean"), (1, "clean, under the id of a leak"), (2, None)]
+    leaking = [(None if n % 2 else 1, f"{prose(n, 40)} {question}") for n, question, _ in items]
+    rows = with_clashes(table(spark, "doc_id long, text string", clean + leaking), "digest", "_digest")
+    kept = drop_contaminated(rows, table(spark, ITEMS, items), Search(shard_words=shard_words))
+    assert kept.dtypes == rows.dtypes
+    assert ("Join" in physical_plan(kept)) == (shard_words == 60)
+    assert_same_rows(kept.select("doc_id", "text"), clean)
+
+
 def test_single_texts_are_split_at_the_last_question_mark_or_before_their_last_third(spark):
     parts = split_questions(documents(spark, ["Who? Why? Because", "a b\nc d e f", "", None])).drop("text")
     assert_same_rows(parts, [(0, "Who? Why?", " Because"), (1, "a b c d", "e f"), (2, "", ""), (3, "", "")])
