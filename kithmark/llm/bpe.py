@@ -4,6 +4,7 @@ import base64
 import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -32,8 +33,7 @@ class Tokenizer:
     def __init__(self, ranks: dict[bytes, int], chunk_length: int = 16_384) -> None:
         """Texts are encoded in chunks of about ``chunk_length`` characters, which does not change their ids."""
         self.chunk_length = chunk_length
-        self._texts = tiktoken.Encoding("texts", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._pieces = tiktoken.Encoding("pieces", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+        self._ranks = ranks
 
     @classmethod
     def from_file(cls, path: str | None = None, **options: int) -> "Tokenizer":
@@ -50,6 +50,15 @@ class Tokenizer:
         """The bytes of the tokens. They need not be valid UTF-8, as a slice of ids may end within a character."""
         return self._texts.decode_bytes(ids.tolist())
 
+    @cached_property
+    def _texts(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("texts", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
+
+    @cached_property
+    def _pieces(self) -> tiktoken.Encoding:
+        """Takes its input as one piece. Only a task that meets a very long run of characters builds it."""
+        return tiktoken.Encoding("pieces", pat_str="(?s).+", mergeable_ranks=self._ranks, special_tokens={})
+
     def _encode_chunks(self, text: str) -> Iterator[np.ndarray]:
         start = 0
         while start < len(text):
