@@ -1,8 +1,9 @@
 """Finding and redacting secrets, with thresholds that the corpus calibrates."""
 
-import math
+import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from kithmark.llm.expressions import let, text_of
 from kithmark.llm.secret_scan.randomness import battery, combine, infer_encoding
 from kithmark.llm.spans import Detector, as_spans, find_matches, in_text_order, redact
 
+_log = logging.getLogger(__name__)
+
 RANDOM_KIND = "random"
 FALSE_DISCOVERY_RATE = 0.05
 
@@ -25,18 +28,25 @@ FORMATS = (
 # A run of at least twenty characters of any alphabet, with its padding.
 _CANDIDATE = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}"
 
+# Words and numbers that each end in _ or -, such as sk_live_, before a body that is long enough to be tested alone.
+_PREFIX = r"\A(?:[A-Z]*+[a-z]*+[0-9]*+[_-])++(?=.{16})"
+
 # The p-values from which the tokens of a stratum may be reported. Above the last, nearly all tokens are random.
 _LEVELS = (0.001, 0.003, 0.01, 0.03, 0.1, 0.2, 0.3, 0.5)
 _LONGEST_CLASS = 16
 
 
 def calibrate(rows: DataFrame, text: str = "text", rate: float = FALSE_DISCOVERY_RATE) -> dict[str, float]:
-    """For each stratum of tokens, the lowest p-value that keeps the share of false discoveries within ``rate``.
+    """For each stratum of tokens, the p-value to report from, aiming at a share ``rate`` of false discoveries.
 
-    A stratum is an encoding and a class of lengths, two classes to each doubling. The shorter the tokens, the more
-    words and names the tests let through, so each stratum needs its own threshold. The p-values of random tokens
-    are uniform; so the tokens above one half tell how many random ones lie below, and the surplus there is false
-    (Storey, 2002). Every different token of the corpus counts once. At most some hundred counts are collected.
+    A stratum is an encoding and a class of lengths, two classes to each doubling; bodies behind a prefix have strata
+    of their own. The shorter the tokens, the more words and names the tests let through, so each stratum needs its
+    own threshold. The p-values of random tokens are uniform; so the tokens above one half tell how many random ones
+    lie below, and the surplus there is false (Storey, 2002). Only shares enter, not the number of tokens.
+
+    A threshold ``t`` misses about that share of its stratum's keys, so it rises only past tokens that are mostly
+    false. A warning names each stratum whose threshold rises, or in which no threshold helps. Every different token
+    of the corpus counts once. At most some hundred counts are collected for each encoding.
     """
     candidates = F.filter(F.regexp_extract_all(text_of(text), F.lit(_CANDIDATE), 0), _mixes_classes)
     tested = rows.select(F.explode_outer(candidates).alias("token")).dropna().distinct()
@@ -46,15 +56,16 @@ def calibrate(rows: DataFrame, text: str = "text", rate: float = FALSE_DISCOVERY
     for stratum, place, count in tested.groupBy("stratum", level).count().collect():
         if place >= 0:
             histograms[stratum][place] = count
-    return {stratum: _lowest_safe_level(counts, rate) for stratum, counts in histograms.items()}
+    return {stratum: _threshold(stratum, counts, rate) for stratum, counts in histograms.items()}
 
 
 def find_secrets(rows: DataFrame, text: str = "text", thresholds: Mapping[str, float] | None = None) -> DataFrame:
     """Add ``spans`` in text order: all matches of ``FORMATS``, and tokens of the kind ``random``.
 
-    A token is random if the battery's p-value reaches the threshold of its stratum. Without ``thresholds``, a first
-    pass over the rows calibrates them. Spans of different kinds may overlap, and those with one start are in the
-    order of ``FORMATS``.
+    A token is random if the battery's p-value reaches the threshold of its stratum. A prefix such as ``sk_live_`` is
+    left out of the test, but belongs to the span. Without ``thresholds``, a first pass over the rows calibrates them;
+    an empty mapping gives every stratum the lowest. Spans of different kinds may overlap, and those with one start
+    are in the order of ``FORMATS``.
 
     A null or empty text has no spans, and a text of any length is searched whole. Every row stays, repeated ones
     too, and an earlier column of that name is replaced. The texts are not shuffled.
@@ -90,21 +101,41 @@ def _mixes_classes(token: Column) -> Column:
     return sum(token.rlike(members).cast("int") for members in ("[0-9]", ".[A-Z]", "[a-z]")) >= 2
 
 
+def _body(token: Column) -> Column:
+    """The token without its prefix, unless that leaves a number or a plain word."""
+    return let(F.regexp_replace(token, _PREFIX, ""), lambda rest: F.when(_mixes_classes(rest), rest).otherwise(token))
+
+
 def _test(padded: Column) -> Column:
-    """The ``stratum`` of a candidate and its combined ``p``; null if it fits no encoding."""
+    """The ``stratum`` of a candidate and the combined ``p`` of its body; null if that fits no encoding."""
 
-    def outcome(token: Column, encoding: Column) -> Column:
-        length_class = F.least(F.floor(F.log2(F.pow(F.length(token), 2) + 0.5)), F.lit(_LONGEST_CLASS))
-        stratum, p = F.concat_ws("/", encoding, length_class), combine(battery(token, encoding))
+    def outcome(token: Column, body: Column, encoding: Column) -> Column:
+        length_class = F.least(F.floor(F.log2(F.pow(F.length(body), 2) + 0.5)), F.lit(_LONGEST_CLASS))
+        stratum = F.concat_ws("/", encoding, length_class, F.when(body != token, "prefixed"))
+        p = combine(battery(body, encoding))
         return F.when(encoding.isNotNull(), F.struct(stratum.alias("stratum"), p.alias("p")))
 
-    return let(F.btrim(padded, F.lit("=")), lambda token: let(infer_encoding(token), lambda e: outcome(token, e)))
+    def test(token: Column) -> Column:
+        return let(_body(token), lambda body: let(infer_encoding(body), lambda e: outcome(token, body, e)))
+
+    return let(F.btrim(padded, F.lit("=")), test)
 
 
-def _lowest_safe_level(counts: Sequence[int], rate: float) -> float:
-    """``counts`` are the tokens from each level to the next. A surplus within two deviations is taken as chance."""
-    for place, level in enumerate(_LEVELS[:-1]):
-        seen, expected = sum(counts[place:-1]), counts[-1] * (_LEVELS[-1] - level) / (1 - _LEVELS[-1])
-        if seen - expected - 2 * math.sqrt(seen + expected) <= rate * sum(counts[place:]):
+def _threshold(stratum: str, counts: Sequence[int], rate: float) -> float:
+    """The first level that holds the rate, or whose next step would drop as many keys as false tokens.
+
+    ``counts`` are the tokens from each level to the next. If there is no such level, no key is given up for a rate
+    that cannot be reached, and the lowest level applies.
+    """
+    shares = [count / sum(counts) for count in counts]
+    keys = shares[-1] / (1 - _LEVELS[-1])
+    for place, (level, following) in enumerate(pairwise(_LEVELS)):
+        reported = sum(shares[place:])
+        false = reported - keys * (1 - level)
+        if keys and (false <= rate * reported or shares[place] <= 2 * keys * (following - level)):
+            if place:
+                message = "%s: threshold %g misses about that share of keys; an estimated %.0f%% of reports are false"
+                _log.warning(message, stratum, level, 100 * max(false, 0) / reported)
             return level
-    return _LEVELS[-1]
+    _log.warning("%s: no threshold separates keys from other tokens, so the lowest applies", stratum)
+    return _LEVELS[0]

@@ -101,6 +101,32 @@ def test_lookalikes_raise_the_threshold_of_their_own_length_only(spark):
     assert controlled & set(long) == fixed & set(long)
 
 
+@pytest.mark.parametrize("count", [100, 3000])
+def test_keys_behind_a_prefix_are_found_whole_at_any_size(spark, count):
+    # Made-up keys in the shapes that services issue.
+    shapes = [("sk_live_", "base62", 24), ("sk_test_", "base62", 24), ("key-v1-", "hex", 32)]
+    families = [{prefix + key for key in keys(encoding, length, count)} for prefix, encoding, length in shapes]
+    ordinary = ["version_2_internationalization", "a1-" * 50_000]
+    found = flagged(spark, [*ordinary, *(key for family in families for key in family)])
+    assert all(len(found & family) >= 0.97 * count for family in families)
+    assert found <= set().union(*families)
+
+
+def test_the_same_mix_has_the_same_thresholds_at_any_size(spark):
+    # Made-up keys and names. Padding makes different tokens with equal p-values.
+    mix = keys("base62", 21, 150) + ["getuser" + key for key in keys("base62", 14, 150)]
+    tripled = [token + padding for token in mix for padding in ("", "=", "==")]
+    assert calibrate(documents(spark, mix)) == calibrate(documents(spark, tripled))
+
+
+def test_no_key_is_given_up_where_no_threshold_helps(spark, caplog):
+    # Made-up keys, without those that would tell how many are random.
+    p = combine(battery(F.col("text"), F.lit("base62")))
+    rows = documents(spark, keys("base62", 64, 300)).filter(p < 0.5)
+    assert calibrate(rows) == {"base62/12": 0.001}
+    assert "base62/12: no threshold" in caplog.text
+
+
 def test_redaction_merges_overlaps_and_leaves_everything_else(spark):
     key, many = keys("hex", 40, 1)[0], 5_000
     texts = [*ODD_TEXTS, f"\ufeff😀 token = {key}\ufeffand {key}", f"é secret=abcdefg {prose(1, 9)}\n" * many]
