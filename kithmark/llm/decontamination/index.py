@@ -1,6 +1,7 @@
 """The BM25 index of the test items. Spark computes the postings, and tasks get them in shards of bounded size."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -39,15 +40,29 @@ class Search:
     min_overlap: float = 0.5
     """The share of copied words from which a question, or an answer, has leaked."""
     min_words: int = 12
-    """The copied words that a leak needs, unless the whole item is copied."""
+    """The copied words that a leak by ``min_overlap`` needs, unless the whole item is copied."""
     shard_words: int = 1_000_000
     """Words of items in one shard of the index. Each further shard costs another pass over the corpus."""
+    run_words: int = 13
+    """So many consecutive words of an item are a leak, whatever their share of it and whatever their score."""
 
     def __post_init__(self) -> None:
         if not 1 <= self.term_words <= self.match_words <= self.unit_words // 2 < self.passage_words // 2:
             raise ValueError("terms must fit into matches, matches twice into units, and units into passages")
         if not (0 < self.min_score <= 1 and 0 < self.min_overlap <= 1):
             raise ValueError("min_score and min_overlap must be above 0 and at most 1")
+        if self.run_words < self.term_words:
+            raise ValueError("terms must fit into runs")
+
+    def telltales(self, question: np.ndarray, answer: np.ndarray) -> dict[int, np.ndarray]:
+        """By length, the hashes of the runs that give an item away alone, each at the place of its first word.
+
+        These are all runs of ``run_words``, and a shorter question as a whole if it has ``match_words``.
+        """
+        runs = {self.run_words: gram_hashes(np.concatenate([question, answer]), self.run_words)}
+        if self.match_words <= len(question) < self.run_words:
+            runs[len(question)] = gram_hashes(question, len(question))
+        return {length: grams for length, grams in runs.items() if len(grams)}
 
 
 @dataclass(frozen=True)
@@ -59,6 +74,13 @@ class Shard:
     """The row of ``items`` that each unit belongs to."""
     items: pa.Table
     """``item_id``, and the hashes of the words of ``question`` and ``answer``."""
+    telltales: dict[int, BlockMaxIndex]
+    """For each length, an index from the runs of :meth:`Search.telltales` to the rows of ``items``."""
+
+
+def item_parts(items: pa.Table, row: int) -> list[np.ndarray]:
+    """The hashes of the words of an item's question, and of its answer."""
+    return [items[part][row].values.to_numpy().view(np.uint64) for part in ("question", "answer")]
 
 
 def split_questions(items: DataFrame, text: str = "text") -> DataFrame:
@@ -96,7 +118,21 @@ def build_shards(items: DataFrame, search: Search) -> Iterator[Shard]:
         if members.num_rows:
             item, unit, term, impact = (column.to_numpy() for column in postings.filter(in_shard).toArrow().columns)
             keys, units = np.unique(np.searchsorted(members["item"].to_numpy(), item) << 32 | unit, return_inverse=True)
-            yield Shard(BlockMaxIndex(term.view(np.uint64), units, impact), keys >> 32, members.combine_chunks())
+            index, members = BlockMaxIndex(term.view(np.uint64), units, impact), members.combine_chunks()
+            yield Shard(index, keys >> 32, members, _index_telltales(members, search))
+
+
+def _index_telltales(items: pa.Table, search: Search) -> dict[int, BlockMaxIndex]:
+    by_length: dict[int, dict[int, np.ndarray]] = defaultdict(dict)
+    for row in range(items.num_rows):
+        for length, grams in search.telltales(*item_parts(items, row)).items():
+            by_length[length][row] = np.unique(grams)
+
+    def index(by_row: dict[int, np.ndarray]) -> BlockMaxIndex:
+        rows = np.repeat(list(by_row), list(map(len, by_row.values())))
+        return BlockMaxIndex(np.concatenate(list(by_row.values())), rows, np.ones_like(rows))
+
+    return {length: index(by_row) for length, by_row in by_length.items()}
 
 
 def _hashed(items: DataFrame, search: Search) -> DataFrame:

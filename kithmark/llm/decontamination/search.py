@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from kithmark.functions.names import unused_name
 from kithmark.llm.batches import map_batches, per_batch
-from kithmark.llm.decontamination.index import FULL_SCORE, Search, Shard, build_shards
+from kithmark.llm.decontamination.index import FULL_SCORE, Search, Shard, build_shards, item_parts
 from kithmark.llm.words import Words, distinct_pairs, gram_hashes, ranges, split_at_punctuation
 from kithmark.plans.partitioning import lookup
 from kithmark.plans.scratch import save
@@ -24,8 +25,20 @@ _LEAKS = (
 )
 
 
+class _Copy(NamedTuple):
+    """The copied words of each part, the first and last copying word, and whether a telltale run is among them."""
+
+    counts: list[int]
+    first: int
+    last: int
+    telltale: bool
+
+
 def find_contamination(documents: DataFrame, items: DataFrame, search: Search = Search()) -> DataFrame:
-    """One row for each document and test item whose question or answer it holds.
+    """One row for each document and test item that it gives away.
+
+    An item has leaked if the document holds its whole question, a long enough run of its words, or a large enough
+    share of its question or answer; :class:`Search` gives the lengths.
 
     ``documents`` has ``doc_id`` and ``text``; ``items`` has ``item_id``, ``question`` and ``answer``; other columns
     are ignored. A row gives both ids, what has ``leaked`` (``question``, ``answer`` or ``both``), the best BM25
@@ -92,12 +105,14 @@ def _verified(words: Words, shard: Shard, search: Search) -> Iterator[tuple[int,
     """For each retrieved item that has leaked: the text, its first and last copying word, and what is known of it."""
     hashes, bounds = words.hashes(), words.bounds()
     for (text, item), passages in _retrieve(hashes, bounds, shard, search).items():
-        parts = [shard.items[part][item].values.to_numpy().view(np.uint64) for part in ("question", "answer")]
+        parts = item_parts(shard.items, item)
         margin = sum(map(len, parts))
         windows = _windows(sorted(passages), margin, search.passage_words, bounds[text], bounds[text + 1])
-        copies = (_copied_words(parts, hashes, window, search.match_words) for window in windows)
-        counts, first, last = max(copies, key=lambda copy: sum(copy[0]))
-        if verdict := _verdict(parts, counts, search):
+        copies = (_copied_words(parts, hashes, window, search) for window in windows)
+        leaks = [copy for copy in copies if _is_leak(parts, copy, search)]
+        if leaks:
+            counts, first, last, _ = max(leaks, key=lambda copy: sum(copy.counts))
+            verdict = _verdict(parts, counts, search)
             score = min(max(passages.values()) / FULL_SCORE, 1.0)
             yield text, first, last, {"item_id": shard.items["item_id"][item].as_py(), "score": score, **verdict}
 
@@ -112,15 +127,25 @@ def _retrieve(
     starts = bounds[texts] + stride * ranges(np.zeros_like(counts), counts)
     ends = np.minimum(starts + search.passage_words, bounds[texts + 1])
 
-    places, lists = shard.index.find_terms(gram_hashes(hashes, search.term_words))
-    firsts = np.searchsorted(places, starts)
-    lengths = np.maximum(np.searchsorted(places, ends - search.term_words, "right") - firsts, 0)
-    cursors = distinct_pairs(np.repeat(np.arange(len(starts)), lengths), lists[ranges(firsts, lengths)])
+    def cursors(places: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        firsts = np.searchsorted(places, starts)
+        lengths = np.maximum(np.searchsorted(places, ends - search.term_words, "right") - firsts, 0)
+        return distinct_pairs(np.repeat(np.arange(len(starts)), lengths), lists[ranges(firsts, lengths)])
 
     found: dict[tuple[int, int], dict[int, int]] = defaultdict(dict)
-    for passage, unit, score in shard.index.retrieve(*cursors, math.ceil(search.min_score * FULL_SCORE)).tolist():
+    queries, terms = cursors(*shard.index.find_terms(gram_hashes(hashes, search.term_words)))
+    for passage, unit, score in shard.index.retrieve(queries, terms, math.ceil(search.min_score * FULL_SCORE)).tolist():
         scores = found[int(texts[passage]), int(shard.unit_items[unit])]
         scores[starts[passage]] = max(score, scores.get(starts[passage], 0))
+
+    # A telltale run may score too little, if it lies across two units or consists of common terms.
+    for length, index in shard.telltales.items():
+        for passage, item, _ in index.retrieve(*cursors(*index.find_terms(gram_hashes(hashes, length))), 1).tolist():
+            scores = found[int(texts[passage]), item]
+            if starts[passage] not in scores:
+                asked = terms[slice(*np.searchsorted(queries, [passage, passage + 1]))]
+                units = np.arange(*np.searchsorted(shard.unit_items, [item, item + 1]))
+                scores[starts[passage]] = int(shard.index.scores(asked, units).max())
     return found
 
 
@@ -135,25 +160,39 @@ def _windows(starts: list[int], margin: int, length: int, text_start: int, text_
     return windows
 
 
-def _copied_words(
-    parts: list[np.ndarray], hashes: np.ndarray, window: slice, match_words: int
-) -> tuple[list[int], int, int]:
-    """How many words of each part the window copies, and the window's first and last copying word."""
-    counts, first, last = [], window.stop, window.start
-    for part in parts:
-        length = max(min(match_words, len(part)), 1)
-        wanted, present = gram_hashes(part, length), gram_hashes(hashes[window], length)
-        copied, copying = np.flatnonzero(np.isin(wanted, present)), np.flatnonzero(np.isin(present, wanted))
-        counts.append(int(np.minimum(np.diff(copied, append=len(part)), length).sum()))
+def _copied_words(parts: list[np.ndarray], hashes: np.ndarray, window: slice, search: Search) -> _Copy:
+    """What the window copies of an item, in matches within a part and in telltale runs, which may span both."""
+    split = len(parts[0])
+    copied, edges = np.zeros(sum(map(len, parts)), bool), []
+
+    def mark(wanted: np.ndarray, length: int, offset: int = 0) -> bool:
+        present = gram_hashes(hashes[window], length)
+        copying = np.flatnonzero(np.isin(present, wanted))
         if len(copying):
-            first, last = min(first, window.start + copying[0]), max(last, window.start + copying[-1] + length - 1)
-    return counts, first, last
+            copied[offset + np.flatnonzero(np.isin(wanted, present[copying]))[:, None] + np.arange(length)] = True
+            edges.extend((window.start + copying[0], window.start + copying[-1] + length - 1))
+        return len(copying) > 0
+
+    for part, offset in zip(parts, (0, split), strict=True):
+        length = max(min(search.match_words, len(part)), 1)
+        mark(gram_hashes(part, length), length, offset)
+    telltales = [mark(grams, length) for length, grams in search.telltales(*parts).items()]
+    counts = [int(copied[:split].sum()), int(copied[split:].sum())]
+    return _Copy(counts, min(edges, default=window.stop), max(edges, default=window.start), any(telltales))
+
+
+def _overlaps(parts: list[np.ndarray], counts: list[int]) -> list[float]:
+    return [count / max(len(part), 1) for part, count in zip(parts, counts, strict=True)]
+
+
+def _is_leak(parts: list[np.ndarray], copy: _Copy, search: Search) -> bool:
+    """Whether a telltale run is copied, or enough words that are a large enough share of a part."""
+    enough = sum(copy.counts) >= min(search.min_words, sum(map(len, parts)))
+    return copy.telltale or (enough and max(_overlaps(parts, copy.counts)) >= search.min_overlap)
 
 
-def _verdict(parts: list[np.ndarray], counts: list[int], search: Search) -> dict | None:
-    """What has leaked and the overlaps, or None if too little is copied."""
-    question, answer = (count / max(len(part), 1) for part, count in zip(parts, counts, strict=True))
-    if max(question, answer) < search.min_overlap or sum(counts) < min(search.min_words, sum(map(len, parts))):
-        return None
+def _verdict(parts: list[np.ndarray], counts: list[int], search: Search) -> dict:
+    """What has leaked, and the overlaps."""
+    question, answer = _overlaps(parts, counts)
     leaked = "both" if min(question, answer) >= search.min_overlap else "question" if question > answer else "answer"
     return {"leaked": leaked, "question_overlap": question, "answer_overlap": answer}

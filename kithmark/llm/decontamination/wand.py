@@ -40,6 +40,12 @@ class BlockMaxIndex:
         known = self._terms[lists] == terms[places]
         return places[known], lists[known]
 
+    def scores(self, lists: np.ndarray, units: np.ndarray) -> np.ndarray:
+        """The scores of some units, however low, for one query with these different terms."""
+        keys = lists * self._unit_count + units[:, None]
+        places = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+        return (self._impacts[places] * (self._keys[places] == keys)).sum(axis=1)
+
     def retrieve(self, queries: np.ndarray, lists: np.ndarray, threshold: int) -> np.ndarray:
         """Rows of a query, a unit and its score, for all scores that reach the threshold.
 

@@ -71,6 +71,39 @@ def test_whole_partial_and_edited_copies_are_told_apart(spark):
     assert all(texts[row.doc_id][row.start : row.end] == copies[row.doc_id] for row in leaks)
 
 
+def test_long_runs_and_whole_questions_leak_whatever_their_share(spark):
+    # The words of the item and of its question, and where the copy starts and ends.
+    cases = [(59, 40, 21, 49), (200, 134, 30, 90), (15, 10, 0, 10), (16, 11, 0, 11), (96, 5, 0, 5)]
+    items, copies, expected = [], [], []
+    for n, (length, split, start, end) in enumerate(cases):
+        words = [f"w{n}x{place}" for place in range(length)]
+        items.append((n, " ".join(words[:split]), " ".join(words[split:])))
+        copies.append(" ".join(words[start:end]))
+        expected.append((n, n, (min(end, split) - start) / split, max(end - split, 0) / (length - split)))
+    texts = [f"{prose(10 + n, 90)} {copy} {prose(9, 50)}" for n, copy in enumerate([*copies, "Why not?"])]
+    rows, tests = documents(spark, texts), table(spark, ITEMS, [*items, (9, "Why not?", ANSWER)])
+    leaks = find_contamination(rows, tests).collect()
+    assert_same_rows([(row.doc_id, row.item_id, row.question_overlap, row.answer_overlap) for row in leaks], expected)
+    assert all(texts[row.doc_id][row.start : row.end] == copies[row.doc_id] for row in leaks)
+    assert_same_rows(drop_contaminated(rows, tests).select("doc_id"), [(len(cases),)])
+
+
+def test_every_run_of_thirteen_words_leaks_even_with_a_low_score_and_none_of_twelve(spark):
+    def run(start: int, length: int) -> str:
+        return " ".join(f"w{place}" for place in range(start, start + length))
+
+    copies = [run(start, 13) for start in range(180)]
+    texts = [f"{prose(n, n)} {copy} {prose(n, 20)}" for n, copy in enumerate(copies)]
+    # Shorter runs that together copy more must not hide the long one.
+    texts.append(f"{run(0, 10)} and {run(12, 10)} {prose(5, 2000)} {run(60, 13)}")
+    copies.append(run(60, 13))
+    texts += [run(start, 12) for start in range(181)]
+    items = table(spark, ITEMS, [(1, run(0, 128), run(128, 64))])
+    leaks = sorted(find_contamination(documents(spark, texts), items).collect())
+    assert [(row.doc_id, texts[row.doc_id][row.start : row.end]) for row in leaks] == list(enumerate(copies))
+    assert leaks[26].score == pytest.approx(6 / 31, abs=1e-5)
+
+
 def test_no_place_in_a_text_and_no_sharding_hides_an_item(spark):
     items = [(n, prose(100 + n, length), "yes") for n, length in enumerate([6, 14, 33, 400])]
     texts = [f"{prose(0, place)} {items[place % 4][1]} yes {prose(1, place % 3)}" for place in range(260)]
