@@ -13,7 +13,9 @@ from pyspark.ml import PipelineModel
 from kithmark.jobs import training
 from kithmark.models import embeddings, logistic, neighbours, packed, run_failure, run_time
 from kithmark.operators.network.graph import Network
+from kithmark.plans.scratch import shared_folder
 from kithmark.queries import recommendations as queries
+from kithmark.sources import filesystem
 from kithmark.sources.tables import load_table, table_path
 from tests.support import brute_force
 from tests.support.comparing import assert_same_rows
@@ -107,6 +109,22 @@ def test_packed_points_are_summed_across_batches(spark):
     assert packed.unpack(sums["point"].chunk(0)) == pytest.approx(expected, abs=1e-3)
 
 
+def test_small_integers_are_packed_into_single_bytes_without_loss():
+    matrix = np.repeat([[-128], [128], [127], [-129]], packed.DIMENSIONS, axis=1)
+    points = packed.pack_integers(matrix)
+    assert [len(point) // packed.DIMENSIONS for point in points.to_pylist()] == [1, 4, 1, 4]
+    for start, stop in combinations(range(5), 2):
+        assert packed.unpack(points[start:stop]).tolist() == matrix[start:stop].tolist()
+
+
+@pytest.mark.parametrize("steps", [1, 3])
+def test_vectors_come_with_the_friend_count(spark, steps):
+    rows = brute_force.random_lists(8)
+    vectors = embeddings.user_vectors(Network.from_lists(lists_frame(spark, rows), block_size=6), steps)
+    counts = [(user, len(friends)) for user, friends in brute_force.friends_of(rows).items() if friends]
+    assert_same_rows(vectors.drop("vector"), counts)
+
+
 def test_blocks_do_not_change_the_vectors(spark):
     lists = lists_frame(spark, brute_force.random_lists(8))
     whole, blocked = (
@@ -157,6 +175,51 @@ def test_recall_holds_at_every_size(spark, users, followers):
     assert all(candidate not in graph[user] for user, candidate in found)
 
 
+def random_network(spark, users):
+    draw = random.Random(4)
+    return Network.from_lists(lists_frame(spark, [(user, draw.sample(range(users), 3)) for user in range(users)]))
+
+
+def bytes_shuffled_and_saved(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    shuffled = context.statusStore().executorSummary("driver").totalShuffleWrite()
+    return shuffled + filesystem.size_bytes(spark, shared_folder(spark))
+
+
+def test_more_hash_tables_take_hardly_more_disk(spark):
+    network = random_network(spark, 2_000)
+    vectors, sizes = embeddings.user_vectors(network), []
+    # These recalls take 4 and about 50 tables.
+    for recall in 0.1, 0.97:
+        before = bytes_shuffled_and_saved(spark)
+        assert neighbours.closest_strangers(vectors, network, recall=recall, bucket_size=32).count() == 20_000
+        sizes.append(bytes_shuffled_and_saved(spark) - before)
+    assert sizes[1] < 1.5 * sizes[0]
+
+
+def test_the_search_is_spread_over_tasks_that_do_not_change_its_result(spark, monkeypatch):
+    network = random_network(spark, 60)
+    vectors = embeddings.user_vectors(network)
+    whole = [row[:3] for row in neighbours.closest_strangers(vectors, network, bucket_size=32).collect()]
+
+    monkeypatch.setattr(neighbours, "_POINTS_PER_BLOCK", 20)
+    tasks, append = [], neighbours._append
+
+    def counting_append(rows, path):
+        tasks.append(rows.rdd.getNumPartitions())
+        return append(rows, path)
+
+    monkeypatch.setattr(neighbours, "_append", counting_append)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        blocked = neighbours.closest_strangers(vectors, network, bucket_size=32).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert_same_rows([row[:3] for row in blocked], whole)
+    assert tasks[-1] == 6
+
+
 def test_latent_recommendations_are_ten_strangers_for_every_connected_user(spark, odd_dir):
     graph, rows = brute_force.friends_of(FRIEND_LISTS), queries.latent_recommendations(spark, odd_dir).collect()
     slots = [(user, slot) for user in graph if graph[user] for slot in range(1, 11)]
